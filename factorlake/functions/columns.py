@@ -96,3 +96,17 @@ def sanitize_multiple(multiple) -> Column:
 def to_int_or_null(c) -> Column:
     """Truncate toward zero to a 32-bit int; values outside the int range give null."""
     return _col(c).try_cast("int")
+
+
+PERIOD_TO_DATE_SQL = """
+SELECT yymm, CASE WHEN yymm % 100 BETWEEN 1 AND 12 THEN make_date(yymm // 100, yymm % 100, 1) END AS period_date
+FROM (SELECT DISTINCT yymm FROM fin_facts)
+"""
+
+ANNOUNCE_DATE_SQL = """
+SELECT yymm,
+       CASE WHEN yymm % 100 BETWEEN 1 AND 12 THEN
+         CAST(make_date(yymm // 100, yymm % 100, 20)
+              + to_months(CASE WHEN yymm % 100 = 12 THEN 3 ELSE 2 END) AS DATE) END AS announce_date
+FROM (SELECT DISTINCT yymm FROM fin_facts)
+"""
