@@ -238,9 +238,9 @@ def dedupe_facts(facts: DataFrame, order: list | None = None,
     key = list(key)
     if not order:
         return facts.dropDuplicates(key)
-    rest = [c for c in facts.columns if c not in key]
-    first = F.min_by(F.struct(*rest), F.struct(*order))
-    return facts.groupBy(*key).agg(first.alias("_w")).select(*key, "_w.*").select(*facts.columns)
+    first = Window.partitionBy(*key).orderBy(*order)
+    return (facts.withColumn("_rank", F.row_number().over(first))
+            .filter(F.col("_rank") == 1).drop("_rank"))
 
 
 RESTRICT_TO_UNIVERSE_SQL = """
