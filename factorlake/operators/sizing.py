@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 DIMENSION_MAX_ROWS = 1_000_000
 
 
+_checked: dict[tuple[int, int], bool] = {}
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = DIMENSION_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to a shuffle join.
 
     The check reads at most ``max_rows + 1`` rows, so it stays cheap for
-    the dimension tables it guards.
+    the dimension tables it guards; its answer is remembered for the same
+    plan within this process.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _checked[key] else df

@@ -92,9 +92,12 @@ def refresh_statements(spark: SparkSession, tables_dir: str, store_dir: str, run
     stored = store.read_current(spark, f"{store_dir.rstrip('/')}/fin_facts", FIN_FACTS)
     previous = stored.select(*FACT_TABLE_COLUMNS) if stored is not None else _stored_facts(spark, tables_dir)
     latest = _latest(spark, tables_dir)
-    cells = pg.parse_statement_pages(latest)
+    # Parse every page once: the checkpoint keeps the page-key partitioning, so the
+    # page rules that follow need no shuffle, and all statements share the parse.
+    grid = pg.page_grid(latest).checkpoint()
+    cells = pg.grid_cells(grid)
     table = rebuilt_fact_table(cells, _master(spark, tables_dir), _companies(spark, tables_dir), previous)
-    rejects = pg.statement_rejects(_pages(spark, tables_dir), latest)
+    rejects = pg.statement_rejects(_pages(spark, tables_dir), grid=grid)
     return store_statements(spark, table, rejects, previous, store_dir, run_date)
 
 

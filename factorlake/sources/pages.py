@@ -134,7 +134,7 @@ def parse_statement_pages(latest: DataFrame) -> DataFrame:
 
 
 def statement_rejects(pages: DataFrame, latest: DataFrame | None = None,
-                      cells: DataFrame | None = None) -> DataFrame:
+                      cells: DataFrame | None = None, grid: DataFrame | None = None) -> DataFrame:
     """Pages and cells the statement build cannot use, each with a reason.
 
     ``no_usable_fetch``: a page key with fetches but none usable;
@@ -142,8 +142,8 @@ def statement_rejects(pages: DataFrame, latest: DataFrame | None = None,
     ``bad_cell``: cell text that is neither a number, empty, 'N/A' nor the
     invalid-revenue marker.
     """
-    latest = latest if latest is not None else latest_landed_pages(pages)
-    grid = page_grid(latest)
+    if grid is None:
+        grid = page_grid(latest if latest is not None else latest_landed_pages(pages))
     cells = cells if cells is not None else grid_cells(grid)
     null_int, null_str = F.lit(None).cast("int"), F.lit(None).cast("string")
     no_usable = (pages.groupBy(*PAGE_KEY).agg(F.bool_or(is_usable()).alias("usable"))
