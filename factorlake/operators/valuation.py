@@ -102,8 +102,8 @@ FROM m
 """
 
 
-def asof_join_prices(facts: DataFrame, prices: DataFrame, universe: DataFrame,
-                     keep_flags: bool = False) -> DataFrame:
+def asof_join_prices_by_item(facts: DataFrame, prices: DataFrame, universe: DataFrame,
+                             keep_flags: bool = False) -> DataFrame:
     """Backward as-of join of published facts onto each company's price days.
 
     ``facts``: output of :func:`dated_facts`; ``prices``: merged daily prices
@@ -114,6 +114,9 @@ def asof_join_prices(facts: DataFrame, prices: DataFrame, universe: DataFrame,
     at or before each date (a zero is a value).  When two periods share a
     publication date the later period wins.  With ``keep_flags`` the column
     ``cap_reported`` tells whether the date itself carried a market cap.
+
+    This form explodes prices to items before the shuffle; it is kept as the
+    cross-check of :func:`asof_join_prices`.
     """
     items = F.array(*[F.lit(code) for code in specs.INPUT_ITEMS])
     price_rows = (prices.join(universe.select("cmp_cd"), "cmp_cd", "left_semi")
@@ -148,6 +151,57 @@ def asof_join_prices(facts: DataFrame, prices: DataFrame, universe: DataFrame,
     return filled.filter(F.col("last_of_date") & F.col("priced")).select(*cols)
 
 
+def asof_join_prices(facts: DataFrame, prices: DataFrame, universe: DataFrame,
+                     keep_flags: bool = False) -> DataFrame:
+    """Backward as-of join of published facts onto each company's price days.
+
+    Same result as :func:`asof_join_prices_by_item`, planned for scale: the
+    window is keyed by company alone and carries one value column per input
+    item, so every price row crosses the shuffle once instead of once per
+    item.  Rows are expanded to items only after the window, and each item
+    keeps the company's price days plus its own publication days.  The
+    output stays hash-partitioned by company, which also serves any later
+    grouping by (cmp_cd, item_cd).
+    """
+    codes = list(specs.INPUT_ITEMS)
+    none_d, none_i = F.lit(None).cast("double"), F.lit(None).cast("int")
+    price_rows = (prices.join(universe.select("cmp_cd"), "cmp_cd", "left_semi")
+                  .select("cmp_cd", F.col("trade_date").alias("date"), none_i.alias("yymm"),
+                          "market_cap", "close", F.lit(True).alias("is_price"),
+                          *[none_d.alias(f"v{k}") for k in range(len(codes))],
+                          *[F.lit(False).alias(f"a{k}") for k in range(len(codes))]))
+    fact_rows = facts.select("cmp_cd", "date", "yymm", none_d.alias("market_cap"), none_d.alias("close"),
+                             F.lit(False).alias("is_price"),
+                             *[F.when(F.col("item_cd") == c, F.col("val")).alias(f"v{k}") for k, c in enumerate(codes)],
+                             *[(F.col("item_cd") == c).alias(f"a{k}") for k, c in enumerate(codes)])
+    ordered = Window.partitionBy("cmp_cd").orderBy("date", F.col("yymm").asc_nulls_first())
+    running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    on_this_date = lambda flag: F.coalesce(
+        F.last(F.when(F.col(flag), F.col("date")), ignorenulls=True).over(running) == F.col("date"), F.lit(False))
+    filled = price_rows.unionByName(fact_rows).select(
+        "cmp_cd", "date",
+        F.last("market_cap", ignorenulls=True).over(running).alias("market_cap"),
+        F.last("close", ignorenulls=True).over(running).alias("close"),
+        *[F.last(f"v{k}", ignorenulls=True).over(running).alias(f"v{k}") for k in range(len(codes))],
+        on_this_date("is_price").alias("price_day"),
+        *[on_this_date(f"a{k}").alias(f"a{k}") for k in range(len(codes))],
+        F.coalesce(F.last(F.when(F.col("is_price") & F.col("market_cap").isNotNull(), F.col("date")),
+                          ignorenulls=True).over(running) == F.col("date"), F.lit(False)).alias("cap_reported"),
+        (F.lead("date").over(ordered).isNull() | (F.lead("date").over(ordered) != F.col("date"))).alias("last_of_date"),
+        F.max("is_price").over(whole).alias("priced"),
+    ).filter(F.col("last_of_date") & F.col("priced"))
+    per_item = F.array(*[F.struct(F.lit(c).alias("item_cd"), F.col(f"v{k}").alias("val"),
+                                  (F.col("price_day") | F.col(f"a{k}")).alias("on_timeline"))
+                         for k, c in enumerate(codes)])
+    rows = (filled.select("cmp_cd", "date", "market_cap", "close", "cap_reported", F.inline(per_item))
+            .filter(F.col("on_timeline")))
+    cols = ["cmp_cd", "item_cd", "date", "val", "market_cap", "close"]
+    if keep_flags:
+        cols.append("cap_reported")
+    return rows.select(*cols)
+
+
 def filter_priced_rows(asof: DataFrame, start: str = specs.PRICE_START) -> DataFrame:
     """Keep rows with a positive carried market cap from ``start`` on; null val and close become 0."""
     return (asof.filter((F.col("market_cap") > 0) & (F.col("date") >= F.lit(start).cast("date")))

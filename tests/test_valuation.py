@@ -86,3 +86,14 @@ def test_narrow_types(spark):
     rows = ops.narrow_types(df).collect()
     assert [r.val for r in rows] == [None, -7]
     assert rows[0].multiple == pytest.approx(1.1, rel=1e-7) and rows[1].multiple is None
+
+
+def test_company_window_asof_matches_per_item_form(spark, sf001):
+    from factorlake.plans.valuation import _facts, _prices
+    facts, prices = _facts(spark, sf001), _prices(spark, sf001)
+    universe = ops.valuation_universe(facts)
+    dated = ops.dated_facts(ops.prefer_consolidated(ops.select_input_facts(facts)))
+    fast = ops.asof_join_prices(dated, prices, universe, keep_flags=True)
+    slow = ops.asof_join_prices_by_item(dated, prices, universe, keep_flags=True)
+    assert fast.count() == slow.count()
+    assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
