@@ -52,15 +52,21 @@ def store_upside(spark: SparkSession, rows: DataFrame, store_dir: str, run_date:
 
 
 def compute_and_store(spark: SparkSession, facts: DataFrame, prices: DataFrame, store_dir: str,
-                      run_date: str, approximate: bool = False) -> tuple[str, str]:
-    """Multiples and upside from one as-of pass; both tables stored. Returns their versions.
+                      run_date: str, approximate: bool = False,
+                      with_multiples: bool = True) -> tuple[str | None, str]:
+    """Multiples and upside from one as-of pass, stored. Returns their versions.
 
     The flagged multiples are checkpointed into the shared folder, which cuts
     the lineage (a lost executor recomputes from there) and feeds both
-    stored tables without computing the as-of join twice.
+    stored tables without computing the as-of join twice.  Without
+    ``with_multiples`` only the upside table is stored.
     """
-    flagged = val.multiples_frame(facts, prices, keep_flags=True).checkpoint()
-    mult_version = val.store_multiples(spark, narrow_types(flagged), store_dir, run_date)
+    flagged = val.multiples_frame(facts, prices, keep_flags=True)
+    if with_multiples:
+        flagged = flagged.checkpoint()
+        mult_version = val.store_multiples(spark, narrow_types(flagged), store_dir, run_date)
+    else:
+        mult_version = None
     rows = approx_upside_rows(flagged) if approximate else upside_rows(flagged)
     up_version = store_upside(spark, rows, store_dir, run_date)
     return mult_version, up_version
@@ -98,30 +104,30 @@ def restrict_to_trading_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.restrict_to_trading_days(upside_ratio(spark, tables_dir), val._prices(spark, tables_dir))
 
 
-def _build(spark, tables_dir, store_dir, run_date, approximate):
+def _build(spark, tables_dir, store_dir, run_date, approximate, with_multiples=True):
     store_dir = store_dir or fresh_dir(spark, "valuation")
     _m, version = compute_and_store(spark, val._facts(spark, tables_dir), val._prices(spark, tables_dir),
-                                    store_dir, run_date or val.today(), approximate)
+                                    store_dir, run_date or val.today(), approximate, with_multiples)
     return store_dir, version
 
 
 def build_upside(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                  run_date: str | None = None) -> DataFrame:
     """Build and store the daily upside table of every company, multiple and quartile."""
-    store_dir, version = _build(spark, tables_dir, store_dir, run_date, False)
+    store_dir, version = _build(spark, tables_dir, store_dir, run_date, False, with_multiples=False)
     return store.read_table_version(spark, f"{store_dir.rstrip('/')}/upside", version, UPSIDE_COLUMNS)
 
 
 def approx_quantile_bands(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                           run_date: str | None = None) -> DataFrame:
     """The upside table with approximate rolling quartiles of bounded rank error."""
-    store_dir, version = _build(spark, tables_dir, store_dir, run_date, True)
+    store_dir, version = _build(spark, tables_dir, store_dir, run_date, True, with_multiples=False)
     return store.read_table_version(spark, f"{store_dir.rstrip('/')}/upside", version, UPSIDE_COLUMNS)
 
 
 def layout_by_date(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the upside table and return its by-date copy read back (layout column dropped)."""
-    store_dir, version = _build(spark, tables_dir, store_dir, None, False)
+    store_dir, version = _build(spark, tables_dir, store_dir, None, False, with_multiples=False)
     path = f"{store_dir.rstrip('/')}/upside_by_date/{store.VERSION_COL}={version}"
     return spark.read.parquet(path).select(*UPSIDE_COLUMNS)
 
