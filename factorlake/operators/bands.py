@@ -57,7 +57,7 @@ def band_series(kept_values: np.ndarray, q: float, window: int = specs.BAND_WIND
 
 
 def band_series_bruteforce(kept_values, q, window=specs.BAND_WINDOW, min_periods=specs.BAND_MIN_PERIODS):
-    """Reference implementation of :func:`band_series` by sorting every frame."""
+    """Brute-force version of :func:`band_series` that sorts every frame."""
     vals = np.asarray(kept_values, dtype="float64")
     out = np.full(len(vals), np.nan)
     for i in range(len(vals)):

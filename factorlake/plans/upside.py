@@ -169,3 +169,24 @@ def company_valuation_history(spark: SparkSession, tables_dir: str, cmp_cd: str
     """One company's full daily history of multiples, bands and upside (exact code match)."""
     store_dir, _version = _build(spark, tables_dir, store_dir, None, False)
     return company_history(spark, store_dir, cmp_cd)
+
+
+def band_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where upside is defined: per company and multiple, trading days, days with a median band,
+    the first such day, the covered share and the mean upside on covered days.
+
+    A band needs 255 surviving rows, so young listings and multiples that
+    are rarely positive stay uncovered for long; this report shows it.
+    The grouping key matches the kernel's partitioning, so it adds no shuffle.
+    """
+    flagged = val.multiples_frame(val._facts(spark, tables_dir), val._prices(spark, tables_dir), keep_flags=True)
+    rows = upside_rows(flagged).filter(F.col("value_q") == 0.5)
+    banded = F.col("history_multiple") > 0
+    return (rows.groupBy("cmp_cd", "item_cd")
+            .agg(F.count(F.lit(1)).alias("trading_days"),
+                 F.count(F.when(banded, True)).alias("banded_days"),
+                 F.min(F.when(banded, F.col("date"))).alias("first_band_date"),
+                 F.avg(F.when(banded, F.col("upside").cast("double"))).alias("mean_upside"))
+            .withColumn("banded_share", F.col("banded_days") / F.col("trading_days"))
+            .select("cmp_cd", "item_cd", "trading_days", "banded_days", "banded_share", "first_band_date",
+                    "mean_upside"))

@@ -72,3 +72,18 @@ def test_upside_ratio_rules(spark):
                                      "history_multiple float")
     got = [(r.history_multiple, r.upside) for r in bands.upside_ratio(df).orderBy("date").collect()]
     assert got == [(4.0, 2.0), (4.0, 0.0), (4.0, 0.0), (0.0, 0.0), (4.0, 0.0)]
+
+
+def test_band_coverage_counts_match_upside_rows(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from factorlake.plans import upside as jobs
+    from factorlake.plans import valuation as val
+    report = {(r.cmp_cd, r.item_cd): r for r in jobs.band_coverage(spark, sf001).collect()}
+    flagged = val.multiples_frame(val._facts(spark, sf001), val._prices(spark, sf001), keep_flags=True)
+    rows = jobs.upside_rows(flagged).filter(F.col("value_q") == 0.5).toPandas()
+    assert len(report) == rows.groupby(["cmp_cd", "item_cd"]).ngroups
+    for (cmp_cd, item_cd), group in rows.groupby(["cmp_cd", "item_cd"]):
+        r = report[(cmp_cd, item_cd)]
+        assert r.trading_days == len(group)
+        assert r.banded_days == int((group["history_multiple"] > 0).sum())
