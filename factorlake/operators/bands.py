@@ -103,8 +103,6 @@ def series_bands(pdf: pd.DataFrame, quantiles, window, min_periods, factor) -> p
 
 # ---------------------------------------------------------------- Spark wrappers
 
-BAND_ROWS_SCHEMA = ("date date, cmp_cd string, item_cd int, history_multiple float, upside float, "
-                    "value_q float, traded boolean")
 TRIM_SCHEMA = "cmp_cd string, item_cd int, date date, multiple float, trailing_median double"
 ROLLING_SCHEMA = "cmp_cd string, item_cd int, date date, value_q float, band float"
 ATTACH_SCHEMA = "cmp_cd string, item_cd int, date date, value_q float, multiple float, history_multiple float"
@@ -117,20 +115,52 @@ def _series_input(multiples: DataFrame, traded_col: str | None) -> DataFrame:
     return multiples.select(*cols)
 
 
+def series_bands_wide(pdf: pd.DataFrame, quantiles, window, min_periods, factor) -> pd.DataFrame:
+    """All bands of one series, one row per input row with one history and upside column per quantile.
+
+    Rows whose ``traded`` flag is false are dropped after the bands are
+    computed (they still count in the frames and carry bands forward).
+    """
+    pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
+    multiple = pdf["multiple"].to_numpy(dtype="float64", na_value=np.nan)
+    _positive, kept, _median = trim_series(multiple, window, factor)
+    kept_values = multiple[kept]
+    out = {"date": pdf["date"].to_numpy(), "cmp_cd": pdf["cmp_cd"].to_numpy(),
+           "item_cd": pdf["item_cd"].to_numpy(dtype="int32")}
+    for k, q in enumerate(quantiles):
+        band = np.full(len(pdf), np.nan)
+        band[kept] = band_series(kept_values, q, window, min_periods)
+        history32 = pd.Series(band).ffill().to_numpy().astype("float32")
+        out[f"h{k}"] = np.nan_to_num(history32, nan=0.0).astype("float32")
+        out[f"u{k}"] = upside_values(history32, multiple).astype("float32")
+    wide = pd.DataFrame(out)
+    if "traded" in pdf:
+        wide = wide[pdf["traded"].to_numpy(dtype=bool)]
+    return wide
+
+
 def build_bands(multiples: DataFrame, quantiles=tuple(specs.BAND_QUANTILES),
                 window: int = specs.BAND_WINDOW, min_periods: int = specs.BAND_MIN_PERIODS,
                 factor: float = specs.OUTLIER_FACTOR, traded_col: str | None = None) -> DataFrame:
     """Trim, band, carry and divide for every series in one pass.
 
-    With ``traded_col`` the rows keep that flag as ``traded`` so the caller
-    can drop non-trading days without another join.
+    Returns (date, cmp_cd, item_cd, history_multiple, upside, value_q).  With
+    ``traded_col`` only rows where that flag is true are returned; the
+    others still take part in every frame.  The kernel ships one row per
+    day with a column pair per quantile through Arrow, and the rows per
+    quantile are made JVM-side.
     """
     qs, w, mp, fac = list(quantiles), window, min_periods, factor
+    schema = "date date, cmp_cd string, item_cd int, " + ", ".join(
+        f"h{k} float, u{k} float" for k in range(len(qs)))
 
     def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        return series_bands(pdf, qs, w, mp, fac)
+        return series_bands_wide(pdf, qs, w, mp, fac)
 
-    return _series_input(multiples, traded_col).groupBy(*SERIES).applyInPandas(kernel, BAND_ROWS_SCHEMA)
+    wide = _series_input(multiples, traded_col).groupBy(*SERIES).applyInPandas(kernel, schema)
+    per_q = F.array(*[F.struct(F.col(f"h{k}").alias("history_multiple"), F.col(f"u{k}").alias("upside"),
+                               F.lit(q).cast("float").alias("value_q")) for k, q in enumerate(qs)])
+    return wide.select("date", "cmp_cd", "item_cd", F.inline(per_q))
 
 
 def trim_outliers(multiples: DataFrame, window: int = specs.BAND_WINDOW,

@@ -28,8 +28,9 @@ def upside_rows(flagged: DataFrame, quantiles=tuple(specs.BAND_QUANTILES),
     The flag comes from the as-of window, so the trading-day filter needs no
     second join against the price table.
     """
-    banded = ops.build_bands(_narrow_with_flag(flagged), quantiles, window, min_periods, factor, traded_col="cap_reported")
-    return banded.filter(F.col("traded")).select(*UPSIDE_COLUMNS)
+    banded = ops.build_bands(_narrow_with_flag(flagged), quantiles, window, min_periods, factor,
+                             traded_col="cap_reported")
+    return banded.select(*UPSIDE_COLUMNS)
 
 
 def _narrow_with_flag(flagged: DataFrame) -> DataFrame:

@@ -57,11 +57,27 @@ def test_spark_bands_order_and_trading_filter(spark):
     rows = [(dt.date(2020, 1, 1) + dt.timedelta(days=i), "A", 900001, float(1 + i % 7), i % 5 != 0)
             for i in range(40)]
     df = spark.createDataFrame(rows, "date date, cmp_cd string, item_cd int, multiple float, flag boolean")
-    out = bands.build_bands(df, window=10, min_periods=3, traded_col="flag").toPandas()
-    assert len(out) == 3 * 40
-    wide = out.pivot_table(index="date", columns="value_q", values="history_multiple")
+    every = bands.build_bands(df, window=10, min_periods=3).toPandas()
+    assert len(every) == 3 * 40
+    wide = every.pivot_table(index="date", columns="value_q", values="history_multiple")
     assert (wide[0.25] <= wide[0.5]).all() and (wide[0.5] <= wide[0.75]).all()
-    assert out.loc[~out["traded"], "date"].nunique() == 8
+    traded = bands.build_bands(df, window=10, min_periods=3, traded_col="flag").toPandas()
+    assert len(traded) == 3 * 32
+    merged = traded.merge(every, on=["date", "cmp_cd", "item_cd", "value_q"], suffixes=("", "_all"))
+    assert (merged["history_multiple"] == merged["history_multiple_all"]).all()
+
+
+def test_wide_and_long_kernels_agree():
+    rng = np.random.default_rng(3)
+    n = 700
+    pdf = pd.DataFrame({"date": pd.date_range("2001-01-01", periods=n).date, "cmp_cd": "A", "item_cd": 1,
+                        "multiple": rng.normal(10, 4, n).astype("float32")})
+    long = bands.series_bands(pdf, [0.25, 0.5, 0.75], 300, 50, 3.0)
+    wide = bands.series_bands_wide(pdf, [0.25, 0.5, 0.75], 300, 50, 3.0)
+    for k, q in enumerate([0.25, 0.5, 0.75]):
+        part = long[long["value_q"] == np.float32(q)]
+        assert np.array_equal(part["history_multiple"].to_numpy(), wide[f"h{k}"].to_numpy())
+        assert np.array_equal(part["upside"].to_numpy(), wide[f"u{k}"].to_numpy())
 
 
 def test_upside_ratio_rules(spark):
@@ -87,3 +103,15 @@ def test_band_coverage_counts_match_upside_rows(spark, sf001):
         r = report[(cmp_cd, item_cd)]
         assert r.trading_days == len(group)
         assert r.banded_days == int((group["history_multiple"] > 0).sum())
+
+
+def test_fused_upside_equals_composed_steps(spark, sf001):
+    from factorlake.plans import upside as jobs
+    from factorlake.plans import valuation as val
+    facts, prices = val._facts(spark, sf001), val._prices(spark, sf001)
+    fused = jobs.upside_rows(val.multiples_frame(facts, prices, keep_flags=True))
+    composed = bands.restrict_to_trading_days(
+        bands.upside_ratio(bands.attach_bands(val.narrow_multiples(facts, prices))), prices
+    ).select(*jobs.UPSIDE_COLUMNS)
+    assert fused.count() == composed.count()
+    assert fused.exceptAll(composed).count() == 0
