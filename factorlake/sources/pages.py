@@ -91,8 +91,30 @@ _ENTITIES = [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&
              ("&apos;", "'"), ("&amp;", "&")]
 
 
+_NUMERIC_REF = r"&#([0-9]{1,5}|[xX][0-9a-fA-F]{1,4});"
+
+
+def _decode_numeric_refs(text: F.Column) -> F.Column:
+    """Replace decimal and hexadecimal character references of the Basic Multilingual Plane.
+
+    The text is split around the references and rejoined with each decoded
+    character (its code point written as UTF-16BE bytes), all JVM-side.
+    """
+    parts = F.split(text, _NUMERIC_REF)
+    refs = F.regexp_extract_all(text, F.lit(_NUMERIC_REF), 1)
+
+    def to_char(ref):
+        code = F.when(F.lower(F.substring(ref, 1, 1)) == "x", F.conv(F.substring(ref, 2, 8), 16, 10)) \
+            .otherwise(ref).cast("int")
+        return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+
+    chars = F.concat(F.transform(refs, to_char), F.array(F.lit("")))
+    return F.array_join(F.flatten(F.zip_with(parts, chars, lambda p, ch: F.array(p, F.coalesce(ch, F.lit(""))))), "")
+
+
 def _cell_text(c: F.Column) -> F.Column:
     text = F.regexp_replace(c, "<[^>]*>", "")
+    text = F.when(text.contains("&#"), _decode_numeric_refs(text)).otherwise(text)
     for entity, char in _ENTITIES:
         text = F.replace(text, F.lit(entity), F.lit(char))
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))

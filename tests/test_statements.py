@@ -48,6 +48,13 @@ def test_parse_first_table_drops_ess_and_keeps_text(spark):
                      (1, 1): ("영업이익", "2021.12", "<5>"), (1, 2): ("영업이익", "2021.09", None)}
 
 
+def test_character_references_are_decoded(spark):
+    html = page("투자지표", ["2021.12"], [("&#51088;&#xBCF8; &amp; A&nbsp;&#x42;", ["1&#44;000"])])
+    cells = parse_statement_pages(latest_landed_pages(_pages(spark, [("000010", "investment", 1, "y", 200, html)])))
+    row = cells.collect()[0]
+    assert (row.label, row.raw) == ("자본 & A B", "1,000")
+
+
 def test_latest_usable_fetch_and_rejects(spark):
     good_old = page("재무상태표", ["2021.12"], [("자산총계", ["1"])])
     good_new = page("재무상태표", ["2021.12"], [("자산총계", ["2"])])
