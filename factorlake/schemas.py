@@ -1,8 +1,7 @@
 """Declared schemas of the input tables and of every stored result."""
 
 from pyspark.sql.types import (
-    ArrayType, BooleanType, DateType, DoubleType, FloatType, IntegerType, LongType,
-    StringType, StructField, StructType, TimestampType,
+    DateType, DoubleType, FloatType, IntegerType, LongType, StringType, StructField, StructType, TimestampType,
 )
 
 PAGE_KEY = ["cmp_cd", "statement", "fin_typ", "term_typ"]
@@ -62,9 +61,3 @@ TABLE_SCHEMAS = {
     "fin_facts": FIN_FACTS,
     "stock_prices": STOCK_PRICES,
 }
-
-__all__ = [
-    "ArrayType", "BooleanType", "CELLS", "FACT_KEY", "FIN_FACTS", "FIN_PAGES", "FINANCE_MASTER",
-    "LISTED_COMPANIES", "MULTIPLES", "PAGE_KEY", "SERIES_KEY", "STOCK_PRICES", "TABLE_SCHEMAS",
-    "UPSIDE",
-]

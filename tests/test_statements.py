@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from factorlake.operators import statements as st
-from factorlake.sources.pages import latest_landed_pages, page_grid, parse_statement_pages, statement_rejects
+from factorlake.sources.pages import latest_landed_pages, parse_statement_pages, statement_rejects
 
 PAGES = "fetch_id bigint, cmp_cd string, statement string, fin_typ int, term_typ string, " \
         "fetched_at timestamp, status int, html string"
