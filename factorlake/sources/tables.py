@@ -48,17 +48,19 @@ WHERE freq = 'yoy'
 def merge_price_deliveries(prices: DataFrame) -> DataFrame:
     """One current row per (cmp_cd, trade_date): the delivery with the highest batch_id wins.
 
-    One aggregation with map-side partial combine; the hot company's re-sent
-    histories collapse per date before the shuffle, and its rows spread over
-    all trade dates, so no single task receives the hot company whole.
-    NaN prices become null; a null in the newest delivery stays null.
+    Hash aggregations with map-side partial combine.  Counting distinct
+    deliveries first groups by (cmp_cd, trade_date, batch_id), so repeated
+    rows collapse before the shuffle and no per-key set is held in memory:
+    a company whose history is re-sent many times spreads over all its
+    (trade date, delivery) pairs, and no task receives it whole.  NaN prices
+    become null; a null in the newest delivery stays null.
     """
     newest = lambda c: F.max_by(c, "batch_id").alias(c)
     return (prices
             .groupBy("cmp_cd", "trade_date")
             .agg(newest("close"), newest("market_cap"), newest("volume"),
                  F.max("batch_id").alias("batch_id"),
-                 F.size(F.collect_set("batch_id")).alias("deliveries"))
+                 F.count_distinct("batch_id").cast("int").alias("deliveries"))
             .select("cmp_cd", "trade_date",
                     nan_to_null("close").alias("close"),
                     nan_to_null("market_cap").alias("market_cap"),
