@@ -16,8 +16,31 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+    "spark.sql.files.maxPartitionBytes": str(128 << 20),
 }
 
+TARGET_PARTITION_BYTES = 128 << 20
+
+
+def cluster_settings(input_bytes: int, total_cores: int,
+                     target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict:
+    """Settings for a cluster run over ``input_bytes`` of Parquet input.
+
+    The initial shuffle partition count gives each partition about
+    ``target_partition_bytes`` of input (the largest shuffles, the price
+    merge and the as-of window, carry about as much as they read), and at
+    least three waves of tasks; adaptive execution then coalesces small
+    partitions and splits skewed ones.
+    """
+    partitions = max(3 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+    }
+
 
 def get_session(app: str = "factorlake", master: str | None = None,
                 shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:

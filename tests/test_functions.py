@@ -49,3 +49,10 @@ def test_scale_market_cap_truncates(spark):
 def test_to_int_or_null(spark):
     df = spark.createDataFrame([(1.9,), (-1.9,), (3e10,), (None,)], "v double")
     assert [r[0] for r in df.select(to_int_or_null(F.col("v"))).collect()] == [1, -1, None, None]
+
+
+def test_cluster_settings_scale_with_input():
+    from factorlake.session import cluster_settings
+    assert cluster_settings(10 << 20, 8)["spark.sql.shuffle.partitions"] == "24"
+    big = cluster_settings(100 * (1 << 40), 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * (1 << 40) // (128 << 20)
