@@ -12,13 +12,20 @@ series key from the as-of window, so the grouping adds no shuffle.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlake import specs
 
+# The kernels travel to the executors by value, so executors need numpy and
+# pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SERIES = ["cmp_cd", "item_cd"]
 
 
