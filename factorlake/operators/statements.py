@@ -168,9 +168,9 @@ def map_item_codes(long: DataFrame, master: DataFrame) -> DataFrame:
 
 def income_facts(cells: DataFrame, master: DataFrame) -> DataFrame:
     """Clean income facts with margin ratios, one row per page key, item and period."""
-    income = with_yymm(cells.filter(F.col("statement") == "income"))
+    income = with_financial_flag(with_yymm(cells.filter(F.col("statement") == "income")))
     kept = drop_invalid_revenue_periods(drop_annual_stub(income))
-    named = normalize_labels(with_financial_flag(kept))
+    named = normalize_labels(kept)
     items = exclude_inapplicable_items(select_statement_items(named, master))
     long = items.select("fin_typ", "term_typ", "cmp_cd", "statement", "item_nm", "yymm",
                         parse_amount("raw").alias("val"))
@@ -182,8 +182,8 @@ def income_facts(cells: DataFrame, master: DataFrame) -> DataFrame:
 
 def balance_facts(cells: DataFrame, master: DataFrame) -> DataFrame:
     """Clean balance-sheet facts, with trailing-twelve-month copies of quarterly balances."""
-    balance = with_yymm(ttm_balance_from_quarterly(cells))
-    named = normalize_labels(with_financial_flag(drop_annual_stub(balance)))
+    balance = with_financial_flag(with_yymm(ttm_balance_from_quarterly(cells)))
+    named = normalize_labels(drop_annual_stub(balance))
     items = select_statement_items(named, master)
     long = items.select("fin_typ", "term_typ", "cmp_cd", "statement", "item_nm", "yymm",
                         parse_amount("raw").alias("val"))
