@@ -20,6 +20,7 @@ from factorlake.sources.pages import is_usable, latest_landed_pages
 from factorlake.streaming.upsert import upsert_latest
 
 PAGE_BUCKETS = 64
+PRICE_BUCKETS = 16
 PAGE_COLUMNS = [*PAGE_KEY, "fetch_id", "fetched_at", "html"]
 PRICE_COLUMNS = ["cmp_cd", "trade_date", "close", "market_cap", "volume", "batch_id"]
 
@@ -43,7 +44,7 @@ def page_batch_handler(table_dir: str, buckets: int = PAGE_BUCKETS):
     def handle(batch: DataFrame, batch_id: int) -> None:
         best = latest_landed_pages(batch.filter(is_usable()))
         best = best.withColumn("bucket", F.pmod(F.xxhash64(*PAGE_KEY), F.lit(buckets)).cast("int"))
-        upsert_latest(best, table_dir, PAGE_KEY, ["fetched_at", "fetch_id"], "bucket")
+        upsert_latest(best, table_dir, PAGE_KEY, ["fetched_at", "fetch_id"], ["bucket"])
     return handle
 
 
@@ -58,13 +59,18 @@ def read_latest_pages(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select(*PAGE_COLUMNS)
 
 
-def price_batch_handler(table_dir: str):
+def price_batch_handler(table_dir: str, buckets: int = PRICE_BUCKETS):
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("cmp_cd", "trade_date", nan_to_null("close").alias("close"),
                             nan_to_null("market_cap").alias("market_cap"), "volume", "batch_id",
-                            F.year("trade_date").alias("trade_year"))
-        upsert_latest(rows.dropDuplicates(["cmp_cd", "trade_date", "batch_id"]), table_dir,
-                      ["cmp_cd", "trade_date"], ["batch_id"], "trade_year")
+                            F.year("trade_date").alias("trade_year"),
+                            F.pmod(F.xxhash64("cmp_cd"), F.lit(buckets)).cast("int").alias("cmp_bucket"))
+        newest = (rows.groupBy("cmp_cd", "trade_date")
+                  .agg(*[F.max_by(c, "batch_id").alias(c) for c in ("close", "market_cap", "volume",
+                                                                    "trade_year", "cmp_bucket")],
+                       F.max("batch_id").alias("batch_id"))
+                  .select(*rows.columns))
+        upsert_latest(newest, table_dir, ["cmp_cd", "trade_date"], ["batch_id"], ["trade_year", "cmp_bucket"])
     return handle
 
 
@@ -72,8 +78,10 @@ def start_current_prices(spark: SparkSession, source_dir: str, table_dir: str, c
                          available_now: bool = True, max_files: int | None = None) -> StreamingQuery:
     """Apply price deliveries arriving in ``source_dir`` to the current price table at ``table_dir``.
 
-    The table is partitioned by trade year, so a day's delivery rewrites
-    only the years it touches.
+    The table is partitioned by trade year and a hash bucket of the company,
+    so a day's delivery rewrites only the (year, bucket) folders it touches,
+    and a company's re-sent history rewrites only its own bucket of each
+    year.  Each micro-batch is first reduced to its newest row per day.
     """
     stream = _stream(spark, source_dir, STOCK_PRICES, max_files)
     return _start(stream, price_batch_handler(table_dir), checkpoint_dir, available_now, None)

@@ -19,22 +19,24 @@ from factorlake.sources.store import path_exists
 MAX_TOUCHED_PARTITIONS = 100_000
 
 
-def upsert_latest(batch: DataFrame, table_dir: str, key: list[str], order: list[str], partition_col: str) -> None:
+def upsert_latest(batch: DataFrame, table_dir: str, key: list[str], order: list[str],
+                  partition_cols: list[str]) -> None:
     """Merge ``batch`` into the table at ``table_dir``: per key the row greatest in ``order`` wins.
 
-    ``batch`` must carry ``partition_col``, a function of the key.
+    ``batch`` must carry ``partition_cols``, functions of the key; only the
+    partitions the batch touches are read and rewritten.
     """
     spark = batch.sparkSession
     candidates = batch
     if path_exists(spark, table_dir):
         stored = spark.read.schema(batch.schema).parquet(table_dir).select(*batch.columns)
-        touched = bounded_broadcast(batch.select(partition_col).distinct(), MAX_TOUCHED_PARTITIONS)
-        candidates = candidates.unionByName(stored.join(touched, partition_col, "left_semi"))
+        touched = bounded_broadcast(batch.select(*partition_cols).distinct(), MAX_TOUCHED_PARTITIONS)
+        candidates = candidates.unionByName(stored.join(touched, partition_cols, "left_semi"))
     ranked = Window.partitionBy(*key).orderBy(*[F.col(c).desc_nulls_last() for c in order])
     merged = (candidates.withColumn("_rank", F.row_number().over(ranked))
               .filter(F.col("_rank") == 1).drop("_rank")
               .checkpoint())
     (merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
+        .partitionBy(*partition_cols)
         .parquet(table_dir))
