@@ -97,16 +97,20 @@ def snapshot_table(spark: SparkSession, current: DataFrame | None, snapshot_root
     that date (dynamic partition overwrite).  A missing table gives an empty
     snapshot.  Returns the snapshot of ``run_date`` read back.
     """
+    cols = [field.name for field in schema.fields]
+    folder = f"{snapshot_root.rstrip('/')}/{SNAPSHOT_COL}={run_date}"
     if current is None:
+        # Nothing to keep: the snapshot of this date reads back empty.
+        empty = spark.createDataFrame([], schema).withColumn(SNAPSHOT_COL, F.lit(run_date).cast("date"))
+        if not path_exists(spark, folder):
+            return empty
         current = spark.createDataFrame([], schema)
-    cols = [field.name for field in schema.fields]
     (current.select(*cols)
         .withColumn(SNAPSHOT_COL, F.lit(run_date).cast("date"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(SNAPSHOT_COL)
         .parquet(snapshot_root))
-    folder = f"{snapshot_root.rstrip('/')}/{SNAPSHOT_COL}={run_date}"
     if not path_exists(spark, folder):
         return spark.createDataFrame([], schema).withColumn(SNAPSHOT_COL, F.lit(run_date).cast("date"))
     return (spark.read.schema(schema).parquet(folder)
