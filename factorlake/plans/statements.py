@@ -21,27 +21,33 @@ from factorlake.sources.tables import read_table
 FACT_TABLE_COLUMNS = [f.name for f in FIN_FACTS.fields]
 
 
-def _pages(spark, d):
+def pages_table(spark, d):
+    """The raw fetch log of statement pages."""
     return read_table(spark, d, "fin_pages")
 
 
-def _latest(spark, d):
-    return pg.latest_landed_pages(_pages(spark, d))
+def latest_pages(spark, d):
+    """The latest usable fetch of every page key."""
+    return pg.latest_landed_pages(pages_table(spark, d))
 
 
-def _cells(spark, d):
-    return pg.parse_statement_pages(_latest(spark, d))
+def parsed_cells(spark, d):
+    """Long cells of every latest usable page."""
+    return pg.parse_statement_pages(latest_pages(spark, d))
 
 
-def _master(spark, d):
+def item_master(spark, d):
+    """The item master (codes, statement types, standard names)."""
     return read_table(spark, d, "finance_master")
 
 
-def _companies(spark, d):
+def listed_companies(spark, d):
+    """The exchange's list of listed companies."""
     return read_table(spark, d, "listed_companies")
 
 
-def _stored_facts(spark, d):
+def stored_facts(spark, d):
+    """The previously stored long fact table."""
     return read_table(spark, d, "fin_facts")
 
 
@@ -90,123 +96,123 @@ def read_fact_table(spark: SparkSession, store_dir: str, version: str | None = N
 def refresh_statements(spark: SparkSession, tables_dir: str, store_dir: str, run_date: str) -> str:
     """Rebuild and store the fact tables; the previous version is the stored one, else the input table."""
     stored = store.read_current(spark, f"{store_dir.rstrip('/')}/fin_facts", FIN_FACTS)
-    previous = stored.select(*FACT_TABLE_COLUMNS) if stored is not None else _stored_facts(spark, tables_dir)
-    latest = _latest(spark, tables_dir)
+    previous = stored.select(*FACT_TABLE_COLUMNS) if stored is not None else stored_facts(spark, tables_dir)
+    latest = latest_pages(spark, tables_dir)
     # Parse every page once: the checkpoint keeps the page-key partitioning, so the
     # page rules that follow need no shuffle, and all statements share the parse.
     grid = pg.page_grid(latest).checkpoint()
     cells = pg.grid_cells(grid)
-    table = rebuilt_fact_table(cells, _master(spark, tables_dir), _companies(spark, tables_dir), previous)
-    rejects = pg.statement_rejects(_pages(spark, tables_dir), grid=grid)
+    table = rebuilt_fact_table(cells, item_master(spark, tables_dir), listed_companies(spark, tables_dir), previous)
+    rejects = pg.statement_rejects(pages_table(spark, tables_dir), grid=grid)
     return store_statements(spark, table, rejects, previous, store_dir, run_date)
 
 
 # ---------------------------------------------------------------- jobs
 
 def latest_landed_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _latest(spark, tables_dir)
+    return latest_pages(spark, tables_dir)
 
 
 def statement_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pg.statement_manifest(_companies(spark, tables_dir), _pages(spark, tables_dir))
+    return pg.statement_manifest(listed_companies(spark, tables_dir), pages_table(spark, tables_dir))
 
 
 def parse_statement_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _cells(spark, tables_dir)
+    return parsed_cells(spark, tables_dir)
 
 
 def statement_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pg.statement_rejects(_pages(spark, tables_dir))
+    return pg.statement_rejects(pages_table(spark, tables_dir))
 
 
 def parse_period(spark: SparkSession, tables_dir: str) -> DataFrame:
-    labels = _cells(spark, tables_dir).select("period_label").distinct()
+    labels = parsed_cells(spark, tables_dir).select("period_label").distinct()
     return labels.select("period_label", period_number("period_label").alias("yymm"))
 
 
 def wide_to_long(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.wide_to_long(_cells(spark, tables_dir))
+    return st.wide_to_long(parsed_cells(spark, tables_dir))
 
 
 def flag_financial_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.flag_financial_layout(_cells(spark, tables_dir))
+    return st.flag_financial_layout(parsed_cells(spark, tables_dir))
 
 
 def normalize_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cells = _cells(spark, tables_dir).filter(F.col("statement").isin("income", "balancesheet"))
+    cells = parsed_cells(spark, tables_dir).filter(F.col("statement").isin("income", "balancesheet"))
     return st.normalize_labels(cells).select(*st.PAGE_KEY, "row_pos", "col_pos", "label", "item_nm")
 
 
 def select_statement_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cells = _cells(spark, tables_dir).filter(F.col("statement").isin("income", "balancesheet"))
-    return (st.select_statement_items(st.normalize_labels(cells), _master(spark, tables_dir))
+    cells = parsed_cells(spark, tables_dir).filter(F.col("statement").isin("income", "balancesheet"))
+    return (st.select_statement_items(st.normalize_labels(cells), item_master(spark, tables_dir))
             .select(*st.PAGE_KEY, "row_pos", "col_pos", "label", "item_nm"))
 
 
 def exclude_inapplicable_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cells = _cells(spark, tables_dir).filter(F.col("statement").isin("income", "balancesheet"))
-    named = st.select_statement_items(st.normalize_labels(cells), _master(spark, tables_dir))
+    cells = parsed_cells(spark, tables_dir).filter(F.col("statement").isin("income", "balancesheet"))
+    named = st.select_statement_items(st.normalize_labels(cells), item_master(spark, tables_dir))
     return st.exclude_inapplicable_items(named).select(*st.PAGE_KEY, "row_pos", "col_pos", "label", "item_nm")
 
 
 def drop_invalid_revenue_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.drop_invalid_revenue_periods(_cells(spark, tables_dir)).select(*st.CELL_COLUMNS)
+    return st.drop_invalid_revenue_periods(parsed_cells(spark, tables_dir)).select(*st.CELL_COLUMNS)
 
 
 def drop_annual_stub(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.drop_annual_stub(_cells(spark, tables_dir)).select(*st.CELL_COLUMNS, "yymm")
+    return st.drop_annual_stub(parsed_cells(spark, tables_dir)).select(*st.CELL_COLUMNS, "yymm")
 
 
 def margin_ratios(spark: SparkSession, tables_dir: str) -> DataFrame:
-    income = _cells(spark, tables_dir).filter(F.col("statement") == "income")
+    income = parsed_cells(spark, tables_dir).filter(F.col("statement") == "income")
     kept = st.drop_invalid_revenue_periods(income)
     return st.margin_ratios(st.normalize_labels(kept)).select(
         "cmp_cd", "fin_typ", "term_typ", "yymm", "item_nm", "val")
 
 
 def select_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.select_indicators(_cells(spark, tables_dir)).select(
+    return st.select_indicators(parsed_cells(spark, tables_dir)).select(
         "cmp_cd", "fin_typ", "term_typ", "row_pos", "col_pos", "label", "item_nm", "period_label", "raw")
 
 
 def ttm_balance_from_quarterly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.ttm_balance_from_quarterly(_cells(spark, tables_dir)).select(
+    return st.ttm_balance_from_quarterly(parsed_cells(spark, tables_dir)).select(
         "cmp_cd", "fin_typ", "term_typ", "row_pos", "col_pos", "label", "period_label", "raw")
 
 
 def map_item_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Long rows after renaming (income/balance aliases, indicator names) with their item codes."""
-    cells = _cells(spark, tables_dir)
+    cells = parsed_cells(spark, tables_dir)
     named = st.normalize_labels(cells.filter(F.col("statement").isin("income", "balancesheet")))
     indicators = st.select_indicators(cells)
     long = st.wide_to_long(named.select(*st.CELL_COLUMNS, "item_nm")).unionByName(
         st.wide_to_long(indicators.select(*st.CELL_COLUMNS, "item_nm")))
-    return st.map_item_codes(long, _master(spark, tables_dir)).select(
+    return st.map_item_codes(long, item_master(spark, tables_dir)).select(
         "fin_typ", "term_typ", "cmp_cd", "statement", "item_cd", "yymm", "val")
 
 
 def income_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.income_facts(_cells(spark, tables_dir), _master(spark, tables_dir))
+    return st.income_facts(parsed_cells(spark, tables_dir), item_master(spark, tables_dir))
 
 
 def balance_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.balance_facts(_cells(spark, tables_dir), _master(spark, tables_dir))
+    return st.balance_facts(parsed_cells(spark, tables_dir), item_master(spark, tables_dir))
 
 
 def indicator_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.indicator_facts(_cells(spark, tables_dir), _master(spark, tables_dir))
+    return st.indicator_facts(parsed_cells(spark, tables_dir), item_master(spark, tables_dir))
 
 
 def union_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return statement_facts(_cells(spark, tables_dir), _master(spark, tables_dir))
+    return statement_facts(parsed_cells(spark, tables_dir), item_master(spark, tables_dir))
 
 
 def restrict_to_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.restrict_to_universe(_stored_facts(spark, tables_dir), _companies(spark, tables_dir))
+    return st.restrict_to_universe(stored_facts(spark, tables_dir), listed_companies(spark, tables_dir))
 
 
 def require_complete_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return complete_facts(_cells(spark, tables_dir), _master(spark, tables_dir), _companies(spark, tables_dir))
+    return complete_facts(parsed_cells(spark, tables_dir), item_master(spark, tables_dir), listed_companies(spark, tables_dir))
 
 
 def fill_and_cast_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,20 +220,20 @@ def fill_and_cast_values(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def splice_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    new = new_growth_rows(_cells(spark, tables_dir), _master(spark, tables_dir), _companies(spark, tables_dir))
-    return st.splice_history(_stored_facts(spark, tables_dir), new.select(*FACT_TABLE_COLUMNS))
+    new = new_growth_rows(parsed_cells(spark, tables_dir), item_master(spark, tables_dir), listed_companies(spark, tables_dir))
+    return st.splice_history(stored_facts(spark, tables_dir), new.select(*FACT_TABLE_COLUMNS))
 
 
 def dedupe_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return st.dedupe_facts(_stored_facts(spark, tables_dir))
+    return st.dedupe_facts(stored_facts(spark, tables_dir))
 
 
 def series_start(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gr.series_start(gr.facts_from_stored(_stored_facts(spark, tables_dir)))
+    return gr.series_start(gr.facts_from_stored(stored_facts(spark, tables_dir)))
 
 
 def period_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gr.period_change(gr.facts_from_stored(_stored_facts(spark, tables_dir)))
+    return gr.period_change(gr.facts_from_stored(stored_facts(spark, tables_dir)))
 
 
 def growth_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,16 +241,16 @@ def growth_pct(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mask_warmup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    facts = gr.series_start(gr.facts_from_stored(_stored_facts(spark, tables_dir)))
+    facts = gr.series_start(gr.facts_from_stored(stored_facts(spark, tables_dir)))
     return gr.mask_warmup(gr.growth_pct(gr.period_change(facts)))
 
 
 def growth_by_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gr.growth_by_frequency(gr.facts_from_stored(_stored_facts(spark, tables_dir)))
+    return gr.growth_by_frequency(gr.facts_from_stored(stored_facts(spark, tables_dir)))
 
 
 def stored_growth_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return gr.stored_growth_audit(_stored_facts(spark, tables_dir))
+    return gr.stored_growth_audit(stored_facts(spark, tables_dir))
 
 
 def build_statements(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
@@ -258,7 +264,7 @@ def build_statements(spark: SparkSession, tables_dir: str, store_dir: str | None
 def replace_table(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace a stored fact table in full with the de-duplicated facts; returns it read back."""
     target = f"{(store_dir or fresh_dir(spark, 'tables')).rstrip('/')}/fin_facts"
-    version = store.replace_table(st.dedupe_facts(_stored_facts(spark, tables_dir)), target)
+    version = store.replace_table(st.dedupe_facts(stored_facts(spark, tables_dir)), target)
     return store.read_table_version(spark, target, version, FACT_TABLE_COLUMNS)
 
 
@@ -266,5 +272,5 @@ def snapshot_table(spark: SparkSession, tables_dir: str, run_date: str | None =
                    store_dir: str | None = None) -> DataFrame:
     """Keep the current fact table under the run date; returns that snapshot read back."""
     root = (store_dir or fresh_dir(spark, "snapshots")).rstrip("/")
-    return store.snapshot_table(spark, _stored_facts(spark, tables_dir), f"{root}/fin_facts_snapshots",
+    return store.snapshot_table(spark, stored_facts(spark, tables_dir), f"{root}/fin_facts_snapshots",
                                 run_date or _dt.date.today().isoformat(), FIN_FACTS)

@@ -102,12 +102,12 @@ def upside_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restrict_to_trading_days(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.restrict_to_trading_days(upside_ratio(spark, tables_dir), val._prices(spark, tables_dir))
+    return ops.restrict_to_trading_days(upside_ratio(spark, tables_dir), val.current_price_table(spark, tables_dir))
 
 
 def _build(spark, tables_dir, store_dir, run_date, approximate, with_multiples=True):
     store_dir = store_dir or fresh_dir(spark, "valuation")
-    _m, version = compute_and_store(spark, val._facts(spark, tables_dir), val._prices(spark, tables_dir),
+    _m, version = compute_and_store(spark, val.fact_table(spark, tables_dir), val.current_price_table(spark, tables_dir),
                                     store_dir, run_date or val.today(), approximate, with_multiples)
     return store_dir, version
 
@@ -180,7 +180,7 @@ def band_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     are rarely positive stay uncovered for long; this report shows it.
     The grouping key matches the kernel's partitioning, so it adds no shuffle.
     """
-    flagged = val.multiples_frame(val._facts(spark, tables_dir), val._prices(spark, tables_dir), keep_flags=True)
+    flagged = val.multiples_frame(val.fact_table(spark, tables_dir), val.current_price_table(spark, tables_dir), keep_flags=True)
     rows = upside_rows(flagged).filter(F.col("value_q") == 0.5)
     banded = F.col("history_multiple") > 0
     return (rows.groupBy("cmp_cd", "item_cd")

@@ -17,11 +17,13 @@ from factorlake.sources.tables import read_table, scan_facts as scan
 MULTIPLE_COLUMNS = ["date", "cmp_cd", "item_cd", "val", "multiple"]
 
 
-def _facts(spark, tables_dir):
+def fact_table(spark, tables_dir):
+    """The stored long fact table."""
     return read_table(spark, tables_dir, "fin_facts")
 
 
-def _prices(spark, tables_dir):
+def current_price_table(spark, tables_dir):
+    """The merged current daily prices (newest delivery per company and day)."""
     return merge_prices(read_table(spark, tables_dir, "stock_prices"))
 
 
@@ -74,60 +76,60 @@ def merge_price_deliveries(spark: SparkSession, tables_dir: str, store_dir: str
     Rerunning over the same deliveries writes the same table.
     """
     target = f"{(store_dir or fresh_dir(spark, 'prices')).rstrip('/')}/current_prices"
-    version = store.replace_table(_prices(spark, tables_dir), target)
+    version = store.replace_table(current_price_table(spark, tables_dir), target)
     return store.read_table_version(spark, target, version, [
         "cmp_cd", "trade_date", "close", "market_cap", "volume", "batch_id", "deliveries"])
 
 
 def forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.forward_fill(_prices(spark, tables_dir))
+    return ops.forward_fill(current_price_table(spark, tables_dir))
 
 
 def scan_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scan(_facts(spark, tables_dir))
+    return scan(fact_table(spark, tables_dir))
 
 
 def prefer_consolidated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.prefer_consolidated(ops.select_input_facts(_facts(spark, tables_dir)))
+    return ops.prefer_consolidated(ops.select_input_facts(fact_table(spark, tables_dir)))
 
 
 def valuation_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.valuation_universe(_facts(spark, tables_dir))
+    return ops.valuation_universe(fact_table(spark, tables_dir))
 
 
 def period_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     from factorlake.functions import period_to_date as to_date
-    return _facts(spark, tables_dir).select("yymm").distinct().select("yymm", to_date("yymm").alias("period_date"))
+    return fact_table(spark, tables_dir).select("yymm").distinct().select("yymm", to_date("yymm").alias("period_date"))
 
 
 def announce_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     from factorlake.functions import announce_date as publish
-    return _facts(spark, tables_dir).select("yymm").distinct().select("yymm", publish("yymm").alias("announce_date"))
+    return fact_table(spark, tables_dir).select("yymm").distinct().select("yymm", publish("yymm").alias("announce_date"))
 
 
 def asof_join_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return asof_frame(_facts(spark, tables_dir), _prices(spark, tables_dir))
+    return asof_frame(fact_table(spark, tables_dir), current_price_table(spark, tables_dir))
 
 
 def filter_priced_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.filter_priced_rows(asof_frame(_facts(spark, tables_dir), _prices(spark, tables_dir)))
+    return ops.filter_priced_rows(asof_frame(fact_table(spark, tables_dir), current_price_table(spark, tables_dir)))
 
 
 def scale_market_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return scaled_frame(_facts(spark, tables_dir), _prices(spark, tables_dir))
+    return scaled_frame(fact_table(spark, tables_dir), current_price_table(spark, tables_dir))
 
 
 def daily_multiples_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return multiples_frame(_facts(spark, tables_dir), _prices(spark, tables_dir))
+    return multiples_frame(fact_table(spark, tables_dir), current_price_table(spark, tables_dir))
 
 
 def pit_price_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each company's daily price-to-sales ratio from revenue published by that day."""
-    return ops.price_to_sales(scaled_frame(_facts(spark, tables_dir), _prices(spark, tables_dir)))
+    return ops.price_to_sales(scaled_frame(fact_table(spark, tables_dir), current_price_table(spark, tables_dir)))
 
 
 def narrow_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return narrow_multiples(_facts(spark, tables_dir), _prices(spark, tables_dir))
+    return narrow_multiples(fact_table(spark, tables_dir), current_price_table(spark, tables_dir))
 
 
 def order_series(spark: SparkSession, tables_dir: str) -> DataFrame:

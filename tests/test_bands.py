@@ -96,7 +96,7 @@ def test_band_coverage_counts_match_upside_rows(spark, sf001):
     from factorlake.plans import upside as jobs
     from factorlake.plans import valuation as val
     report = {(r.cmp_cd, r.item_cd): r for r in jobs.band_coverage(spark, sf001).collect()}
-    flagged = val.multiples_frame(val._facts(spark, sf001), val._prices(spark, sf001), keep_flags=True)
+    flagged = val.multiples_frame(val.fact_table(spark, sf001), val.current_price_table(spark, sf001), keep_flags=True)
     rows = jobs.upside_rows(flagged).filter(F.col("value_q") == 0.5).toPandas()
     assert len(report) == rows.groupby(["cmp_cd", "item_cd"]).ngroups
     for (cmp_cd, item_cd), group in rows.groupby(["cmp_cd", "item_cd"]):
@@ -108,7 +108,7 @@ def test_band_coverage_counts_match_upside_rows(spark, sf001):
 def test_fused_upside_equals_composed_steps(spark, sf001):
     from factorlake.plans import upside as jobs
     from factorlake.plans import valuation as val
-    facts, prices = val._facts(spark, sf001), val._prices(spark, sf001)
+    facts, prices = val.fact_table(spark, sf001), val.current_price_table(spark, sf001)
     fused = jobs.upside_rows(val.multiples_frame(facts, prices, keep_flags=True))
     composed = bands.restrict_to_trading_days(
         bands.upside_ratio(bands.attach_bands(val.narrow_multiples(facts, prices))), prices

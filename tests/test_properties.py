@@ -16,7 +16,7 @@ def _multiples(facts, prices):
 
 
 def test_changing_a_fact_never_alters_earlier_days(spark, sf001):
-    facts, prices = val._facts(spark, sf001), val._prices(spark, sf001)
+    facts, prices = val.fact_table(spark, sf001), val.current_price_table(spark, sf001)
     target = (facts.filter("term_typ = 'ttm' AND item_cd = 121000 AND freq = 'yoy'")
               .orderBy("cmp_cd", "yymm").select("cmp_cd", "yymm").limit(1).collect()[0])
     published = spark.range(1).select(announce_date(F.lit(target.yymm)).alias("d")).first().d
@@ -31,7 +31,7 @@ def test_changing_a_fact_never_alters_earlier_days(spark, sf001):
 
 
 def test_results_do_not_depend_on_partitioning_or_order(spark, sf001):
-    facts, prices = val._facts(spark, sf001), val._prices(spark, sf001)
+    facts, prices = val.fact_table(spark, sf001), val.current_price_table(spark, sf001)
     shuffled_facts = facts.repartition(11, F.rand(5)).sortWithinPartitions(F.rand(6))
     shuffled_prices = merge_price_deliveries(read_table(spark, sf001, "stock_prices").repartition(3, F.rand(7)))
     a = upside_jobs.upside_rows(val.multiples_frame(facts, prices, keep_flags=True))
@@ -42,7 +42,7 @@ def test_results_do_not_depend_on_partitioning_or_order(spark, sf001):
 def test_keys_are_unique(spark, sf001):
     mult = val.narrow_types(spark, sf001)
     assert mult.count() == mult.select("cmp_cd", "item_cd", "date").distinct().count()
-    rows = upside_jobs.upside_rows(val.multiples_frame(val._facts(spark, sf001), val._prices(spark, sf001),
+    rows = upside_jobs.upside_rows(val.multiples_frame(val.fact_table(spark, sf001), val.current_price_table(spark, sf001),
                                                        keep_flags=True))
     assert rows.count() == rows.select("cmp_cd", "item_cd", "date", "value_q").distinct().count()
     facts = statement_jobs.growth_by_frequency(spark, sf001)
@@ -51,6 +51,6 @@ def test_keys_are_unique(spark, sf001):
 
 
 def test_multiples_start_in_2000_with_positive_caps(spark, sf001):
-    flagged = val.multiples_frame(val._facts(spark, sf001), val._prices(spark, sf001))
+    flagged = val.multiples_frame(val.fact_table(spark, sf001), val.current_price_table(spark, sf001))
     assert flagged.filter(F.col("date") < F.lit(dt.date(2000, 1, 1))).count() == 0
     assert set(r.item_cd for r in flagged.select("item_cd").distinct().collect()) == set(range(900001, 900009))

@@ -89,8 +89,8 @@ def test_narrow_types(spark):
 
 
 def test_company_window_asof_matches_per_item_form(spark, sf001):
-    from factorlake.plans.valuation import _facts, _prices
-    facts, prices = _facts(spark, sf001), _prices(spark, sf001)
+    from factorlake.plans.valuation import current_price_table, fact_table
+    facts, prices = fact_table(spark, sf001), current_price_table(spark, sf001)
     universe = ops.valuation_universe(facts)
     dated = ops.dated_facts(ops.prefer_consolidated(ops.select_input_facts(facts)))
     fast = ops.asof_join_prices(dated, prices, universe, keep_flags=True)
