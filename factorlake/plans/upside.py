@@ -47,8 +47,7 @@ def store_upside(spark: SparkSession, rows: DataFrame, store_dir: str, run_date:
                          f"{root}/upside_snapshots", run_date, UPSIDE)
     version = store.replace_table(rows.select(*UPSIDE_COLUMNS), target)
     written = store.read_table_version(spark, target, version, UPSIDE_COLUMNS)
-    store.layout_by_company(written, f"{root}/upside_by_company", version)
-    store.layout_by_date(written, f"{root}/upside_by_date", version)
+    store.write_layouts(written, f"{root}/upside_by_company", f"{root}/upside_by_date", version)
     return version
 
 

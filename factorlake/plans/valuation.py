@@ -63,8 +63,7 @@ def store_multiples(spark: SparkSession, multiples: DataFrame, store_dir: str, r
                          f"{root}/multiples_snapshots", run_date, MULTIPLES)
     version = store.replace_table(multiples.select(*MULTIPLE_COLUMNS), target)
     written = store.read_table_version(spark, target, version, MULTIPLE_COLUMNS)
-    store.layout_by_company(written, f"{root}/multiples_by_company", version)
-    store.layout_by_date(written, f"{root}/multiples_by_date", version)
+    store.write_layouts(written, f"{root}/multiples_by_company", f"{root}/multiples_by_date", version)
     return version
 
 

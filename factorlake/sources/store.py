@@ -11,6 +11,7 @@ replaces exactly that version.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,6 +145,19 @@ def layout_by_date(df: DataFrame, target: str, version: str | None = None,
     return replace_table(clustered, target, version, partition_by=["year"])
 
 
+def write_layouts(df: DataFrame, by_company: str, by_date: str, version: str) -> None:
+    """Store both read layouts of one committed table as two concurrent jobs.
+
+    Each job alternates between sorting and writing, so running them side by
+    side keeps the executors busier than running them one after the other.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        jobs = [pool.submit(layout_by_company, df, by_company, version),
+                pool.submit(layout_by_date, df, by_date, version)]
+        for job in jobs:
+            job.result()
+
+
 def read_by_company(spark: SparkSession, target: str, cmp_cd: str) -> DataFrame:
     df = read_current(spark, target)
     return df.filter(F.col("cmp_cd") == cmp_cd).drop(VERSION_COL)
