@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,14 +77,12 @@ def rebuilt_fact_table(cells: DataFrame, master: DataFrame, companies: DataFrame
     return st.dedupe_facts(spliced).withColumn("change_pct", sanitize_growth("change_pct"))
 
 
-def store_statements(spark: SparkSession, table: DataFrame, rejects: DataFrame, previous: DataFrame | None,
-                     store_dir: str, run_date: str) -> str:
-    """Snapshot the previous fact table, replace it (partitioned by term), store the reject list."""
+def store_statements(spark: SparkSession, table: DataFrame, rejects: DataFrame, store_dir: str,
+                     version: str) -> str:
+    """Replace the fact table (partitioned by term) and store the reject list under one version."""
     root = store_dir.rstrip("/")
-    store.snapshot_table(spark, previous, f"{root}/fin_facts_snapshots", run_date, FIN_FACTS)
-    version = store.replace_table(table.select(*FACT_TABLE_COLUMNS), f"{root}/fin_facts",
-                                  partition_by=["term_typ"])
     store.replace_table(rejects, f"{root}/statement_rejects", version)
+    store.replace_table(table.select(*FACT_TABLE_COLUMNS), f"{root}/fin_facts", version, partition_by=["term_typ"])
     return version
 
 
@@ -94,17 +93,26 @@ def read_fact_table(spark: SparkSession, store_dir: str, version: str | None = N
 
 
 def refresh_statements(spark: SparkSession, tables_dir: str, store_dir: str, run_date: str) -> str:
-    """Rebuild and store the fact tables; the previous version is the stored one, else the input table."""
-    stored = store.read_current(spark, f"{store_dir.rstrip('/')}/fin_facts", FIN_FACTS)
+    """Rebuild and store the fact tables; the previous version is the stored one, else the input table.
+
+    The snapshot of the previous table and the page parse are independent,
+    so they run as concurrent jobs; the snapshot is committed before the
+    fact table is replaced.
+    """
+    root = store_dir.rstrip("/")
+    stored = store.read_current(spark, f"{root}/fin_facts", FIN_FACTS)
     previous = stored.select(*FACT_TABLE_COLUMNS) if stored is not None else stored_facts(spark, tables_dir)
-    latest = latest_pages(spark, tables_dir)
-    # Parse every page once: the checkpoint keeps the page-key partitioning, so the
-    # page rules that follow need no shuffle, and all statements share the parse.
-    grid = pg.page_grid(latest).checkpoint()
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        snapshot = pool.submit(store.snapshot_table, spark, previous, f"{root}/fin_facts_snapshots",
+                               run_date, FIN_FACTS)
+        # Parse every page once: the checkpoint keeps the page-key partitioning, so the
+        # page rules that follow need no shuffle, and all statements share the parse.
+        grid = pg.page_grid(latest_pages(spark, tables_dir)).checkpoint()
+        snapshot.result()
     cells = pg.grid_cells(grid)
     table = rebuilt_fact_table(cells, item_master(spark, tables_dir), listed_companies(spark, tables_dir), previous)
     rejects = pg.statement_rejects(pages_table(spark, tables_dir), grid=grid)
-    return store_statements(spark, table, rejects, previous, store_dir, run_date)
+    return store_statements(spark, table, rejects, store_dir, store.new_version_id())
 
 
 # ---------------------------------------------------------------- jobs
@@ -265,7 +273,7 @@ def replace_table(spark: SparkSession, tables_dir: str, store_dir: str | None =
     """Replace a stored fact table in full with the de-duplicated facts; returns it read back."""
     target = f"{(store_dir or fresh_dir(spark, 'tables')).rstrip('/')}/fin_facts"
     version = store.replace_table(st.dedupe_facts(stored_facts(spark, tables_dir)), target)
-    return store.read_table_version(spark, target, version, FACT_TABLE_COLUMNS)
+    return store.read_table_version(spark, target, version, FACT_TABLE_COLUMNS, FIN_FACTS)
 
 
 def snapshot_table(spark: SparkSession, tables_dir: str, run_date: str | None = None,

@@ -9,7 +9,7 @@ from factorlake import specs
 from factorlake.operators import bands as ops
 from factorlake.operators.valuation import narrow_types
 from factorlake.plans import valuation as val
-from factorlake.schemas import UPSIDE
+from factorlake.schemas import MULTIPLES, UPSIDE
 from factorlake.session import fresh_dir
 from factorlake.sources import store
 
@@ -46,7 +46,7 @@ def store_upside(spark: SparkSession, rows: DataFrame, store_dir: str, run_date:
     store.snapshot_table(spark, store.read_current(spark, target, UPSIDE),
                          f"{root}/upside_snapshots", run_date, UPSIDE)
     version = store.replace_table(rows.select(*UPSIDE_COLUMNS), target)
-    written = store.read_table_version(spark, target, version, UPSIDE_COLUMNS)
+    written = store.read_table_version(spark, target, version, UPSIDE_COLUMNS, UPSIDE)
     store.write_layouts(written, f"{root}/upside_by_company", f"{root}/upside_by_date", version)
     return version
 
@@ -115,34 +115,35 @@ def build_upside(spark: SparkSession, tables_dir: str, store_dir: str | None = N
                  run_date: str | None = None) -> DataFrame:
     """Build and store the daily upside table of every company, multiple and quartile."""
     store_dir, version = _build(spark, tables_dir, store_dir, run_date, False, with_multiples=False)
-    return store.read_table_version(spark, f"{store_dir.rstrip('/')}/upside", version, UPSIDE_COLUMNS)
+    return store.read_table_version(spark, f"{store_dir.rstrip('/')}/upside", version, UPSIDE_COLUMNS, UPSIDE)
 
 
 def approx_quantile_bands(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
                           run_date: str | None = None) -> DataFrame:
     """The upside table with approximate rolling quartiles of bounded rank error."""
     store_dir, version = _build(spark, tables_dir, store_dir, run_date, True, with_multiples=False)
-    return store.read_table_version(spark, f"{store_dir.rstrip('/')}/upside", version, UPSIDE_COLUMNS)
+    return store.read_table_version(spark, f"{store_dir.rstrip('/')}/upside", version, UPSIDE_COLUMNS, UPSIDE)
 
 
 def layout_by_date(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Build the upside table and return its by-date copy read back (layout column dropped)."""
     store_dir, version = _build(spark, tables_dir, store_dir, None, False, with_multiples=False)
     path = f"{store_dir.rstrip('/')}/upside_by_date/{store.VERSION_COL}={version}"
-    return spark.read.parquet(path).select(*UPSIDE_COLUMNS)
+    return spark.read.schema(store.with_year(UPSIDE)).parquet(path).select(*UPSIDE_COLUMNS)
 
 
 def cross_section(spark: SparkSession, store_dir: str, date: str | None = None) -> DataFrame:
     """Multiples, median band and upside of every company on one day, from the stored layouts."""
     root = store_dir.rstrip("/")
     if date is None:
-        latest = store.read_current(spark, f"{root}/upside_by_date").agg(F.max("date")).first()[0]
+        stored = store.read_current(spark, f"{root}/upside_by_date", store.with_year(UPSIDE))
+        latest = stored.agg(F.max("date")).first()[0] if stored is not None else None
         if latest is None:
             return spark.createDataFrame([], "cmp_cd string, item_cd int, multiple float, "
                                              "history_multiple float, upside float")
         date = latest.isoformat()
-    up = store.read_by_date(spark, f"{root}/upside_by_date", date).filter(F.col("value_q") == 0.5)
-    mult = store.read_by_date(spark, f"{root}/multiples_by_date", date)
+    up = store.read_by_date(spark, f"{root}/upside_by_date", date, UPSIDE).filter(F.col("value_q") == 0.5)
+    mult = store.read_by_date(spark, f"{root}/multiples_by_date", date, MULTIPLES)
     return (up.join(mult.select("cmp_cd", "item_cd", "date", "multiple"), ["cmp_cd", "item_cd", "date"], "left")
             .select("cmp_cd", "item_cd", "multiple", "history_multiple", "upside"))
 
@@ -150,8 +151,8 @@ def cross_section(spark: SparkSession, store_dir: str, date: str | None = None)
 def company_history(spark: SparkSession, store_dir: str, cmp_cd: str) -> DataFrame:
     """One company's daily multiples, bands and upside from the by-company layouts."""
     root = store_dir.rstrip("/")
-    up = store.read_by_company(spark, f"{root}/upside_by_company", cmp_cd)
-    mult = store.read_by_company(spark, f"{root}/multiples_by_company", cmp_cd)
+    up = store.read_by_company(spark, f"{root}/upside_by_company", cmp_cd, UPSIDE)
+    mult = store.read_by_company(spark, f"{root}/multiples_by_company", cmp_cd, MULTIPLES)
     return (up.join(mult.select("item_cd", "date", "multiple"), ["item_cd", "date"], "left")
             .select("date", "item_cd", "value_q", "multiple", "history_multiple", "upside")
             .orderBy("item_cd", "value_q", "date"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from factorlake import specs
 from factorlake.operators import valuation as ops
-from factorlake.schemas import MULTIPLES
+from factorlake.schemas import CURRENT_PRICES, MULTIPLES
 from factorlake.session import fresh_dir
 from factorlake.sources import store
 from factorlake.sources.tables import merge_price_deliveries as merge_prices
@@ -62,7 +62,7 @@ def store_multiples(spark: SparkSession, multiples: DataFrame, store_dir: str, r
     store.snapshot_table(spark, store.read_current(spark, target, MULTIPLES),
                          f"{root}/multiples_snapshots", run_date, MULTIPLES)
     version = store.replace_table(multiples.select(*MULTIPLE_COLUMNS), target)
-    written = store.read_table_version(spark, target, version, MULTIPLE_COLUMNS)
+    written = store.read_table_version(spark, target, version, MULTIPLE_COLUMNS, MULTIPLES)
     store.write_layouts(written, f"{root}/multiples_by_company", f"{root}/multiples_by_date", version)
     return version
 
@@ -76,8 +76,7 @@ def merge_price_deliveries(spark: SparkSession, tables_dir: str, store_dir: str
     """
     target = f"{(store_dir or fresh_dir(spark, 'prices')).rstrip('/')}/current_prices"
     version = store.replace_table(current_price_table(spark, tables_dir), target)
-    return store.read_table_version(spark, target, version, [
-        "cmp_cd", "trade_date", "close", "market_cap", "volume", "batch_id", "deliveries"])
+    return store.read_table_version(spark, target, version, CURRENT_PRICES.fieldNames(), CURRENT_PRICES)
 
 
 def forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +139,8 @@ def build_multiples(spark: SparkSession, tables_dir: str, store_dir: str | None
     """Build, snapshot and store the daily multiples table; returns it read back in series order."""
     store_dir = store_dir or fresh_dir(spark, "valuation")
     version = store_multiples(spark, narrow_types(spark, tables_dir), store_dir, run_date or today())
-    stored = store.read_table_version(spark, f"{store_dir.rstrip('/')}/multiples", version, MULTIPLE_COLUMNS)
+    stored = store.read_table_version(spark, f"{store_dir.rstrip('/')}/multiples", version, MULTIPLE_COLUMNS,
+                                      MULTIPLES)
     return ops.order_series(stored)
 
 
@@ -149,4 +149,4 @@ def layout_by_company(spark: SparkSession, tables_dir: str, store_dir: str | Non
     store_dir = store_dir or fresh_dir(spark, "valuation")
     target = f"{store_dir.rstrip('/')}/multiples_by_company"
     version = store.layout_by_company(narrow_types(spark, tables_dir), target)
-    return store.read_table_version(spark, target, version, MULTIPLE_COLUMNS)
+    return store.read_table_version(spark, target, version, MULTIPLE_COLUMNS, MULTIPLES)

@@ -44,6 +44,11 @@ CELLS = _struct(
     ("label", StringType()), ("period_label", StringType()), ("raw", StringType()),
 )
 
+CURRENT_PRICES = _struct(
+    ("cmp_cd", StringType()), ("trade_date", DateType()), ("close", DoubleType()),
+    ("market_cap", DoubleType()), ("volume", LongType()), ("batch_id", LongType()), ("deliveries", IntegerType()),
+)
+
 MULTIPLES = _struct(
     ("date", DateType()), ("cmp_cd", StringType()), ("item_cd", IntegerType()),
     ("val", IntegerType()), ("multiple", FloatType()),

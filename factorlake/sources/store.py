@@ -1,11 +1,12 @@
 """Stored results: full replacement, dated snapshots and read-optimized layouts.
 
-A stored table is a folder of versions, ``<target>/version=<id>/``.  A new
-version is written with dynamic partition overwrite, so Spark stages the
-files and moves them into place only when the job commits: a failed write
+A stored table is a folder of versions, ``<target>/version=<id>/``.  Each
+version is written into its own folder and counts as committed only once
+Spark's job commit has left its ``_SUCCESS`` marker there: a failed write
 leaves the previous version current, and readers always see the newest
 committed version.  Rewriting the same version id (a restarted run)
-replaces exactly that version.
+replaces exactly that version.  An empty result is a committed, empty
+version, so replacing a table with nothing empties it.
 """
 
 from __future__ import annotations
@@ -46,8 +47,11 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 
 def list_versions(spark: SparkSession, target: str) -> list[str]:
+    """Committed version ids of a stored table, oldest first."""
     prefix = f"{VERSION_COL}="
-    return sorted(name[len(prefix):] for name in list_children(spark, target) if name.startswith(prefix))
+    root = target.rstrip("/")
+    names = sorted(name for name in list_children(spark, target) if name.startswith(prefix))
+    return [name[len(prefix):] for name in names if path_exists(spark, f"{root}/{name}/_SUCCESS")]
 
 
 def current_version_path(spark: SparkSession, target: str) -> str | None:
@@ -55,27 +59,28 @@ def current_version_path(spark: SparkSession, target: str) -> str | None:
     return f"{target.rstrip('/')}/{VERSION_COL}={versions[-1]}" if versions else None
 
 
+def _read_folder(spark: SparkSession, path: str, schema: StructType | None) -> DataFrame:
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(path)
+
+
 def read_current(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame | None:
     """The newest committed version of a stored table, or None when there is none.
 
-    Partition columns of the layout come back as strings and are left for
-    the caller to drop.
+    Give ``schema`` for tables that may be empty.  Partition columns of a
+    layout come back as strings and are left for the caller to drop.
     """
     path = current_version_path(spark, target)
-    if path is None:
-        return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
+    return None if path is None else _read_folder(spark, path, schema)
 
 
 def _versioned_write(df: DataFrame, target: str, version: str, partition_by: list[str] | None = None):
-    (df.withColumn(VERSION_COL, F.lit(version))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(VERSION_COL, *(partition_by or []))
-       .parquet(target))
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{target.rstrip('/')}/{VERSION_COL}={version}")
 
 
 def replace_table(df: DataFrame, target: str, version: str | None = None,
@@ -86,8 +91,10 @@ def replace_table(df: DataFrame, target: str, version: str | None = None,
     return version
 
 
-def read_table_version(spark: SparkSession, target: str, version: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{target.rstrip('/')}/{VERSION_COL}={version}").select(*columns)
+def read_table_version(spark: SparkSession, target: str, version: str, columns: list[str],
+                       schema: StructType | None = None) -> DataFrame:
+    """One version of a stored table; give ``schema`` for tables that may be empty."""
+    return _read_folder(spark, f"{target.rstrip('/')}/{VERSION_COL}={version}", schema).select(*columns)
 
 
 def snapshot_table(spark: SparkSession, current: DataFrame | None, snapshot_root: str,
@@ -158,13 +165,21 @@ def write_layouts(df: DataFrame, by_company: str, by_date: str, version: str) ->
             job.result()
 
 
-def read_by_company(spark: SparkSession, target: str, cmp_cd: str) -> DataFrame:
-    df = read_current(spark, target)
-    return df.filter(F.col("cmp_cd") == cmp_cd).drop(VERSION_COL)
+def read_by_company(spark: SparkSession, target: str, cmp_cd: str, schema: StructType | None = None) -> DataFrame:
+    """Rows of one company from a by-company layout (Parquet statistics skip the other files)."""
+    df = read_current(spark, target, schema)
+    return df.filter(F.col("cmp_cd") == cmp_cd)
+
+
+def with_year(schema: StructType) -> StructType:
+    """A layout schema: the table's columns plus the ``year`` folder column."""
+    from pyspark.sql.types import StringType, StructField
+    return StructType(list(schema.fields) + [StructField("year", StringType(), True)])
 
 
-def read_by_date(spark: SparkSession, target: str, date: str) -> DataFrame:
-    df = read_current(spark, target)
+def read_by_date(spark: SparkSession, target: str, date: str, schema: StructType | None = None) -> DataFrame:
+    """Rows of one day from a by-date layout (only that year's folder is listed and read)."""
+    df = read_current(spark, target, with_year(schema) if schema is not None else None)
     d = _dt.date.fromisoformat(str(date))
     return (df.filter((F.col("year") == str(d.year)) & (F.col("date") == F.lit(d.isoformat()).cast("date")))
-            .drop("year", VERSION_COL))
+            .drop("year"))

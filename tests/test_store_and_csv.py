@@ -27,6 +27,24 @@ def test_replace_keeps_only_the_new_version(spark):
     # a rerun with the same version id replaces exactly that version
     store.replace_table(first, target, v2)
     assert store.read_current(spark, target, FIN_FACTS).count() == 2
+    # replacing with nothing empties the table, partitioned or not
+    store.replace_table(first.limit(0), target)
+    assert store.read_current(spark, target, FIN_FACTS).count() == 0
+    parted = fresh_dir(spark, "test-replace-parted")
+    store.replace_table(first, parted, partition_by=["term_typ"])
+    store.replace_table(first.limit(0), parted, partition_by=["term_typ"])
+    assert store.read_current(spark, parted, FIN_FACTS).count() == 0
+
+
+def test_uncommitted_version_is_ignored(spark):
+    target = fresh_dir(spark, "test-uncommitted")
+    good = store.replace_table(spark.createDataFrame(ROWS, FIN_FACTS), target)
+    # a folder without the commit marker, as a failed write would leave it
+    spark.createDataFrame(ROWS[:1], FIN_FACTS).write.parquet(f"{target}/version=99999999999999999999")
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{target}/version=99999999999999999999/_SUCCESS")
+    marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(marker, False)
+    assert store.list_versions(spark, target) == [good]
+    assert store.read_current(spark, target, FIN_FACTS).count() == 2
 
 
 def test_snapshot_rerun_same_day_and_missing_table(spark):
@@ -77,3 +95,16 @@ def test_statement_csv_round_trip(spark):
     back = statement_csv.read_statement_csv(spark, out)
     expected = cells.withColumn("raw", F.when(F.col("raw") != "", F.col("raw")))
     assert sorted(back.collect()) == sorted(expected.select(*back.columns).collect())
+
+
+def test_statement_rebuild_rerun_gives_same_table(spark, data_dir):
+    from factorlake.plans import statements as jobs
+    folder = f"{data_dir}/sf0.001"
+    root = fresh_dir(spark, "test-rebuild")
+    first = jobs.build_statements(spark, folder, store_dir=root, run_date="2026-12-31")
+    second = jobs.build_statements(spark, folder, store_dir=root, run_date="2026-12-31")
+    assert first.count() == second.count() > 0
+    assert first.exceptAll(second).count() == 0
+    snapshots = spark.read.parquet(f"{root}/fin_facts_snapshots")
+    assert [r.snapshot_date for r in snapshots.select("snapshot_date").distinct().collect()] == ["2026-12-31"]
+    assert store.read_current(spark, f"{root}/statement_rejects") is not None
