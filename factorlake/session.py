@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
     "spark.sql.files.maxPartitionBytes": str(128 << 20),
+    # Page parsing and the band kernel cost much CPU per shuffled byte, so
+    # small shuffles keep several partitions; large ones are unaffected.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(256 << 10),
 }
 
 TARGET_PARTITION_BYTES = 128 << 20
