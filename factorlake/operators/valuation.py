@@ -152,7 +152,7 @@ def asof_join_prices_by_item(facts: DataFrame, prices: DataFrame, universe: Data
 
 
 def asof_join_prices(facts: DataFrame, prices: DataFrame, universe: DataFrame,
-                     keep_flags: bool = False) -> DataFrame:
+                     keep_flags: bool = False, items: list[int] | None = None) -> DataFrame:
     """Backward as-of join of published facts onto each company's price days.
 
     Same result as :func:`asof_join_prices_by_item`, planned for scale: the
@@ -161,9 +161,11 @@ def asof_join_prices(facts: DataFrame, prices: DataFrame, universe: DataFrame,
     item.  Rows are expanded to items only after the window, and each item
     keeps the company's price days plus its own publication days.  The
     output stays hash-partitioned by company, which also serves any later
-    grouping by (cmp_cd, item_cd).
+    grouping by (cmp_cd, item_cd).  ``items`` limits the input items carried
+    (all eight by default).
     """
-    codes = list(specs.INPUT_ITEMS)
+    codes = list(items or specs.INPUT_ITEMS)
+    facts = facts.filter(F.col("item_cd").isin(codes))
     none_d, none_i = F.lit(None).cast("double"), F.lit(None).cast("int")
     price_rows = (prices.join(universe.select("cmp_cd"), "cmp_cd", "left_semi")
                   .select("cmp_cd", F.col("trade_date").alias("date"), none_i.alias("yymm"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from factorlake import specs
 from factorlake.operators import valuation as ops
@@ -33,16 +34,20 @@ def today() -> str:
 
 # ---------------------------------------------------------------- building blocks
 
-def asof_frame(facts: DataFrame, prices: DataFrame, keep_flags: bool = False) -> DataFrame:
-    """The as-of table of every priced company in the TTM universe and the eight input items."""
+def asof_frame(facts: DataFrame, prices: DataFrame, keep_flags: bool = False,
+               items: list[int] | None = None) -> DataFrame:
+    """The as-of table of every priced company in the TTM universe and the input items."""
     universe = ops.valuation_universe(facts)
-    dated = ops.dated_facts(ops.prefer_consolidated(ops.select_input_facts(facts)))
-    return ops.asof_join_prices(dated, prices, universe, keep_flags=keep_flags)
+    inputs = ops.select_input_facts(facts)
+    if items:
+        inputs = inputs.filter(F.col("item_cd").isin(items))
+    dated = ops.dated_facts(ops.prefer_consolidated(inputs))
+    return ops.asof_join_prices(dated, prices, universe, keep_flags=keep_flags, items=items)
 
 
 def scaled_frame(facts: DataFrame, prices: DataFrame, start: str = specs.PRICE_START,
-                 keep_flags: bool = False) -> DataFrame:
-    return ops.scale_cap(ops.filter_priced_rows(asof_frame(facts, prices, keep_flags), start))
+                 keep_flags: bool = False, items: list[int] | None = None) -> DataFrame:
+    return ops.scale_cap(ops.filter_priced_rows(asof_frame(facts, prices, keep_flags, items), start))
 
 
 def multiples_frame(facts: DataFrame, prices: DataFrame, start: str = specs.PRICE_START,
@@ -123,7 +128,9 @@ def daily_multiples_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pit_price_to_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each company's daily price-to-sales ratio from revenue published by that day."""
-    return ops.price_to_sales(scaled_frame(fact_table(spark, tables_dir), current_price_table(spark, tables_dir)))
+    scaled = scaled_frame(fact_table(spark, tables_dir), current_price_table(spark, tables_dir),
+                          items=[specs.REVENUE_ITEM_CD])
+    return ops.price_to_sales(scaled)
 
 
 def narrow_types(spark: SparkSession, tables_dir: str) -> DataFrame:

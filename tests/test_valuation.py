@@ -97,3 +97,11 @@ def test_company_window_asof_matches_per_item_form(spark, sf001):
     slow = ops.asof_join_prices_by_item(dated, prices, universe, keep_flags=True)
     assert fast.count() == slow.count()
     assert fast.exceptAll(slow).count() == 0 and slow.exceptAll(fast).count() == 0
+
+
+def test_price_to_sales_with_revenue_only_matches_all_items(spark, sf001):
+    from factorlake.plans import valuation as jobs
+    narrow = jobs.pit_price_to_sales(spark, sf001)
+    full = ops.price_to_sales(jobs.scaled_frame(jobs.fact_table(spark, sf001), jobs.current_price_table(spark, sf001)))
+    assert narrow.count() == full.count()
+    assert narrow.exceptAll(full).count() == 0
