@@ -150,6 +150,25 @@ def ttm_balance_from_quarterly(cells: DataFrame) -> DataFrame:
     return balance.unionByName(copies)
 
 
+def unused_labels(cells: DataFrame, master: DataFrame) -> DataFrame:
+    """One reject row per body row whose label no rule or master item uses.
+
+    Income and balance labels are judged after renaming, against the
+    master's items of that statement; investment labels against the eleven
+    indicators.  Same columns as the page reject list, reason
+    ``unused_label`` and the label as ``raw``.
+    """
+    rows = cells.filter(F.col("col_pos") == 1)
+    statements = with_financial_flag(rows.filter(F.col("statement").isin("income", "balancesheet")))
+    unknown = (normalize_labels(statements)
+               .join(bounded_broadcast(master_names(master)), ["statement", "item_nm"], "left_anti"))
+    indicators = rows.filter((F.col("statement") == "investment")
+                             & ~F.coalesce(F.col("label").isin(list(specs.INDICATOR_NAMES)), F.lit(False)))
+    cols = [*PAGE_KEY, "row_pos", F.lit(None).cast("int").alias("col_pos"),
+            F.lit("unused_label").alias("reason"), F.col("label").alias("raw")]
+    return unknown.select(*cols).unionByName(indicators.select(*cols))
+
+
 def wide_to_long(cells: DataFrame) -> DataFrame:
     """Cells -> (fin_typ, term_typ, cmp_cd, statement, item_nm, yymm, val); nulls kept."""
     name = F.col("item_nm") if "item_nm" in cells.columns else F.col("label")

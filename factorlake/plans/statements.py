@@ -111,7 +111,8 @@ def refresh_statements(spark: SparkSession, tables_dir: str, store_dir: str, run
         snapshot.result()
     cells = pg.grid_cells(grid)
     table = rebuilt_fact_table(cells, item_master(spark, tables_dir), listed_companies(spark, tables_dir), previous)
-    rejects = pg.statement_rejects(pages_table(spark, tables_dir), grid=grid)
+    rejects = pg.statement_rejects(pages_table(spark, tables_dir), grid=grid).unionByName(
+        st.unused_labels(cells, item_master(spark, tables_dir)))
     return store_statements(spark, table, rejects, store_dir, store.new_version_id())
 
 

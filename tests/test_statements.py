@@ -126,6 +126,14 @@ def test_indicators_and_separate_exclusions(spark, master):
     assert 800103 not in {r.item_cd for r in st.income_facts(cells, master).collect()}
 
 
+def test_unused_labels(spark, master):
+    income = page("손익계산서", ["2021.12"], [("매출액(수익)", ["1"]), ("이자수익", ["2"])])
+    inv = page("투자지표", ["2021.12"], [("PER(배)", ["9"]), ("부채비율(%)", ["5"])])
+    cells = _cells(spark, [("000010", "income", 31, "q", 200, income), ("000010", "investment", 31, "q", 200, inv)])
+    got = {(r.statement, r.row_pos, r.raw) for r in st.unused_labels(cells, master).collect()}
+    assert got == {("income", 1, "이자수익"), ("investment", 0, "PER(배)")}
+
+
 def test_completeness_and_universe(spark):
     schema = "fin_typ int, term_typ string, cmp_cd string, statement string, item_cd int, yymm int, val double"
     facts = spark.createDataFrame([
