@@ -17,7 +17,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlake import specs
@@ -254,3 +254,25 @@ def restrict_to_trading_days(rows: DataFrame, prices: DataFrame) -> DataFrame:
     reported = (prices.filter(F.col("market_cap").isNotNull())
                 .select("cmp_cd", F.col("trade_date").alias("date")))
     return rows.join(reported, ["cmp_cd", "date"], "left_semi")
+
+
+def native_bands(multiples: DataFrame, quantiles=tuple(specs.BAND_QUANTILES), window: int = specs.BAND_WINDOW,
+                 min_periods: int = specs.BAND_MIN_PERIODS, factor: float = specs.OUTLIER_FACTOR) -> DataFrame:
+    """The rolling bands as plain Spark window frames, the cross-check of the pandas kernel.
+
+    Same rows and values as :func:`rolling_quantile_bands`.  Every frame is
+    re-aggregated per row (Catalyst does not slide a median or a sorted
+    list), so this form costs O(n * window) and serves for checking only.
+    """
+    series = Window.partitionBy(*SERIES).orderBy("date")
+    positive = multiples.filter(F.col("multiple") > 0).select(*SERIES, "date", "multiple")
+    median = F.percentile(F.col("multiple").cast("double"), F.lit(0.5)).over(series.rowsBetween(-(window - 1), 0))
+    kept = positive.withColumn("_median", median).filter(F.col("multiple") <= F.lit(factor) * F.col("_median"))
+    frame = F.sort_array(F.collect_list(F.col("multiple").cast("double")).over(series.rowsBetween(-(window - 1), 0)))
+    with_frame = kept.select(*SERIES, "date", frame.alias("_frame"))
+    n = F.size("_frame")
+    per_q = F.array(*[F.struct(F.lit(q).cast("float").alias("value_q"),
+                               F.when(n >= min_periods,
+                                      F.element_at("_frame", (F.bround(F.lit(q) * (n - 1), 0) + 1).cast("int")))
+                               .cast("float").alias("band")) for q in quantiles])
+    return with_frame.select(*SERIES, "date", F.inline(per_q))

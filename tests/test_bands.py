@@ -115,3 +115,16 @@ def test_fused_upside_equals_composed_steps(spark, sf001):
     ).select(*jobs.UPSIDE_COLUMNS)
     assert fused.count() == composed.count()
     assert fused.exceptAll(composed).count() == 0
+
+
+def test_native_windows_agree_with_kernel(spark, data_dir):
+    import os
+
+    from factorlake.plans import valuation as val
+    folder = os.path.join(data_dir, "sf0.001")
+    mult = val.narrow_types(spark, folder)
+    params = dict(window=60, min_periods=20, factor=3.0)
+    kernel = bands.rolling_quantile_bands(mult, **params)
+    native = bands.native_bands(mult, **params).select(*kernel.columns)
+    assert kernel.count() == native.count() > 0
+    assert kernel.exceptAll(native).count() == 0
