@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlake import specs
+from factorlake.sources.tables import MERGE_PRICE_DELIVERIES_SQL
 from factorlake.functions import (
     announce_date, divide_multiple, sanitize_multiple, scale_market_cap, to_int_or_null,
 )
@@ -204,6 +205,41 @@ def asof_join_prices(facts: DataFrame, prices: DataFrame, universe: DataFrame,
     return rows.select(*cols)
 
 
+ASOF_JOIN_PRICES_SQL = f"""
+WITH merged AS ({MERGE_PRICE_DELIVERIES_SQL}),
+preferred AS ({PREFER_CONSOLIDATED_SQL}),
+dated AS (
+  SELECT cmp_cd, item_cd, yymm, val,
+         CAST(make_date(yymm // 100, yymm % 100, 20)
+              + to_months(CASE WHEN yymm % 100 = 12 THEN 3 ELSE 2 END) AS DATE) AS date
+  FROM preferred WHERE yymm % 100 BETWEEN 1 AND 12
+),
+published AS (
+  SELECT cmp_cd, item_cd, date, val FROM (
+    SELECT *, row_number() OVER (PARTITION BY cmp_cd, item_cd, date ORDER BY yymm DESC) AS rn
+    FROM dated WHERE val IS NOT NULL
+  ) WHERE rn = 1
+),
+priced AS (
+  SELECT DISTINCT cmp_cd FROM merged
+  WHERE cmp_cd IN (SELECT cmp_cd FROM fin_facts WHERE term_typ = 'ttm')
+),
+items AS (SELECT unnest([121000, 121200, 121500, 122700, 115000, 315000, 123000, 423400]) AS item_cd),
+timeline AS (
+  SELECT m.cmp_cd, i.item_cd, m.trade_date AS date FROM merged m JOIN priced USING (cmp_cd) CROSS JOIN items i
+  UNION
+  SELECT d.cmp_cd, d.item_cd, d.date FROM dated d JOIN priced USING (cmp_cd)
+),
+caps AS (SELECT cmp_cd, trade_date, market_cap FROM merged WHERE market_cap IS NOT NULL),
+closes AS (SELECT cmp_cd, trade_date, close FROM merged WHERE close IS NOT NULL)
+SELECT t.cmp_cd, CAST(t.item_cd AS INTEGER) AS item_cd, t.date, p.val, k.market_cap, c.close
+FROM timeline t
+ASOF LEFT JOIN published p ON t.cmp_cd = p.cmp_cd AND t.item_cd = p.item_cd AND t.date >= p.date
+ASOF LEFT JOIN caps k ON t.cmp_cd = k.cmp_cd AND t.date >= k.trade_date
+ASOF LEFT JOIN closes c ON t.cmp_cd = c.cmp_cd AND t.date >= c.trade_date
+"""
+
+
 def filter_priced_rows(asof: DataFrame, start: str = specs.PRICE_START) -> DataFrame:
     """Keep rows with a positive carried market cap from ``start`` on; null val and close become 0."""
     return (asof.filter((F.col("market_cap") > 0) & (F.col("date") >= F.lit(start).cast("date")))
@@ -211,6 +247,18 @@ def filter_priced_rows(asof: DataFrame, start: str = specs.PRICE_START) -> DataF
             .withColumn("close", F.coalesce("close", F.lit(0.0))))
 
 
+FILTER_PRICED_ROWS_SQL = f"""
+SELECT cmp_cd, item_cd, date, coalesce(val, 0.0) AS val, market_cap, coalesce(close, 0.0) AS close
+FROM ({ASOF_JOIN_PRICES_SQL})
+WHERE market_cap > 0 AND date >= DATE '2000-01-01'
+"""
+
+SCALE_MARKET_CAP_SQL = f"""
+SELECT cmp_cd, item_cd, date, val, CAST(trunc(market_cap / 100000000) AS BIGINT) AS cap, close
+FROM ({FILTER_PRICED_ROWS_SQL})
+"""
+
+
 def scale_cap(priced: DataFrame) -> DataFrame:
     """Replace market_cap by ``cap``: whole units of 100 million won, truncated."""
     cols = [c if c != "market_cap" else scale_market_cap("market_cap").alias("cap") for c in priced.columns]
@@ -247,6 +295,32 @@ def daily_multiples(scaled: DataFrame) -> DataFrame:
         sanitize_multiple(_multiple_expr()).alias("multiple"), *extra)
 
 
+DAILY_MULTIPLES_EXACT_SQL = f"""
+WITH scaled AS ({SCALE_MARKET_CAP_SQL}),
+raw AS (
+  SELECT cmp_cd, item_cd, date, val,
+         CASE WHEN item_cd = 315000 THEN CAST(close AS DOUBLE) ELSE CAST(cap AS DOUBLE) END AS num,
+         val AS den, 1.0 AS scale
+  FROM scaled WHERE item_cd <> 423400
+  UNION ALL
+  SELECT cmp_cd, item_cd, date, val, val AS num, close AS den, 100.0 AS scale
+  FROM scaled WHERE item_cd = 423400
+),
+ratio AS (
+  SELECT cmp_cd, item_cd, date, val,
+         CASE WHEN den = 0 THEN (CASE WHEN num > 0 THEN 0.0 END) ELSE num / den * scale END AS m
+  FROM raw
+)
+SELECT cmp_cd,
+       CASE item_cd WHEN 121000 THEN 900001 WHEN 121200 THEN 900002 WHEN 121500 THEN 900003
+                    WHEN 122700 THEN 900004 WHEN 115000 THEN 900005 WHEN 315000 THEN 900006
+                    WHEN 123000 THEN 900007 WHEN 423400 THEN 900008 END AS item_cd,
+       date, val,
+       CASE WHEN isnan(m) THEN NULL WHEN m = 'infinity'::DOUBLE THEN 0.0 ELSE m END AS multiple
+FROM ratio
+"""
+
+
 def narrow_types(multiples: DataFrame) -> DataFrame:
     """Stored compact types: val truncated to int (null outside the range), multiple as float."""
     return multiples.select(
@@ -264,3 +338,11 @@ def price_to_sales(scaled: DataFrame) -> DataFrame:
     return (scaled.filter(F.col("item_cd") == specs.REVENUE_ITEM_CD)
             .select("cmp_cd", "date", F.col("val").alias("revenue_ttm"), "cap",
                     divide_multiple("cap", "val").alias("psr")))
+
+
+PIT_PRICE_TO_SALES_SQL = f"""
+SELECT cmp_cd, date, val AS revenue_ttm, cap,
+       CASE WHEN val = 0 THEN (CASE WHEN cap > 0 THEN 0.0 END) ELSE cap / val END AS psr
+FROM ({SCALE_MARKET_CAP_SQL})
+WHERE item_cd = 121000
+"""

@@ -29,6 +29,11 @@ CASES = {
     "prefer_consolidated": (valuation_jobs.prefer_consolidated, valuation.PREFER_CONSOLIDATED_SQL),
     "valuation_universe": (valuation_jobs.valuation_universe, valuation.VALUATION_UNIVERSE_SQL),
     "forward_fill": (valuation_jobs.forward_fill, valuation.FORWARD_FILL_SQL),
+    "asof_join_prices": (valuation_jobs.asof_join_prices, valuation.ASOF_JOIN_PRICES_SQL),
+    "filter_priced_rows": (valuation_jobs.filter_priced_rows, valuation.FILTER_PRICED_ROWS_SQL),
+    "scale_market_cap": (valuation_jobs.scale_market_cap, valuation.SCALE_MARKET_CAP_SQL),
+    "daily_multiples_exact": (valuation_jobs.daily_multiples_exact, valuation.DAILY_MULTIPLES_EXACT_SQL),
+    "pit_price_to_sales": (valuation_jobs.pit_price_to_sales, valuation.PIT_PRICE_TO_SALES_SQL),
 }
 
 
