@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlake import specs
+from factorlake.operators.valuation import NARROW_TYPES_SQL
+from factorlake.sources.tables import MERGE_PRICE_DELIVERIES_SQL
 
 # The kernels travel to the executors by value, so executors need numpy and
 # pandas but not this package.
@@ -187,6 +189,33 @@ def trim_outliers(multiples: DataFrame, window: int = specs.BAND_WINDOW,
     return _series_input(multiples, None).groupBy(*SERIES).applyInPandas(kernel, TRIM_SCHEMA)
 
 
+TRIM_OUTLIERS_SQL = f"""
+WITH positive AS (
+  SELECT cmp_cd, item_cd, date, multiple FROM ({NARROW_TYPES_SQL}) WHERE multiple > 0
+),
+medians AS (
+  SELECT *, median(CAST(multiple AS DOUBLE)) OVER (
+           PARTITION BY cmp_cd, item_cd ORDER BY date ROWS BETWEEN 1274 PRECEDING AND CURRENT ROW) AS trailing_median
+  FROM positive
+)
+SELECT cmp_cd, item_cd, date, multiple, trailing_median FROM medians WHERE multiple <= 3 * trailing_median
+"""
+
+ROLLING_QUANTILE_BANDS_SQL = f"""
+WITH frames AS (
+  SELECT cmp_cd, item_cd, date,
+         list_sort(list(CAST(multiple AS DOUBLE)) OVER (
+           PARTITION BY cmp_cd, item_cd ORDER BY date ROWS BETWEEN 1274 PRECEDING AND CURRENT ROW)) AS frame
+  FROM ({TRIM_OUTLIERS_SQL})
+),
+quantiles AS (SELECT unnest([0.25, 0.5, 0.75]) AS q)
+SELECT cmp_cd, item_cd, date, CAST(q AS FLOAT) AS value_q,
+       CASE WHEN len(frame) >= 255
+            THEN CAST(frame[CAST(round_even(q * (len(frame) - 1), 0) AS INTEGER) + 1] AS FLOAT) END AS band
+FROM frames CROSS JOIN quantiles
+"""
+
+
 def rolling_quantile_bands(multiples: DataFrame, quantiles=tuple(specs.BAND_QUANTILES),
                            window: int = specs.BAND_WINDOW, min_periods: int = specs.BAND_MIN_PERIODS,
                            factor: float = specs.OUTLIER_FACTOR) -> DataFrame:
@@ -233,6 +262,19 @@ def attach_bands(multiples: DataFrame, quantiles=tuple(specs.BAND_QUANTILES),
     return _series_input(multiples, None).groupBy(*SERIES).applyInPandas(kernel, ATTACH_SCHEMA)
 
 
+ATTACH_BANDS_SQL = f"""
+WITH multiples AS ({NARROW_TYPES_SQL}),
+bands AS (SELECT * FROM ({ROLLING_QUANTILE_BANDS_SQL}) WHERE band IS NOT NULL),
+rows AS (
+  SELECT m.cmp_cd, m.item_cd, m.date, CAST(q AS FLOAT) AS value_q, m.multiple
+  FROM multiples m CROSS JOIN (SELECT unnest([0.25, 0.5, 0.75]) AS q)
+)
+SELECT r.cmp_cd, r.item_cd, r.date, r.value_q, r.multiple, b.band AS history_multiple
+FROM rows r ASOF LEFT JOIN bands b
+  ON r.cmp_cd = b.cmp_cd AND r.item_cd = b.item_cd AND r.value_q = b.value_q AND r.date >= b.date
+"""
+
+
 def upside_ratio(attached: DataFrame) -> DataFrame:
     """upside = history_multiple / multiple as a 32-bit float; 0 where undefined or not positive.
 
@@ -249,11 +291,26 @@ def upside_ratio(attached: DataFrame) -> DataFrame:
         upside.cast("float").alias("upside"))
 
 
+UPSIDE_RATIO_SQL = f"""
+SELECT cmp_cd, item_cd, date, value_q, coalesce(history_multiple, CAST(0 AS FLOAT)) AS history_multiple,
+       CAST(CASE WHEN multiple <> 0 AND CAST(history_multiple AS DOUBLE) / multiple > 0
+                 THEN CAST(history_multiple AS DOUBLE) / multiple ELSE 0.0 END AS FLOAT) AS upside
+FROM ({ATTACH_BANDS_SQL})
+"""
+
+
 def restrict_to_trading_days(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Keep rows whose (cmp_cd, date) has a reported (non-null) market cap in the merged prices."""
     reported = (prices.filter(F.col("market_cap").isNotNull())
                 .select("cmp_cd", F.col("trade_date").alias("date")))
-    return rows.join(reported, ["cmp_cd", "date"], "left_semi")
+    return rows.join(reported, ["cmp_cd", "date"], "left_semi").select(*rows.columns)
+
+
+RESTRICT_TO_TRADING_DAYS_SQL = f"""
+SELECT u.* FROM ({UPSIDE_RATIO_SQL}) u
+WHERE EXISTS (SELECT 1 FROM ({MERGE_PRICE_DELIVERIES_SQL}) p
+              WHERE p.cmp_cd = u.cmp_cd AND p.trade_date = u.date AND p.market_cap IS NOT NULL)
+"""
 
 
 def native_bands(multiples: DataFrame, quantiles=tuple(specs.BAND_QUANTILES), window: int = specs.BAND_WINDOW,

@@ -328,6 +328,14 @@ def narrow_types(multiples: DataFrame) -> DataFrame:
         to_int_or_null("val").alias("val"), F.col("multiple").cast("float").alias("multiple"))
 
 
+NARROW_TYPES_SQL = f"""
+SELECT date, cmp_cd, CAST(item_cd AS INTEGER) AS item_cd,
+       CASE WHEN trunc(val) BETWEEN -2147483648 AND 2147483647 THEN CAST(trunc(val) AS INTEGER) END AS val,
+       CAST(multiple AS FLOAT) AS multiple
+FROM ({DAILY_MULTIPLES_EXACT_SQL})
+"""
+
+
 def order_series(multiples: DataFrame) -> DataFrame:
     """Rows in ascending order of company code (as text), item and date."""
     return multiples.orderBy("cmp_cd", "item_cd", "date")

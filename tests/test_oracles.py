@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 
 from factorlake.functions import columns
-from factorlake.operators import growth, statements, valuation
+from factorlake.operators import bands, growth, statements, valuation
 from factorlake.plans import statements as statement_jobs
+from factorlake.plans import upside as upside_jobs
 from factorlake.plans import valuation as valuation_jobs
 from factorlake.sources import pages, tables
 
@@ -34,6 +35,12 @@ CASES = {
     "scale_market_cap": (valuation_jobs.scale_market_cap, valuation.SCALE_MARKET_CAP_SQL),
     "daily_multiples_exact": (valuation_jobs.daily_multiples_exact, valuation.DAILY_MULTIPLES_EXACT_SQL),
     "pit_price_to_sales": (valuation_jobs.pit_price_to_sales, valuation.PIT_PRICE_TO_SALES_SQL),
+    "narrow_types": (valuation_jobs.narrow_types, valuation.NARROW_TYPES_SQL),
+    "trim_outliers": (upside_jobs.trim_outliers, bands.TRIM_OUTLIERS_SQL),
+    "rolling_quantile_bands": (upside_jobs.rolling_quantile_bands, bands.ROLLING_QUANTILE_BANDS_SQL),
+    "attach_bands": (upside_jobs.attach_bands, bands.ATTACH_BANDS_SQL),
+    "upside_ratio": (upside_jobs.upside_ratio, bands.UPSIDE_RATIO_SQL),
+    "restrict_to_trading_days": (upside_jobs.restrict_to_trading_days, bands.RESTRICT_TO_TRADING_DAYS_SQL),
 }
 
 
