@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from factorlake import specs
 from factorlake.operators import bands as ops
-from factorlake.operators.valuation import narrow_types
+from factorlake.operators.valuation import NARROW_TYPES_SQL, narrow_types
 from factorlake.plans import valuation as val
 from factorlake.schemas import MULTIPLES, UPSIDE
 from factorlake.session import fresh_dir
@@ -15,6 +15,11 @@ from factorlake.sources import store
 
 UPSIDE_COLUMNS = ["date", "cmp_cd", "item_cd", "history_multiple", "upside", "value_q"]
 
+# The stored upside table: trading-day upside rows in stored column order.
+UPSIDE_TABLE_SQL = f"""
+SELECT date, cmp_cd, item_cd, history_multiple, upside, value_q FROM ({ops.RESTRICT_TO_TRADING_DAYS_SQL})
+"""
+
 
 def _multiples(spark, tables_dir):
     return val.narrow_types(spark, tables_dir)
@@ -165,6 +170,16 @@ def valuation_cross_section(spark: SparkSession, tables_dir: str, date: str | No
     return cross_section(spark, store_dir, date)
 
 
+VALUATION_CROSS_SECTION_SQL = f"""
+WITH upside AS ({UPSIDE_TABLE_SQL}),
+multiples AS ({NARROW_TYPES_SQL})
+SELECT u.cmp_cd, u.item_cd, m.multiple, u.history_multiple, u.upside
+FROM upside u
+LEFT JOIN multiples m ON m.cmp_cd = u.cmp_cd AND m.item_cd = u.item_cd AND m.date = u.date
+WHERE u.value_q = 0.5 AND u.date = (SELECT max(date) FROM upside)
+"""
+
+
 def company_valuation_history(spark: SparkSession, tables_dir: str, cmp_cd: str = "00000Q",
                               store_dir: str | None = None) -> DataFrame:
     """One company's full daily history of multiples, bands and upside (exact code match)."""
@@ -172,6 +187,16 @@ def company_valuation_history(spark: SparkSession, tables_dir: str, cmp_cd: str
     return company_history(spark, store_dir, cmp_cd)
 
 
+COMPANY_VALUATION_HISTORY_SQL = f"""
+WITH upside AS ({UPSIDE_TABLE_SQL}),
+multiples AS ({NARROW_TYPES_SQL})
+SELECT u.date, u.item_cd, u.value_q, m.multiple, u.history_multiple, u.upside
+FROM upside u
+LEFT JOIN multiples m ON m.cmp_cd = u.cmp_cd AND m.item_cd = u.item_cd AND m.date = u.date
+WHERE u.cmp_cd = '00000Q'
+"""
+
+
 def band_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where upside is defined: per company and multiple, trading days, days with a median band,
     the first such day, the covered share and the mean upside on covered days.
@@ -191,3 +216,15 @@ def band_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
             .withColumn("banded_share", F.col("banded_days") / F.col("trading_days"))
             .select("cmp_cd", "item_cd", "trading_days", "banded_days", "banded_share", "first_band_date",
                     "mean_upside"))
+
+
+BAND_COVERAGE_SQL = f"""
+SELECT cmp_cd, item_cd, count(*) AS trading_days,
+       count(*) FILTER (WHERE history_multiple > 0) AS banded_days,
+       count(*) FILTER (WHERE history_multiple > 0) / count(*) AS banded_share,
+       min(date) FILTER (WHERE history_multiple > 0) AS first_band_date,
+       avg(CAST(upside AS DOUBLE)) FILTER (WHERE history_multiple > 0) AS mean_upside
+FROM ({UPSIDE_TABLE_SQL})
+WHERE value_q = 0.5
+GROUP BY cmp_cd, item_cd
+"""

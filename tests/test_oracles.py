@@ -41,6 +41,14 @@ CASES = {
     "attach_bands": (upside_jobs.attach_bands, bands.ATTACH_BANDS_SQL),
     "upside_ratio": (upside_jobs.upside_ratio, bands.UPSIDE_RATIO_SQL),
     "restrict_to_trading_days": (upside_jobs.restrict_to_trading_days, bands.RESTRICT_TO_TRADING_DAYS_SQL),
+    "build_multiples": (valuation_jobs.build_multiples, valuation.NARROW_TYPES_SQL),
+    "order_series": (valuation_jobs.order_series, valuation.NARROW_TYPES_SQL),
+    "layout_by_company": (valuation_jobs.layout_by_company, valuation.NARROW_TYPES_SQL),
+    "build_upside": (upside_jobs.build_upside, upside_jobs.UPSIDE_TABLE_SQL),
+    "layout_by_date": (upside_jobs.layout_by_date, upside_jobs.UPSIDE_TABLE_SQL),
+    "valuation_cross_section": (upside_jobs.valuation_cross_section, upside_jobs.VALUATION_CROSS_SECTION_SQL),
+    "company_valuation_history": (upside_jobs.company_valuation_history, upside_jobs.COMPANY_VALUATION_HISTORY_SQL),
+    "band_coverage": (upside_jobs.band_coverage, upside_jobs.BAND_COVERAGE_SQL),
 }
 
 
