@@ -18,6 +18,8 @@ CASES = {
     "period_change": (statement_jobs.period_change, growth.PERIOD_CHANGE_SQL),
     "growth_pct": (statement_jobs.growth_pct, growth.GROWTH_PCT_SQL),
     "growth_by_frequency": (statement_jobs.growth_by_frequency, growth.GROWTH_BY_FREQUENCY_SQL),
+    "mask_warmup": (statement_jobs.mask_warmup, growth.MASK_WARMUP_SQL),
+    "stored_growth_audit": (statement_jobs.stored_growth_audit, growth.STORED_GROWTH_AUDIT_SQL),
     "restrict_to_universe": (statement_jobs.restrict_to_universe, statements.RESTRICT_TO_UNIVERSE_SQL),
     "dedupe_facts": (statement_jobs.dedupe_facts, statements.DEDUPE_FACTS_SQL),
     "latest_landed_pages": (statement_jobs.latest_landed_pages, pages.LATEST_LANDED_PAGES_SQL),
