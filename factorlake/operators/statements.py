@@ -262,6 +262,29 @@ def dedupe_facts(facts: DataFrame, order: list | None = None,
             .filter(F.col("_rank") == 1).drop("_rank"))
 
 
+def restatement_diff(stored: DataFrame, rebuilt: DataFrame, cutoff: int = specs.SPLICE_CUTOFF,
+                     rel_tol: float = 1e-6, abs_tol: float = 0.01) -> DataFrame:
+    """Facts whose rebuilt value differs from the stored value of the same fact key.
+
+    A fact key is (fin_typ, term_typ, cmp_cd, item_cd, yymm); the growth rows
+    of one fact share its value, so repeated rows count once on each side.
+    Values differ by more than max(abs_tol, rel_tol * the larger absolute
+    value), or one side is null.  ``replaced`` tells whether the splice
+    takes the rebuilt value (periods after ``cutoff``); earlier restatements
+    stay stored and are only reported.  Keys found on one side alone are not
+    restatements and give no row.  One shuffle join on the fact key.
+    """
+    key = ["fin_typ", "term_typ", "cmp_cd", "item_cd", "yymm"]
+    old = stored.select(*key, F.col("val").alias("stored_val")).distinct()
+    new = rebuilt.select(*key, F.col("val").alias("rebuilt_val")).distinct()
+    a, b = F.col("stored_val"), F.col("rebuilt_val")
+    tol = F.greatest(F.lit(abs_tol), F.lit(rel_tol) * F.greatest(F.abs(a), F.abs(b)))
+    differs = F.coalesce(F.abs(b - a) > tol, a.isNull() != b.isNull())
+    return (old.join(new, key, "inner").filter(differs)
+            .select(*key, "stored_val", "rebuilt_val", (b - a).alias("change"),
+                    (F.col("yymm") > cutoff).alias("replaced")))
+
+
 RESTRICT_TO_UNIVERSE_SQL = """
 SELECT f.* FROM fin_facts f
 WHERE f.fin_typ IN (1, 31) AND f.cmp_cd IN (SELECT Symbol FROM listed_companies)

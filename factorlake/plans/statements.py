@@ -233,6 +233,13 @@ def splice_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.splice_history(stored_facts(spark, tables_dir), new.select(*FACT_TABLE_COLUMNS))
 
 
+def restatement_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts that the rebuild from the current pages restates, with the splice decision."""
+    rebuilt = new_growth_rows(parsed_cells(spark, tables_dir), item_master(spark, tables_dir),
+                              listed_companies(spark, tables_dir))
+    return st.restatement_diff(stored_facts(spark, tables_dir), rebuilt)
+
+
 def dedupe_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.dedupe_facts(stored_facts(spark, tables_dir))
 
