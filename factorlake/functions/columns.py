@@ -110,3 +110,9 @@ SELECT yymm,
               + to_months(CASE WHEN yymm % 100 = 12 THEN 3 ELSE 2 END) AS DATE) END AS announce_date
 FROM (SELECT DISTINCT yymm FROM fin_facts)
 """
+
+# The same column rules for DuckDB SQL: a period label as YYYYMM and statement cell text as a number.
+PERIOD_NUMBER_SQL = ("CASE WHEN length({c}) >= 6 AND regexp_matches(substr({c}, 1, 4) || right({c}, 2), '^[0-9]{{6}}$') "
+                     "THEN CAST(substr({c}, 1, 4) || right({c}, 2) AS INTEGER) END")
+AMOUNT_SQL = ("CASE WHEN regexp_matches(replace(trim({c}), ',', ''), '" + NUMBER_PATTERN + "') "
+              "THEN CAST(replace(trim({c}), ',', '') AS DOUBLE) END")

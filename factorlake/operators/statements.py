@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from factorlake import specs
 from factorlake.functions import parse_amount, parse_period
+from factorlake.functions.columns import AMOUNT_SQL, PERIOD_NUMBER_SQL
 from factorlake.operators.sizing import bounded_broadcast
 from factorlake.schemas import PAGE_KEY
+from factorlake.sources.pages import PARSE_STATEMENT_PAGES_SQL
 
 FACT_COLUMNS = ["fin_typ", "term_typ", "cmp_cd", "item_cd", "yymm", "val"]
 CELL_COLUMNS = ["cmp_cd", "statement", "fin_typ", "term_typ", "row_pos", "col_pos", "label",
@@ -176,6 +178,18 @@ def wide_to_long(cells: DataFrame) -> DataFrame:
                         parse_period("period_label").alias("yymm"), parse_amount("raw").alias("val"))
 
 
+WIDE_TO_LONG_SQL = f"""
+SELECT fin_typ, term_typ, cmp_cd, statement, label AS item_nm,
+       {PERIOD_NUMBER_SQL.format(c="period_label")} AS yymm, {AMOUNT_SQL.format(c="raw")} AS val
+FROM ({PARSE_STATEMENT_PAGES_SQL})
+"""
+
+PARSE_PERIOD_SQL = f"""
+SELECT period_label, {PERIOD_NUMBER_SQL.format(c="period_label")} AS yymm
+FROM (SELECT DISTINCT period_label FROM ({PARSE_STATEMENT_PAGES_SQL}))
+"""
+
+
 def map_item_codes(long: DataFrame, master: DataFrame) -> DataFrame:
     """Attach item_cd by exact item name over the whole master; unknown names drop out.
 

@@ -155,6 +155,62 @@ def parse_statement_pages(latest: DataFrame) -> DataFrame:
     return grid_cells(page_grid(latest))
 
 
+
+def _sql_text(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+# The parse stated for DuckDB, whose RE2 patterns have no backreferences: an
+# element of class "ess" is matched up to the first closing tag, which is the
+# same element when its content holds no tags (as a duplicate number does).
+_SQL_ESS_ELEMENT = (r'(?is)<([a-z][a-z0-9]*)\b[^>]*\bclass\s*=\s*["\'](?:[^"\']*\s)?ess(?:\s[^"\']*)?["\'][^>]*>'
+                    r'[^<]*</[a-z][a-z0-9]*\s*>')
+_SQL_WHITE_SPACE = r"[\s\p{Z}\x{85}\x{0B}]+"
+_SQL_DECODED = (
+    "array_to_string(list_transform(regexp_split_to_array(t, {ref}), lambda p, i: p || coalesce(chr("
+    "CASE WHEN lower(regexp_extract_all(t, {ref}, 1)[i][1]) = 'x' "
+    "THEN CAST('0x' || regexp_extract_all(t, {ref}, 1)[i][2:] AS INTEGER) "
+    "ELSE CAST(regexp_extract_all(t, {ref}, 1)[i] AS INTEGER) END), '')), '')"
+).format(ref=_sql_text(_NUMERIC_REF))
+_SQL_NAMED = "t"
+for _entity, _char in _ENTITIES:
+    _SQL_NAMED = f"replace({_SQL_NAMED}, {_sql_text(_entity)}, {_sql_text(_char)})"
+_SQL_CELL_TEXT = (
+    "lambda c: trim(regexp_replace(list_transform([regexp_replace(c, '<[^>]*>', '', 'g')], "
+    "lambda t: list_transform([CASE WHEN contains(t, '&#') THEN " + _SQL_DECODED + " ELSE t END], "
+    "lambda t: " + _SQL_NAMED + ")[1])[1], " + _sql_text(_SQL_WHITE_SPACE) + ", ' ', 'g'))"
+)
+
+PARSE_STATEMENT_PAGES_SQL = f"""
+WITH latest AS ({LATEST_LANDED_PAGES_SQL}),
+grid AS (
+  SELECT cmp_cd, statement, fin_typ, term_typ,
+         list_transform(
+           regexp_extract_all(
+             regexp_replace(regexp_extract(html, {_sql_text(_FIRST_TABLE)}, 0), {_sql_text(_SQL_ESS_ELEMENT)}, '', 'g'),
+             {_sql_text(_ROW)}, 1),
+           lambda r: list_transform(regexp_extract_all(r, {_sql_text(_CELL)}, 1), {_SQL_CELL_TEXT})) AS all_rows
+  FROM latest
+),
+shaped AS (
+  SELECT cmp_cd, statement, fin_typ, term_typ,
+         coalesce(all_rows[1][2:], []) AS periods, coalesce(all_rows[2:], []) AS body
+  FROM grid
+),
+body_rows AS (
+  SELECT cmp_cd, statement, fin_typ, term_typ, periods, body, unnest(range(len(body))) AS row_pos FROM shaped
+),
+cells AS (
+  SELECT cmp_cd, statement, fin_typ, term_typ, periods, body[row_pos + 1] AS row_cells, row_pos,
+         unnest(range(len(periods))) AS col_idx
+  FROM body_rows
+)
+SELECT cmp_cd, statement, fin_typ, term_typ, CAST(row_pos AS INTEGER) AS row_pos,
+       CAST(col_idx + 1 AS INTEGER) AS col_pos, row_cells[1] AS label, periods[col_idx + 1] AS period_label,
+       row_cells[col_idx + 2] AS raw
+FROM cells
+"""
+
 def statement_rejects(pages: DataFrame, latest: DataFrame | None = None,
                       cells: DataFrame | None = None, grid: DataFrame | None = None) -> DataFrame:
     """Pages and cells the statement build cannot use, each with a reason.

@@ -23,6 +23,9 @@ CASES = {
     "restrict_to_universe": (statement_jobs.restrict_to_universe, statements.RESTRICT_TO_UNIVERSE_SQL),
     "dedupe_facts": (statement_jobs.dedupe_facts, statements.DEDUPE_FACTS_SQL),
     "latest_landed_pages": (statement_jobs.latest_landed_pages, pages.LATEST_LANDED_PAGES_SQL),
+    "parse_statement_pages": (statement_jobs.parse_statement_pages, pages.PARSE_STATEMENT_PAGES_SQL),
+    "wide_to_long": (statement_jobs.wide_to_long, statements.WIDE_TO_LONG_SQL),
+    "parse_period": (statement_jobs.parse_period, statements.PARSE_PERIOD_SQL),
     "statement_manifest": (statement_jobs.statement_manifest, pages.STATEMENT_MANIFEST_SQL),
     "period_to_date": (valuation_jobs.period_to_date, columns.PERIOD_TO_DATE_SQL),
     "announce_date": (valuation_jobs.announce_date, columns.ANNOUNCE_DATE_SQL),
@@ -81,3 +84,41 @@ def test_query_matches_sql(spark, data_dir, scale, name):
     for table in ["finance_master", "listed_companies", "fin_pages", "fin_facts", "stock_prices"]:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     _frames_equal(job(spark, folder).toPandas(), con.execute(sql).df())
+
+
+def test_page_parse_sql_on_built_pages(spark, tmp_path):
+    """The parse statement and the Spark parse agree on invented pages with references and odd rows."""
+    import datetime as dt
+
+    from factorlake.schemas import FIN_PAGES
+    from factorlake.sources.pages import latest_landed_pages, parse_statement_pages
+
+    def table(corner, periods, rows, extra=""):
+        head = "".join(f"<th scope='col'>{p}</th>" for p in periods)
+        body = "".join("<tr><th>\n " + label + " </th>" + "".join(f"<td>{c}</td>" for c in cells) + "</tr>"
+                       for label, cells in rows)
+        return (f"<html><body><TABLE class='tbl_fin'><thead><tr><th>{corner}</th>{head}</tr></thead>"
+                f"<tbody>{body}</tbody></TABLE>{extra}<footer>made up for the test</footer></body></html>")
+
+    ess = '<span class="num ess">1,235</span><span>1,234.5</span>'
+    pages = [
+        ("000010", "income", 1, "q",
+         table("손익계산서", ["2021.12", "2021.09", "2021.06"],
+               [("&#51088;&#xBCF8; &amp; A&nbsp;&#x42;", [ess, "N/A", "<b>-7</b>"]),
+                ("&lt;영업이익&gt;", ["1&#44;000"]),
+                ("매출액\t(수익)", ["", "&quot;x&quot;", "&apos;y&#39;"])],
+               extra="<table><tr><td>second table</td></tr></table>")),
+        ("000010", "balancesheet", 31, "y", table("재무상태표", ["2021.12"], [])),
+        ("000020", "investment", 1, "ttm", "<html><table><tr><th>x</th></tr>"),
+    ]
+    rows = [(i, *p, dt.datetime(2026, 12, 1, i), 200, html) for i, (*p, html) in enumerate(pages)]
+    folder = tmp_path / "tables"
+    spark.createDataFrame(rows, FIN_PAGES).write.parquet(str(folder / "fin_pages.parquet"))
+    got = parse_statement_pages(latest_landed_pages(spark.read.schema(FIN_PAGES).parquet(str(folder / "fin_pages.parquet"))))
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW fin_pages AS SELECT * FROM read_parquet('{folder}/fin_pages.parquet')")
+    want = con.execute(pages.PARSE_STATEMENT_PAGES_SQL).df()
+    assert len(want) == 9
+    assert set(want["label"]) == {"자본 & A B", "<영업이익>", "매출액 (수익)"}
+    assert {"1,234.5", "-7", "1,000", "", '"x"', "'y'"} <= set(want["raw"].dropna())
+    _frames_equal(got.toPandas(), want)
