@@ -101,7 +101,7 @@ def test_page_parse_sql_on_built_pages(spark, tmp_path):
                 f"<tbody>{body}</tbody></TABLE>{extra}<footer>made up for the test</footer></body></html>")
 
     ess = '<span class="num ess">1,235</span><span>1,234.5</span>'
-    pages = [
+    built = [
         ("000010", "income", 1, "q",
          table("손익계산서", ["2021.12", "2021.09", "2021.06"],
                [("&#51088;&#xBCF8; &amp; A&nbsp;&#x42;", [ess, "N/A", "<b>-7</b>"]),
@@ -111,7 +111,7 @@ def test_page_parse_sql_on_built_pages(spark, tmp_path):
         ("000010", "balancesheet", 31, "y", table("재무상태표", ["2021.12"], [])),
         ("000020", "investment", 1, "ttm", "<html><table><tr><th>x</th></tr>"),
     ]
-    rows = [(i, *p, dt.datetime(2026, 12, 1, i), 200, html) for i, (*p, html) in enumerate(pages)]
+    rows = [(i, *p, dt.datetime(2026, 12, 1, i), 200, html) for i, (*p, html) in enumerate(built)]
     folder = tmp_path / "tables"
     spark.createDataFrame(rows, FIN_PAGES).write.parquet(str(folder / "fin_pages.parquet"))
     got = parse_statement_pages(latest_landed_pages(spark.read.schema(FIN_PAGES).parquet(str(folder / "fin_pages.parquet"))))
