@@ -116,3 +116,12 @@ PERIOD_NUMBER_SQL = ("CASE WHEN length({c}) >= 6 AND regexp_matches(substr({c},
                      "THEN CAST(substr({c}, 1, 4) || right({c}, 2) AS INTEGER) END")
 AMOUNT_SQL = ("CASE WHEN regexp_matches(replace(trim({c}), ',', ''), '" + NUMBER_PATTERN + "') "
               "THEN CAST(replace(trim({c}), ',', '') AS DOUBLE) END")
+
+
+def sql_literal(value) -> str:
+    """A Python string or number as a SQL literal."""
+    return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else repr(value)
+
+
+def sql_list(values) -> str:
+    return "(" + ", ".join(sql_literal(v) for v in values) + ")"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from factorlake import specs
 from factorlake.functions import parse_amount, parse_period
-from factorlake.functions.columns import AMOUNT_SQL, PERIOD_NUMBER_SQL
+from factorlake.functions.columns import AMOUNT_SQL, PERIOD_NUMBER_SQL, sql_list, sql_literal
 from factorlake.operators.sizing import bounded_broadcast
 from factorlake.schemas import PAGE_KEY
 from factorlake.sources.pages import PARSE_STATEMENT_PAGES_SQL
@@ -46,6 +46,16 @@ def flag_financial_layout(cells: DataFrame) -> DataFrame:
             .agg((~F.bool_or(F.coalesce(F.col("label") == marker, F.lit(False)))).alias("financial")))
 
 
+FLAG_FINANCIAL_LAYOUT_SQL = f"""
+SELECT cmp_cd, statement, fin_typ, term_typ,
+       NOT bool_or(coalesce(label = CASE WHEN statement = 'income' THEN {sql_literal(specs.REVENUE_LABEL)}
+                                         ELSE {sql_literal(specs.TOTAL_ASSETS_LABEL)} END, false)) AS financial
+FROM ({PARSE_STATEMENT_PAGES_SQL})
+WHERE statement IN ('income', 'balancesheet')
+GROUP BY cmp_cd, statement, fin_typ, term_typ
+"""
+
+
 def with_yymm(cells: DataFrame) -> DataFrame:
     return cells.withColumn("yymm", parse_period("period_label"))
 
@@ -75,6 +85,19 @@ def drop_invalid_revenue_periods(cells: DataFrame) -> DataFrame:
             .filter(~F.col("_bad")).drop("_bad"))
 
 
+DROP_INVALID_REVENUE_PERIODS_SQL = f"""
+WITH cells AS ({PARSE_STATEMENT_PAGES_SQL}),
+bad AS (
+  SELECT DISTINCT cmp_cd, statement, fin_typ, term_typ, col_pos FROM cells
+  WHERE statement = 'income' AND label = {sql_literal(specs.REVENUE_LABEL)}
+    AND (raw = {sql_literal(specs.INVALID_REVENUE_MARKER)} OR {AMOUNT_SQL.format(c="raw")} <= 0)
+)
+SELECT c.* FROM cells c
+WHERE NOT EXISTS (SELECT 1 FROM bad b WHERE b.cmp_cd = c.cmp_cd AND b.statement = c.statement
+                  AND b.fin_typ = c.fin_typ AND b.term_typ = c.term_typ AND b.col_pos = c.col_pos)
+"""
+
+
 def _alias_expr(label: F.Column, mapping: dict) -> F.Column:
     expr = None
     for raw, name in mapping.items():
@@ -94,6 +117,22 @@ def normalize_labels(cells: DataFrame) -> DataFrame:
     return cells.withColumn("item_nm", name)
 
 
+_INCOME_ALIAS_SQL = " ".join(f"WHEN c.statement = 'income' AND c.label = {sql_literal(raw)} THEN {sql_literal(name)}"
+                             for raw, name in specs.INCOME_ALIASES.items())
+_BALANCE_ALIAS_SQL = " ".join(
+    f"WHEN c.statement = 'balancesheet' AND f.financial AND c.label = {sql_literal(raw)} THEN {sql_literal(name)}"
+    for raw, name in specs.FINANCIAL_BALANCE_ALIASES.items())
+
+NORMALIZE_LABELS_SQL = f"""
+WITH cells AS (SELECT * FROM ({PARSE_STATEMENT_PAGES_SQL}) WHERE statement IN ('income', 'balancesheet')),
+flags AS ({FLAG_FINANCIAL_LAYOUT_SQL})
+SELECT c.cmp_cd, c.statement, c.fin_typ, c.term_typ, c.row_pos, c.col_pos, c.label,
+       CASE {_INCOME_ALIAS_SQL} {_BALANCE_ALIAS_SQL} ELSE c.label END AS item_nm
+FROM cells c JOIN flags f
+  ON f.cmp_cd = c.cmp_cd AND f.statement = c.statement AND f.fin_typ = c.fin_typ AND f.term_typ = c.term_typ
+"""
+
+
 def master_names(master: DataFrame) -> DataFrame:
     """(statement, item_nm) pairs that each statement may keep, from the item master."""
     statement = None
@@ -109,6 +148,15 @@ def select_statement_items(cells: DataFrame, master: DataFrame) -> DataFrame:
     return cells.join(bounded_broadcast(master_names(master)), ["statement", "item_nm"], "left_semi")
 
 
+SELECT_STATEMENT_ITEMS_SQL = f"""
+SELECT n.* FROM ({NORMALIZE_LABELS_SQL}) n
+WHERE EXISTS (SELECT 1 FROM finance_master m WHERE m.item_nm = n.item_nm
+              AND m.item_typ = CASE n.statement WHEN 'income' THEN {sql_literal(specs.STATEMENT_ITEM_TYPES["income"])}
+                                                WHEN 'balancesheet' THEN
+                                                  {sql_literal(specs.STATEMENT_ITEM_TYPES["balancesheet"])} END)
+"""
+
+
 def exclude_inapplicable_items(cells: DataFrame) -> DataFrame:
     """Separate statements lose controlling/non-controlling income; financial pages lose revenue items."""
     income = F.col("statement") == "income"
@@ -117,6 +165,16 @@ def exclude_inapplicable_items(cells: DataFrame) -> DataFrame:
     return cells.filter(~F.coalesce(drop, F.lit(False)))
 
 
+EXCLUDE_INAPPLICABLE_ITEMS_SQL = f"""
+SELECT s.* FROM ({SELECT_STATEMENT_ITEMS_SQL}) s
+JOIN ({FLAG_FINANCIAL_LAYOUT_SQL}) f
+  ON f.cmp_cd = s.cmp_cd AND f.statement = s.statement AND f.fin_typ = s.fin_typ AND f.term_typ = s.term_typ
+WHERE NOT coalesce((s.statement = 'income' AND s.fin_typ = 1 AND s.item_nm IN {sql_list(specs.SEPARATE_EXCLUDED_ITEMS)})
+                   OR (s.statement = 'income' AND f.financial
+                       AND s.item_nm IN {sql_list(specs.FINANCIAL_EXCLUDED_ITEMS)}), false)
+"""
+
+
 def margin_ratios(cells: DataFrame) -> DataFrame:
     """GPM, OPM, NPM and cost ratio per non-financial income page and period.
 

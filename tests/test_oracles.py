@@ -26,6 +26,11 @@ CASES = {
     "parse_statement_pages": (statement_jobs.parse_statement_pages, pages.PARSE_STATEMENT_PAGES_SQL),
     "wide_to_long": (statement_jobs.wide_to_long, statements.WIDE_TO_LONG_SQL),
     "parse_period": (statement_jobs.parse_period, statements.PARSE_PERIOD_SQL),
+    "flag_financial_layout": (statement_jobs.flag_financial_layout, statements.FLAG_FINANCIAL_LAYOUT_SQL),
+    "normalize_labels": (statement_jobs.normalize_labels, statements.NORMALIZE_LABELS_SQL),
+    "select_statement_items": (statement_jobs.select_statement_items, statements.SELECT_STATEMENT_ITEMS_SQL),
+    "exclude_inapplicable_items": (statement_jobs.exclude_inapplicable_items, statements.EXCLUDE_INAPPLICABLE_ITEMS_SQL),
+    "drop_invalid_revenue_periods": (statement_jobs.drop_invalid_revenue_periods, statements.DROP_INVALID_REVENUE_PERIODS_SQL),
     "statement_manifest": (statement_jobs.statement_manifest, pages.STATEMENT_MANIFEST_SQL),
     "period_to_date": (valuation_jobs.period_to_date, columns.PERIOD_TO_DATE_SQL),
     "announce_date": (valuation_jobs.announce_date, columns.ANNOUNCE_DATE_SQL),
