@@ -73,6 +73,25 @@ def drop_annual_stub(cells: DataFrame) -> DataFrame:
     return annual.filter(~F.coalesce(stub, F.lit(False))).drop("_newest", "_second")
 
 
+DROP_ANNUAL_STUB_SQL = f"""
+WITH cells AS (SELECT *, {PERIOD_NUMBER_SQL.format(c="period_label")} AS yymm FROM ({PARSE_STATEMENT_PAGES_SQL})),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cmp_cd, statement, fin_typ, term_typ ORDER BY yymm DESC) AS rk
+  FROM (SELECT DISTINCT cmp_cd, statement, fin_typ, term_typ, yymm FROM cells WHERE yymm IS NOT NULL)
+),
+stubs AS (
+  SELECT a.cmp_cd, a.statement, a.fin_typ, a.term_typ, a.yymm
+  FROM ranked a JOIN ranked b
+    ON b.cmp_cd = a.cmp_cd AND b.statement = a.statement AND b.fin_typ = a.fin_typ AND b.term_typ = a.term_typ
+   AND b.rk = 2
+  WHERE a.rk = 1 AND a.term_typ = 'y' AND a.yymm % 100 <> b.yymm % 100
+)
+SELECT c.* FROM cells c
+WHERE NOT EXISTS (SELECT 1 FROM stubs s WHERE s.cmp_cd = c.cmp_cd AND s.statement = c.statement
+                  AND s.fin_typ = c.fin_typ AND s.term_typ = c.term_typ AND s.yymm = c.yymm)
+"""
+
+
 def drop_invalid_revenue_periods(cells: DataFrame) -> DataFrame:
     """Drop every cell of an income period whose revenue is the invalid marker or not positive.
 
@@ -196,6 +215,29 @@ def margin_ratios(cells: DataFrame) -> DataFrame:
     return pivot.select("cmp_cd", "fin_typ", "term_typ", "yymm", F.inline(ratios))
 
 
+_MARGIN_ITEMS = [specs.REVENUE_ITEM] + list(specs.MARGIN_RATIOS.values())
+MARGIN_RATIOS_SQL = f"""
+WITH kept AS ({DROP_INVALID_REVENUE_PERIODS_SQL}),
+flags AS ({FLAG_FINANCIAL_LAYOUT_SQL}),
+named AS (
+  SELECT c.cmp_cd, c.statement, c.fin_typ, c.term_typ, {PERIOD_NUMBER_SQL.format(c="c.period_label")} AS yymm,
+         CASE {_INCOME_ALIAS_SQL} ELSE c.label END AS item_nm, {AMOUNT_SQL.format(c="c.raw")} AS v
+  FROM kept c JOIN flags f
+    ON f.cmp_cd = c.cmp_cd AND f.statement = c.statement AND f.fin_typ = c.fin_typ AND f.term_typ = c.term_typ
+  WHERE c.statement = 'income' AND NOT f.financial
+),
+per_period AS (
+  SELECT cmp_cd, fin_typ, term_typ, yymm,
+         {", ".join(f"max(v) FILTER (WHERE item_nm = {sql_literal(n)}) AS v{i}" for i, n in enumerate(_MARGIN_ITEMS))}
+  FROM named GROUP BY cmp_cd, statement, fin_typ, term_typ, yymm
+)
+{" UNION ALL ".join(
+    f"SELECT cmp_cd, fin_typ, term_typ, yymm, {sql_literal(name)} AS item_nm, "
+    f"CASE WHEN v0 = 0 THEN NULL ELSE v{_MARGIN_ITEMS.index(num)} / v0 * 100 END AS val FROM per_period"
+    for name, num in specs.MARGIN_RATIOS.items())}
+"""
+
+
 def select_indicators(cells: DataFrame) -> DataFrame:
     """Keep the eleven investment indicators with their standard names."""
     name = _alias_expr(F.col("label"), specs.INDICATOR_NAMES)
@@ -203,6 +245,16 @@ def select_indicators(cells: DataFrame) -> DataFrame:
             .withColumn("item_nm", name).filter(F.col("item_nm").isNotNull()))
 
 
+SELECT_INDICATORS_SQL = f"""
+SELECT cmp_cd, fin_typ, term_typ, row_pos, col_pos, label,
+       CASE {" ".join(f"WHEN label = {sql_literal(raw)} THEN {sql_literal(name)}" for raw, name in specs.INDICATOR_NAMES.items())}
+       END AS item_nm,
+       period_label, raw
+FROM ({PARSE_STATEMENT_PAGES_SQL})
+WHERE statement = 'investment' AND label IN {sql_list(list(specs.INDICATOR_NAMES))}
+"""
+
+
 def ttm_balance_from_quarterly(cells: DataFrame) -> DataFrame:
     """Balance cells plus a 'ttm' copy of every quarterly balance cell (ttm balance pages ignored)."""
     balance = cells.filter((F.col("statement") == "balancesheet") & (F.col("term_typ") != "ttm"))
@@ -210,6 +262,17 @@ def ttm_balance_from_quarterly(cells: DataFrame) -> DataFrame:
     return balance.unionByName(copies)
 
 
+TTM_BALANCE_FROM_QUARTERLY_SQL = f"""
+WITH balance AS (
+  SELECT cmp_cd, fin_typ, term_typ, row_pos, col_pos, label, period_label, raw FROM ({PARSE_STATEMENT_PAGES_SQL})
+  WHERE statement = 'balancesheet' AND term_typ <> 'ttm'
+)
+SELECT * FROM balance
+UNION ALL
+SELECT cmp_cd, fin_typ, 'ttm' AS term_typ, row_pos, col_pos, label, period_label, raw FROM balance WHERE term_typ = 'q'
+"""
+
+
 def unused_labels(cells: DataFrame, master: DataFrame) -> DataFrame:
     """One reject row per body row whose label no rule or master item uses.
 

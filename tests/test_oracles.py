@@ -26,6 +26,10 @@ CASES = {
     "parse_statement_pages": (statement_jobs.parse_statement_pages, pages.PARSE_STATEMENT_PAGES_SQL),
     "wide_to_long": (statement_jobs.wide_to_long, statements.WIDE_TO_LONG_SQL),
     "parse_period": (statement_jobs.parse_period, statements.PARSE_PERIOD_SQL),
+    "drop_annual_stub": (statement_jobs.drop_annual_stub, statements.DROP_ANNUAL_STUB_SQL),
+    "select_indicators": (statement_jobs.select_indicators, statements.SELECT_INDICATORS_SQL),
+    "ttm_balance_from_quarterly": (statement_jobs.ttm_balance_from_quarterly, statements.TTM_BALANCE_FROM_QUARTERLY_SQL),
+    "margin_ratios": (statement_jobs.margin_ratios, statements.MARGIN_RATIOS_SQL),
     "flag_financial_layout": (statement_jobs.flag_financial_layout, statements.FLAG_FINANCIAL_LAYOUT_SQL),
     "normalize_labels": (statement_jobs.normalize_labels, statements.NORMALIZE_LABELS_SQL),
     "select_statement_items": (statement_jobs.select_statement_items, statements.SELECT_STATEMENT_ITEMS_SQL),
