@@ -25,6 +25,119 @@ CELL_COLUMNS = ["cmp_cd", "statement", "fin_typ", "term_typ", "row_pos", "col_po
                 "period_label", "raw"]
 
 
+# ---------------------------------------------------------------- reference SQL building blocks
+# Each takes the SQL of a cell set and returns the SQL of the rule applied to it (DuckDB dialect).
+
+_PAGE_MATCH = "{a}.cmp_cd = {b}.cmp_cd AND {a}.statement = {b}.statement AND {a}.fin_typ = {b}.fin_typ " \
+              "AND {a}.term_typ = {b}.term_typ"
+
+
+def _with_yymm_sql(cells: str) -> str:
+    return f"SELECT *, {PERIOD_NUMBER_SQL.format(c='period_label')} AS yymm FROM ({cells})"
+
+
+def _flags_sql(cells: str) -> str:
+    return f"""
+SELECT cmp_cd, statement, fin_typ, term_typ,
+       NOT bool_or(coalesce(label = CASE WHEN statement = 'income' THEN {sql_literal(specs.REVENUE_LABEL)}
+                                         ELSE {sql_literal(specs.TOTAL_ASSETS_LABEL)} END, false)) AS financial
+FROM ({cells})
+WHERE statement IN ('income', 'balancesheet')
+GROUP BY cmp_cd, statement, fin_typ, term_typ
+"""
+
+
+def _drop_stub_sql(cells: str) -> str:
+    return f"""
+WITH cells AS ({cells}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY cmp_cd, statement, fin_typ, term_typ ORDER BY yymm DESC) AS rk
+  FROM (SELECT DISTINCT cmp_cd, statement, fin_typ, term_typ, yymm FROM cells WHERE yymm IS NOT NULL)
+),
+stubs AS (
+  SELECT a.cmp_cd, a.statement, a.fin_typ, a.term_typ, a.yymm
+  FROM ranked a JOIN ranked b ON {_PAGE_MATCH.format(a="b", b="a")} AND b.rk = 2
+  WHERE a.rk = 1 AND a.term_typ = 'y' AND a.yymm % 100 <> b.yymm % 100
+)
+SELECT c.* FROM cells c
+WHERE NOT EXISTS (SELECT 1 FROM stubs s WHERE {_PAGE_MATCH.format(a="s", b="c")} AND s.yymm = c.yymm)
+"""
+
+
+def _drop_invalid_sql(cells: str) -> str:
+    return f"""
+WITH cells AS ({cells}),
+bad AS (
+  SELECT DISTINCT cmp_cd, statement, fin_typ, term_typ, col_pos FROM cells
+  WHERE statement = 'income' AND label = {sql_literal(specs.REVENUE_LABEL)}
+    AND (raw = {sql_literal(specs.INVALID_REVENUE_MARKER)} OR {AMOUNT_SQL.format(c="raw")} <= 0)
+)
+SELECT c.* FROM cells c
+WHERE NOT EXISTS (SELECT 1 FROM bad b WHERE {_PAGE_MATCH.format(a="b", b="c")} AND b.col_pos = c.col_pos)
+"""
+
+
+def _named_sql(cells: str, flags: str) -> str:
+    """Cells plus ``financial`` and ``item_nm`` (income aliases, financial balance totals)."""
+    income = " ".join(f"WHEN c.statement = 'income' AND c.label = {sql_literal(raw)} THEN {sql_literal(name)}"
+                      for raw, name in specs.INCOME_ALIASES.items())
+    balance = " ".join(
+        f"WHEN c.statement = 'balancesheet' AND f.financial AND c.label = {sql_literal(raw)} THEN {sql_literal(name)}"
+        for raw, name in specs.FINANCIAL_BALANCE_ALIASES.items())
+    return f"""
+SELECT c.*, f.financial, CASE {income} {balance} ELSE c.label END AS item_nm
+FROM ({cells}) c JOIN ({flags}) f ON {_PAGE_MATCH.format(a="f", b="c")}
+"""
+
+
+def _master_items_sql(named: str) -> str:
+    kinds = " ".join(f"WHEN {sql_literal(stmt)} THEN {sql_literal(typ)}" for stmt, typ in specs.STATEMENT_ITEM_TYPES.items())
+    return f"""
+SELECT n.* FROM ({named}) n
+WHERE EXISTS (SELECT 1 FROM finance_master m
+              WHERE m.item_nm = n.item_nm AND m.item_typ = CASE n.statement {kinds} END)
+"""
+
+
+def _excluded_sql(items: str) -> str:
+    return f"""
+SELECT * FROM ({items})
+WHERE NOT coalesce((statement = 'income' AND fin_typ = 1 AND item_nm IN {sql_list(specs.SEPARATE_EXCLUDED_ITEMS)})
+                   OR (statement = 'income' AND financial AND item_nm IN {sql_list(specs.FINANCIAL_EXCLUDED_ITEMS)}),
+                   false)
+"""
+
+
+def _ratios_sql(named: str) -> str:
+    """Margin ratio rows (fin_typ, term_typ, cmp_cd, statement, item_nm, yymm, val) of non-financial income pages."""
+    items = [specs.REVENUE_ITEM] + list(specs.MARGIN_RATIOS.values())
+    values = ", ".join(f"max({AMOUNT_SQL.format(c='raw')}) FILTER (WHERE item_nm = {sql_literal(n)}) AS v{i}"
+                       for i, n in enumerate(items))
+    rows = " UNION ALL ".join(
+        f"SELECT fin_typ, term_typ, cmp_cd, 'income' AS statement, {sql_literal(name)} AS item_nm, yymm, "
+        f"CASE WHEN v0 = 0 THEN NULL ELSE v{items.index(num)} / v0 * 100 END AS val FROM per_period"
+        for name, num in specs.MARGIN_RATIOS.items())
+    return f"""
+WITH per_period AS (
+  SELECT cmp_cd, fin_typ, term_typ, yymm, {values}
+  FROM ({named}) WHERE statement = 'income' AND NOT financial
+  GROUP BY cmp_cd, statement, fin_typ, term_typ, yymm
+)
+{rows}
+"""
+
+
+def _long_sql(rows: str) -> str:
+    return f"SELECT fin_typ, term_typ, cmp_cd, statement, item_nm, yymm, {AMOUNT_SQL.format(c='raw')} AS val FROM ({rows})"
+
+
+def _coded_sql(long: str) -> str:
+    return f"""
+SELECT l.fin_typ, l.term_typ, l.cmp_cd, m.item_cd, l.yymm, l.val
+FROM ({long}) l JOIN finance_master m ON m.item_nm = l.item_nm
+"""
+
+
 def _page():
     return Window.partitionBy(*PAGE_KEY)
 
@@ -46,14 +159,7 @@ def flag_financial_layout(cells: DataFrame) -> DataFrame:
             .agg((~F.bool_or(F.coalesce(F.col("label") == marker, F.lit(False)))).alias("financial")))
 
 
-FLAG_FINANCIAL_LAYOUT_SQL = f"""
-SELECT cmp_cd, statement, fin_typ, term_typ,
-       NOT bool_or(coalesce(label = CASE WHEN statement = 'income' THEN {sql_literal(specs.REVENUE_LABEL)}
-                                         ELSE {sql_literal(specs.TOTAL_ASSETS_LABEL)} END, false)) AS financial
-FROM ({PARSE_STATEMENT_PAGES_SQL})
-WHERE statement IN ('income', 'balancesheet')
-GROUP BY cmp_cd, statement, fin_typ, term_typ
-"""
+FLAG_FINANCIAL_LAYOUT_SQL = _flags_sql(PARSE_STATEMENT_PAGES_SQL)
 
 
 def with_yymm(cells: DataFrame) -> DataFrame:
@@ -73,23 +179,7 @@ def drop_annual_stub(cells: DataFrame) -> DataFrame:
     return annual.filter(~F.coalesce(stub, F.lit(False))).drop("_newest", "_second")
 
 
-DROP_ANNUAL_STUB_SQL = f"""
-WITH cells AS (SELECT *, {PERIOD_NUMBER_SQL.format(c="period_label")} AS yymm FROM ({PARSE_STATEMENT_PAGES_SQL})),
-ranked AS (
-  SELECT *, row_number() OVER (PARTITION BY cmp_cd, statement, fin_typ, term_typ ORDER BY yymm DESC) AS rk
-  FROM (SELECT DISTINCT cmp_cd, statement, fin_typ, term_typ, yymm FROM cells WHERE yymm IS NOT NULL)
-),
-stubs AS (
-  SELECT a.cmp_cd, a.statement, a.fin_typ, a.term_typ, a.yymm
-  FROM ranked a JOIN ranked b
-    ON b.cmp_cd = a.cmp_cd AND b.statement = a.statement AND b.fin_typ = a.fin_typ AND b.term_typ = a.term_typ
-   AND b.rk = 2
-  WHERE a.rk = 1 AND a.term_typ = 'y' AND a.yymm % 100 <> b.yymm % 100
-)
-SELECT c.* FROM cells c
-WHERE NOT EXISTS (SELECT 1 FROM stubs s WHERE s.cmp_cd = c.cmp_cd AND s.statement = c.statement
-                  AND s.fin_typ = c.fin_typ AND s.term_typ = c.term_typ AND s.yymm = c.yymm)
-"""
+DROP_ANNUAL_STUB_SQL = _drop_stub_sql(_with_yymm_sql(PARSE_STATEMENT_PAGES_SQL))
 
 
 def drop_invalid_revenue_periods(cells: DataFrame) -> DataFrame:
@@ -104,17 +194,7 @@ def drop_invalid_revenue_periods(cells: DataFrame) -> DataFrame:
             .filter(~F.col("_bad")).drop("_bad"))
 
 
-DROP_INVALID_REVENUE_PERIODS_SQL = f"""
-WITH cells AS ({PARSE_STATEMENT_PAGES_SQL}),
-bad AS (
-  SELECT DISTINCT cmp_cd, statement, fin_typ, term_typ, col_pos FROM cells
-  WHERE statement = 'income' AND label = {sql_literal(specs.REVENUE_LABEL)}
-    AND (raw = {sql_literal(specs.INVALID_REVENUE_MARKER)} OR {AMOUNT_SQL.format(c="raw")} <= 0)
-)
-SELECT c.* FROM cells c
-WHERE NOT EXISTS (SELECT 1 FROM bad b WHERE b.cmp_cd = c.cmp_cd AND b.statement = c.statement
-                  AND b.fin_typ = c.fin_typ AND b.term_typ = c.term_typ AND b.col_pos = c.col_pos)
-"""
+DROP_INVALID_REVENUE_PERIODS_SQL = _drop_invalid_sql(PARSE_STATEMENT_PAGES_SQL)
 
 
 def _alias_expr(label: F.Column, mapping: dict) -> F.Column:
@@ -136,19 +216,11 @@ def normalize_labels(cells: DataFrame) -> DataFrame:
     return cells.withColumn("item_nm", name)
 
 
-_INCOME_ALIAS_SQL = " ".join(f"WHEN c.statement = 'income' AND c.label = {sql_literal(raw)} THEN {sql_literal(name)}"
-                             for raw, name in specs.INCOME_ALIASES.items())
-_BALANCE_ALIAS_SQL = " ".join(
-    f"WHEN c.statement = 'balancesheet' AND f.financial AND c.label = {sql_literal(raw)} THEN {sql_literal(name)}"
-    for raw, name in specs.FINANCIAL_BALANCE_ALIASES.items())
 
 NORMALIZE_LABELS_SQL = f"""
-WITH cells AS (SELECT * FROM ({PARSE_STATEMENT_PAGES_SQL}) WHERE statement IN ('income', 'balancesheet')),
-flags AS ({FLAG_FINANCIAL_LAYOUT_SQL})
-SELECT c.cmp_cd, c.statement, c.fin_typ, c.term_typ, c.row_pos, c.col_pos, c.label,
-       CASE {_INCOME_ALIAS_SQL} {_BALANCE_ALIAS_SQL} ELSE c.label END AS item_nm
-FROM cells c JOIN flags f
-  ON f.cmp_cd = c.cmp_cd AND f.statement = c.statement AND f.fin_typ = c.fin_typ AND f.term_typ = c.term_typ
+SELECT cmp_cd, statement, fin_typ, term_typ, row_pos, col_pos, label, item_nm FROM ({_named_sql(
+    f"SELECT * FROM ({PARSE_STATEMENT_PAGES_SQL}) WHERE statement IN ('income', 'balancesheet')",
+    FLAG_FINANCIAL_LAYOUT_SQL)})
 """
 
 
@@ -168,11 +240,8 @@ def select_statement_items(cells: DataFrame, master: DataFrame) -> DataFrame:
 
 
 SELECT_STATEMENT_ITEMS_SQL = f"""
-SELECT n.* FROM ({NORMALIZE_LABELS_SQL}) n
-WHERE EXISTS (SELECT 1 FROM finance_master m WHERE m.item_nm = n.item_nm
-              AND m.item_typ = CASE n.statement WHEN 'income' THEN {sql_literal(specs.STATEMENT_ITEM_TYPES["income"])}
-                                                WHEN 'balancesheet' THEN
-                                                  {sql_literal(specs.STATEMENT_ITEM_TYPES["balancesheet"])} END)
+SELECT cmp_cd, statement, fin_typ, term_typ, row_pos, col_pos, label, item_nm
+FROM ({_master_items_sql(NORMALIZE_LABELS_SQL)})
 """
 
 
@@ -185,12 +254,10 @@ def exclude_inapplicable_items(cells: DataFrame) -> DataFrame:
 
 
 EXCLUDE_INAPPLICABLE_ITEMS_SQL = f"""
-SELECT s.* FROM ({SELECT_STATEMENT_ITEMS_SQL}) s
-JOIN ({FLAG_FINANCIAL_LAYOUT_SQL}) f
-  ON f.cmp_cd = s.cmp_cd AND f.statement = s.statement AND f.fin_typ = s.fin_typ AND f.term_typ = s.term_typ
-WHERE NOT coalesce((s.statement = 'income' AND s.fin_typ = 1 AND s.item_nm IN {sql_list(specs.SEPARATE_EXCLUDED_ITEMS)})
-                   OR (s.statement = 'income' AND f.financial
-                       AND s.item_nm IN {sql_list(specs.FINANCIAL_EXCLUDED_ITEMS)}), false)
+SELECT cmp_cd, statement, fin_typ, term_typ, row_pos, col_pos, label, item_nm
+FROM ({_excluded_sql(_master_items_sql(_named_sql(
+    f"SELECT * FROM ({PARSE_STATEMENT_PAGES_SQL}) WHERE statement IN ('income', 'balancesheet')",
+    FLAG_FINANCIAL_LAYOUT_SQL)))})
 """
 
 
@@ -215,26 +282,10 @@ def margin_ratios(cells: DataFrame) -> DataFrame:
     return pivot.select("cmp_cd", "fin_typ", "term_typ", "yymm", F.inline(ratios))
 
 
-_MARGIN_ITEMS = [specs.REVENUE_ITEM] + list(specs.MARGIN_RATIOS.values())
 MARGIN_RATIOS_SQL = f"""
-WITH kept AS ({DROP_INVALID_REVENUE_PERIODS_SQL}),
-flags AS ({FLAG_FINANCIAL_LAYOUT_SQL}),
-named AS (
-  SELECT c.cmp_cd, c.statement, c.fin_typ, c.term_typ, {PERIOD_NUMBER_SQL.format(c="c.period_label")} AS yymm,
-         CASE {_INCOME_ALIAS_SQL} ELSE c.label END AS item_nm, {AMOUNT_SQL.format(c="c.raw")} AS v
-  FROM kept c JOIN flags f
-    ON f.cmp_cd = c.cmp_cd AND f.statement = c.statement AND f.fin_typ = c.fin_typ AND f.term_typ = c.term_typ
-  WHERE c.statement = 'income' AND NOT f.financial
-),
-per_period AS (
-  SELECT cmp_cd, fin_typ, term_typ, yymm,
-         {", ".join(f"max(v) FILTER (WHERE item_nm = {sql_literal(n)}) AS v{i}" for i, n in enumerate(_MARGIN_ITEMS))}
-  FROM named GROUP BY cmp_cd, statement, fin_typ, term_typ, yymm
-)
-{" UNION ALL ".join(
-    f"SELECT cmp_cd, fin_typ, term_typ, yymm, {sql_literal(name)} AS item_nm, "
-    f"CASE WHEN v0 = 0 THEN NULL ELSE v{_MARGIN_ITEMS.index(num)} / v0 * 100 END AS val FROM per_period"
-    for name, num in specs.MARGIN_RATIOS.items())}
+SELECT cmp_cd, fin_typ, term_typ, yymm, item_nm, val FROM ({_ratios_sql(_named_sql(
+    _with_yymm_sql(_drop_invalid_sql(f"SELECT * FROM ({PARSE_STATEMENT_PAGES_SQL}) WHERE statement = 'income'")),
+    FLAG_FINANCIAL_LAYOUT_SQL))})
 """
 
 
@@ -426,3 +477,64 @@ WHERE f.fin_typ IN (1, 31) AND f.cmp_cd IN (SELECT Symbol FROM listed_companies)
 """
 
 DEDUPE_FACTS_SQL = "SELECT DISTINCT * FROM fin_facts"
+
+
+# ---------------------------------------------------------------- reference SQL of the fact-building jobs
+
+_INCOME_CELLS_SQL = f"SELECT * FROM ({PARSE_STATEMENT_PAGES_SQL}) WHERE statement = 'income'"
+_INCOME_NAMED_SQL = _named_sql(_drop_invalid_sql(_drop_stub_sql(_with_yymm_sql(_INCOME_CELLS_SQL))),
+                               _flags_sql(_INCOME_CELLS_SQL))
+INCOME_FACTS_SQL = _coded_sql(
+    f"{_long_sql(_excluded_sql(_master_items_sql(_INCOME_NAMED_SQL)))} UNION ALL ({_ratios_sql(_INCOME_NAMED_SQL)})")
+
+_BALANCE_CELLS_SQL = f"""
+SELECT cmp_cd, statement, fin_typ, term_typ, row_pos, col_pos, label, period_label, raw
+FROM ({PARSE_STATEMENT_PAGES_SQL}) WHERE statement = 'balancesheet' AND term_typ <> 'ttm'
+UNION ALL
+SELECT cmp_cd, statement, fin_typ, 'ttm', row_pos, col_pos, label, period_label, raw
+FROM ({PARSE_STATEMENT_PAGES_SQL}) WHERE statement = 'balancesheet' AND term_typ = 'q'
+"""
+BALANCE_FACTS_SQL = _coded_sql(_long_sql(_master_items_sql(
+    _named_sql(_drop_stub_sql(_with_yymm_sql(_BALANCE_CELLS_SQL)), _flags_sql(_BALANCE_CELLS_SQL)))))
+
+_INDICATOR_CELLS_SQL = f"""
+SELECT *, CASE {" ".join(f"WHEN label = {sql_literal(raw)} THEN {sql_literal(name)}"
+                         for raw, name in specs.INDICATOR_NAMES.items())} END AS item_nm
+FROM ({PARSE_STATEMENT_PAGES_SQL})
+WHERE statement = 'investment' AND label IN {sql_list(list(specs.INDICATOR_NAMES))}
+"""
+INDICATOR_FACTS_SQL = _coded_sql(_long_sql(_drop_stub_sql(_with_yymm_sql(_INDICATOR_CELLS_SQL))))
+
+UNION_STATEMENTS_SQL = f"""
+SELECT fin_typ, term_typ, cmp_cd, 'income' AS statement, item_cd, yymm, val FROM ({INCOME_FACTS_SQL})
+UNION ALL SELECT fin_typ, term_typ, cmp_cd, 'balancesheet', item_cd, yymm, val FROM ({BALANCE_FACTS_SQL})
+UNION ALL SELECT fin_typ, term_typ, cmp_cd, 'investment', item_cd, yymm, val FROM ({INDICATOR_FACTS_SQL})
+"""
+
+MAP_ITEM_CODES_SQL = f"""
+WITH long AS (
+  {_long_sql(_with_yymm_sql(_named_sql(
+      f"SELECT * FROM ({PARSE_STATEMENT_PAGES_SQL}) WHERE statement IN ('income', 'balancesheet')",
+      FLAG_FINANCIAL_LAYOUT_SQL)))}
+  UNION ALL
+  {_long_sql(_with_yymm_sql(_INDICATOR_CELLS_SQL))}
+)
+SELECT l.fin_typ, l.term_typ, l.cmp_cd, l.statement, m.item_cd, l.yymm, l.val
+FROM long l JOIN finance_master m ON m.item_nm = l.item_nm
+"""
+
+REQUIRE_COMPLETE_STATEMENTS_SQL = f"""
+WITH listed AS (
+  SELECT * FROM ({UNION_STATEMENTS_SQL})
+  WHERE cmp_cd IN (SELECT Symbol FROM listed_companies) AND fin_typ IN {sql_list(specs.BASES)}
+), complete AS (
+  SELECT cmp_cd, fin_typ, term_typ FROM listed GROUP BY cmp_cd, fin_typ, term_typ HAVING count(DISTINCT statement) = 3
+)
+SELECT l.* FROM listed l
+JOIN complete c ON c.cmp_cd = l.cmp_cd AND c.fin_typ = l.fin_typ AND c.term_typ = l.term_typ
+"""
+
+FILL_AND_CAST_VALUES_SQL = f"""
+SELECT fin_typ, term_typ, cmp_cd, statement, item_cd, yymm, coalesce(CAST(val AS DOUBLE), 0.0) AS val
+FROM ({REQUIRE_COMPLETE_STATEMENTS_SQL})
+"""

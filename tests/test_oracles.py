@@ -26,6 +26,13 @@ CASES = {
     "parse_statement_pages": (statement_jobs.parse_statement_pages, pages.PARSE_STATEMENT_PAGES_SQL),
     "wide_to_long": (statement_jobs.wide_to_long, statements.WIDE_TO_LONG_SQL),
     "parse_period": (statement_jobs.parse_period, statements.PARSE_PERIOD_SQL),
+    "income_facts": (statement_jobs.income_facts, statements.INCOME_FACTS_SQL),
+    "balance_facts": (statement_jobs.balance_facts, statements.BALANCE_FACTS_SQL),
+    "indicator_facts": (statement_jobs.indicator_facts, statements.INDICATOR_FACTS_SQL),
+    "union_statements": (statement_jobs.union_statements, statements.UNION_STATEMENTS_SQL),
+    "map_item_codes": (statement_jobs.map_item_codes, statements.MAP_ITEM_CODES_SQL),
+    "require_complete_statements": (statement_jobs.require_complete_statements, statements.REQUIRE_COMPLETE_STATEMENTS_SQL),
+    "fill_and_cast_values": (statement_jobs.fill_and_cast_values, statements.FILL_AND_CAST_VALUES_SQL),
     "drop_annual_stub": (statement_jobs.drop_annual_stub, statements.DROP_ANNUAL_STUB_SQL),
     "select_indicators": (statement_jobs.select_indicators, statements.SELECT_INDICATORS_SQL),
     "ttm_balance_from_quarterly": (statement_jobs.ttm_balance_from_quarterly, statements.TTM_BALANCE_FROM_QUARTERLY_SQL),
