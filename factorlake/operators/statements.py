@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from factorlake import specs
 from factorlake.functions import parse_amount, parse_period
 from factorlake.functions.columns import AMOUNT_SQL, PERIOD_NUMBER_SQL, sql_list, sql_literal
+from factorlake.operators.growth import growth_by_frequency_sql
 from factorlake.operators.sizing import bounded_broadcast
 from factorlake.schemas import PAGE_KEY
 from factorlake.sources.pages import PARSE_STATEMENT_PAGES_SQL
@@ -538,3 +539,23 @@ FILL_AND_CAST_VALUES_SQL = f"""
 SELECT fin_typ, term_typ, cmp_cd, statement, item_cd, yymm, coalesce(CAST(val AS DOUBLE), 0.0) AS val
 FROM ({REQUIRE_COMPLETE_STATEMENTS_SQL})
 """
+
+SPLICE_HISTORY_SQL = f"""
+SELECT fin_typ, term_typ, cmp_cd, item_cd, yymm, val, change_val, change_pct, freq
+FROM fin_facts WHERE yymm <= {specs.SPLICE_CUTOFF}
+UNION ALL
+SELECT fin_typ, term_typ, cmp_cd, item_cd, yymm, val, change_val, change_pct, freq
+FROM ({growth_by_frequency_sql(
+    f"SELECT fin_typ, term_typ, cmp_cd, item_cd, yymm, val FROM ({FILL_AND_CAST_VALUES_SQL})")})
+WHERE yymm > {specs.SPLICE_CUTOFF}
+"""
+
+BUILD_STATEMENTS_SQL = f"""
+SELECT fin_typ, term_typ, cmp_cd, item_cd, yymm, val, change_val,
+       CASE WHEN isnan(change_pct) THEN NULL
+            WHEN change_pct = 'infinity'::DOUBLE THEN {float(specs.GROWTH_INF)}
+            WHEN change_pct = '-infinity'::DOUBLE THEN {-float(specs.GROWTH_INF)}
+            ELSE change_pct END AS change_pct,
+       freq
+FROM (SELECT DISTINCT * FROM ({SPLICE_HISTORY_SQL}))
+"""

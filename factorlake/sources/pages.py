@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from factorlake import specs
 from factorlake.functions import is_numeric_text
+from factorlake.functions.columns import NUMBER_PATTERN, sql_literal
 from factorlake.schemas import PAGE_KEY
 
 # A fetch is usable when it returned 200 with a body that holds a table.
@@ -181,7 +182,7 @@ _SQL_CELL_TEXT = (
     "lambda t: " + _SQL_NAMED + ")[1])[1], " + _sql_text(_SQL_WHITE_SPACE) + ", ' ', 'g'))"
 )
 
-PARSE_STATEMENT_PAGES_SQL = f"""
+PAGE_GRID_SQL = f"""
 WITH latest AS ({LATEST_LANDED_PAGES_SQL}),
 grid AS (
   SELECT cmp_cd, statement, fin_typ, term_typ,
@@ -196,7 +197,12 @@ shaped AS (
   SELECT cmp_cd, statement, fin_typ, term_typ,
          coalesce(all_rows[1][2:], []) AS periods, coalesce(all_rows[2:], []) AS body
   FROM grid
-),
+)
+SELECT * FROM shaped
+"""
+
+PARSE_STATEMENT_PAGES_SQL = f"""
+WITH shaped AS ({PAGE_GRID_SQL}),
 body_rows AS (
   SELECT cmp_cd, statement, fin_typ, term_typ, periods, body, unnest(range(len(body))) AS row_pos FROM shaped
 ),
@@ -237,3 +243,21 @@ def statement_rejects(pages: DataFrame, latest: DataFrame | None = None,
     bad = (cells.filter(~acceptable)
            .select(*PAGE_KEY, "row_pos", "col_pos", F.lit("bad_cell").alias("reason"), "raw"))
     return no_usable.unionByName(empty).unionByName(bad)
+
+
+STATEMENT_REJECTS_SQL = f"""
+WITH usable AS (
+  SELECT cmp_cd, statement, fin_typ, term_typ,
+         bool_or(status = 200 AND html IS NOT NULL AND contains(lower(html), '<table')) AS usable
+  FROM fin_pages GROUP BY cmp_cd, statement, fin_typ, term_typ
+), cells AS ({PARSE_STATEMENT_PAGES_SQL})
+SELECT cmp_cd, statement, fin_typ, term_typ, CAST(NULL AS INTEGER) AS row_pos, CAST(NULL AS INTEGER) AS col_pos,
+       'no_usable_fetch' AS reason, CAST(NULL AS VARCHAR) AS raw
+FROM usable WHERE NOT usable
+UNION ALL
+SELECT cmp_cd, statement, fin_typ, term_typ, NULL, NULL, 'empty_table', NULL FROM ({PAGE_GRID_SQL}) WHERE len(body) = 0
+UNION ALL
+SELECT cmp_cd, statement, fin_typ, term_typ, row_pos, col_pos, 'bad_cell', raw FROM cells
+WHERE raw IS NOT NULL AND replace(trim(raw), ',', '') NOT IN ('', {sql_literal(specs.INVALID_REVENUE_MARKER)}, 'N/A')
+  AND NOT regexp_matches(replace(trim(raw), ',', ''), {sql_literal(NUMBER_PATTERN)})
+"""

@@ -26,6 +26,9 @@ CASES = {
     "parse_statement_pages": (statement_jobs.parse_statement_pages, pages.PARSE_STATEMENT_PAGES_SQL),
     "wide_to_long": (statement_jobs.wide_to_long, statements.WIDE_TO_LONG_SQL),
     "parse_period": (statement_jobs.parse_period, statements.PARSE_PERIOD_SQL),
+    "statement_rejects": (statement_jobs.statement_rejects, pages.STATEMENT_REJECTS_SQL),
+    "splice_history": (statement_jobs.splice_history, statements.SPLICE_HISTORY_SQL),
+    "build_statements": (statement_jobs.build_statements, statements.BUILD_STATEMENTS_SQL),
     "income_facts": (statement_jobs.income_facts, statements.INCOME_FACTS_SQL),
     "balance_facts": (statement_jobs.balance_facts, statements.BALANCE_FACTS_SQL),
     "indicator_facts": (statement_jobs.indicator_facts, statements.INDICATOR_FACTS_SQL),
