@@ -559,3 +559,20 @@ SELECT fin_typ, term_typ, cmp_cd, item_cd, yymm, val, change_val,
        freq
 FROM (SELECT DISTINCT * FROM ({SPLICE_HISTORY_SQL}))
 """
+
+RESTATEMENT_DIFF_SQL = f"""
+WITH stored AS (SELECT DISTINCT fin_typ, term_typ, cmp_cd, item_cd, yymm, val AS stored_val FROM fin_facts),
+rebuilt AS (
+  SELECT DISTINCT fin_typ, term_typ, cmp_cd, item_cd, yymm, val AS rebuilt_val
+  FROM ({growth_by_frequency_sql(
+      f"SELECT fin_typ, term_typ, cmp_cd, item_cd, yymm, val FROM ({FILL_AND_CAST_VALUES_SQL})")})
+)
+SELECT s.fin_typ, s.term_typ, s.cmp_cd, s.item_cd, s.yymm, s.stored_val, r.rebuilt_val,
+       r.rebuilt_val - s.stored_val AS change, s.yymm > {specs.SPLICE_CUTOFF} AS replaced
+FROM stored s JOIN rebuilt r
+  ON r.fin_typ = s.fin_typ AND r.term_typ = s.term_typ AND r.cmp_cd = s.cmp_cd AND r.item_cd = s.item_cd
+ AND r.yymm = s.yymm
+WHERE coalesce(abs(r.rebuilt_val - s.stored_val)
+                 > greatest(0.01, 1e-6 * greatest(abs(s.stored_val), abs(r.rebuilt_val))),
+               (s.stored_val IS NULL) <> (r.rebuilt_val IS NULL))
+"""

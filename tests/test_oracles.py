@@ -22,6 +22,8 @@ CASES = {
     "stored_growth_audit": (statement_jobs.stored_growth_audit, growth.STORED_GROWTH_AUDIT_SQL),
     "restrict_to_universe": (statement_jobs.restrict_to_universe, statements.RESTRICT_TO_UNIVERSE_SQL),
     "dedupe_facts": (statement_jobs.dedupe_facts, statements.DEDUPE_FACTS_SQL),
+    "replace_table": (statement_jobs.replace_table, statements.DEDUPE_FACTS_SQL),
+    "restatement_diff": (statement_jobs.restatement_diff, statements.RESTATEMENT_DIFF_SQL),
     "latest_landed_pages": (statement_jobs.latest_landed_pages, pages.LATEST_LANDED_PAGES_SQL),
     "parse_statement_pages": (statement_jobs.parse_statement_pages, pages.PARSE_STATEMENT_PAGES_SQL),
     "wide_to_long": (statement_jobs.wide_to_long, statements.WIDE_TO_LONG_SQL),
