@@ -8,6 +8,7 @@ import pytest
 
 from factorlake.functions import columns
 from factorlake.operators import bands, growth, statements, valuation
+from factorlake.plans import refresh
 from factorlake.plans import statements as statement_jobs
 from factorlake.plans import upside as upside_jobs
 from factorlake.plans import valuation as valuation_jobs
@@ -75,6 +76,9 @@ CASES = {
     "valuation_cross_section": (upside_jobs.valuation_cross_section, upside_jobs.VALUATION_CROSS_SECTION_SQL),
     "company_valuation_history": (upside_jobs.company_valuation_history, upside_jobs.COMPANY_VALUATION_HISTORY_SQL),
     "band_coverage": (upside_jobs.band_coverage, upside_jobs.BAND_COVERAGE_SQL),
+    "approx_quantile_bands": (upside_jobs.approx_quantile_bands, upside_jobs.UPSIDE_TABLE_SQL),
+    "sanitize_non_finite": (refresh.sanitize_non_finite, refresh.SANITIZE_NON_FINITE_SQL),
+    "run_all": (refresh.run_all, refresh.RUN_ALL_SQL),
 }
 
 
