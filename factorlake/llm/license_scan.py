@@ -20,16 +20,16 @@ NOTICES = [
 SHINGLE = 3
 #: A template is retrieved by passages of ANCHOR words.  Text windows of WINDOW
 #: words begin every WINDOW - ANCHOR + 1 words, so that each passage of a text
-#: lies whole in one of them.  The two then share 3 of at most 6 shingles; with
-#: a similarity of 1/2 and BANDS bands of one MinHash value, they collide with
-#: a probability of 1 - 0.5 ** 8, over 99.6 %, for every passage.
-ANCHOR, WINDOW, BANDS = 5, 8, 8
+#: lies whole in one of them.  The two then share 3 of at most 4 shingles; with
+#: a similarity of 3/4 and BANDS bands of one MinHash value, they collide with
+#: a probability of 1 - (1/4) ** 4, over 99.6 %, for every passage.
+ANCHOR, WINDOW, BANDS = 5, 6, 4
 ANCHORS_PER_TEMPLATE = 4
 
 
 def words_of(text: str) -> Column:
     """Words of a text column: runs of letters and digits, in lower case."""
-    return F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(r"([\p{L}\p{N}]+)"), F.lit(1))
+    return F.array_remove(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
 def shingles_of(words: str) -> Column:
@@ -39,9 +39,9 @@ def shingles_of(words: str) -> Column:
         *(F.get(F.col(words), i + k) for k in range(SHINGLE))))).otherwise(F.array().cast("array<long>"))
 
 
-def band_values(shingles: Column, band: int) -> Column:
-    """MinHash of some shingles in one band; the band is part of the value."""
-    return F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, F.lit(band))))
+def band_hashes(shingles: str, band: int) -> Column:
+    """Hashes of all shingles in one band; the smallest of a window is its MinHash value there."""
+    return F.transform(shingles, lambda s: F.xxhash64(s, F.lit(band)))
 
 
 def template_bands(templates: DataFrame) -> DataFrame:
@@ -50,7 +50,7 @@ def template_bands(templates: DataFrame) -> DataFrame:
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - ANCHOR + 1), step)
     passages = templates.select("license_id", F.explode(starts).alias("start"), "shingles")
     passages = passages.withColumn("passage", F.slice("shingles", F.col("start"), F.lit(ANCHOR - SHINGLE + 1)))
-    bands = F.array(*(F.struct(F.lit(b).alias("band"), band_values(F.col("passage"), b).alias("value")) for b in range(BANDS)))
+    bands = F.array(*(F.struct(F.lit(b).alias("band"), F.array_min(band_hashes("passage", b)).alias("value")) for b in range(BANDS)))
     return passages.select("license_id", F.explode(bands).alias("b")).select("license_id", "b.*").distinct()
 
 
@@ -84,19 +84,16 @@ def scan_licenses(documents: DataFrame, templates: DataFrame | None = None, cont
     if not known:
         known = [("", band, 0) for band in range(BANDS)]  # an empty list of templates finds nothing
 
-    # The row number keeps the optimiser from moving later filters below the
-    # shingles, where they would be computed again for each use.
-    shingled = documents.select("doc_id", words_of("text").alias("words")).select(
-        "doc_id", shingles_of("words").alias("shingles"), F.monotonically_increasing_id().alias("row"))
-    size, step = WINDOW - SHINGLE + 1, WINDOW - ANCHOR + 1
-    starts = F.sequence(F.lit(1), F.greatest(F.size("shingles"), F.lit(1)), F.lit(step))
+    shingled = documents.select("doc_id", words_of("text").alias("words")).select("doc_id", shingles_of("words").alias("shingles"))
+    shingled = shingled.select("doc_id", "shingles", *(band_hashes("shingles", b).alias(f"band{b}") for b in range(BANDS)))
+    starts = F.sequence(F.lit(0), F.size("shingles"), F.lit(WINDOW - ANCHOR + 1))
 
     def retrieve(band: int) -> Column:
         """Templates that share the band's value with a window of the text."""
         owners = {}
         for license_id, _, value in (row for row in known if row[1] == band):
             owners.setdefault(value, []).append(license_id)
-        minima = F.transform(starts, lambda i: band_values(F.slice("shingles", i, F.lit(size)), band))
+        minima = F.transform(starts, lambda i: F.least(*(F.get(f"band{band}", i + k) for k in range(WINDOW - SHINGLE + 1))))
         by_value = F.create_map(*(F.lit(x) for pair in owners.items() for x in pair))
         return F.flatten(F.transform(F.array_intersect(minima, F.lit(list(owners))), lambda value: by_value[value]))
 

@@ -90,7 +90,9 @@ def repeated_lines(documents: DataFrame, min_chars: int) -> DataFrame:
 
     held = saved(documents.where("doc_id is not null").select("doc_id", "text")
                  .mapInArrow(suspects, "doc_id long, key long, key2 long"), "suspects")
-    kept = held.groupBy("key", "key2").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last")).where("keeper < last")
+    # Stored, so that the join shuffles both sides anew and can split the rows of a very common line.
+    kept = saved(held.groupBy("key", "key2").agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
+                 .where("keeper < last").drop("last"), "keepers")
     dropped = held.join(kept, ["key", "key2"]).where("doc_id <> keeper")
     return dropped.groupBy("doc_id").agg(F.collect_set(F.struct("key", "key2")).alias("lines")).select(
         "doc_id", F.col("lines.key").alias("dropped_keys"), F.col("lines.key2").alias("dropped_keys2"))
