@@ -2,28 +2,34 @@
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from factorlake.llm.shared import text_slices
+from factorlake.llm.words import SPACED, hash_words, text_buffer, word_bounds
 
 #: Tokens that a task gathers before it packs them.
 SHARD_TOKENS = 4_000_000
-#: Pieces of text whose token ids a task remembers.
-REMEMBERED_PIECES = 400_000
+#: Places, as a power of two, for words whose token ids a task remembers.
+CACHE_BITS = 21
+#: Token ids that it remembers at most.
+CACHE_IDS = 4_000_000
 #: Steps of the least-squares solver.
-STEPS = 60
+STEPS = 20
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
 
 
-class PieceEncoder:
-    """Token ids of whole texts, for tokenizers that drop white space.
+class WordEncoder:
+    """Token ids of whole texts, for tokenizers that drop white space and case.
 
-    Such a tokenizer treats what stands between blanks on its own, so each
-    distinct piece is encoded once and looked up afterwards.
+    Such a tokenizer treats every word, what stands between white space, on
+    its own.  A word is encoded when it is new and looked up by its hash
+    afterwards; a newer word takes the place of an older one in the cache.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -32,33 +38,37 @@ class PieceEncoder:
         self.clear()
 
     def clear(self) -> None:
-        self.rows: dict[str, int] = {}
-        self.ends = np.zeros(1, np.int64)
+        self.words = np.zeros(1 << CACHE_BITS, np.uint64)
+        self.rows = np.zeros(1 << CACHE_BITS, np.int32)
+        self.ends = np.zeros(1, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
-    def encode(self, texts: list[str], end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by `end_id`, and the n + 1 bounds of the texts."""
-        pieces, counts = [], []
-        for text in texts:
-            found = text.replace("\n", " ").split(" ")
-            pieces += found
-            counts.append(len(found))
-        new = set(pieces).difference(self.rows)
-        if len(self.rows) + len(new) > REMEMBERED_PIECES and self.rows:
+        if len(self.ids) > CACHE_IDS:
             self.clear()
-            new = set(pieces)
-        if new:
-            new = sorted(new)
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(e) for e in encoded])])
-            self.ids = np.concatenate([self.ids, np.fromiter((i for e in encoded for i in e), np.uint32)])
-        rows = np.fromiter(map(self.rows.__getitem__, pieces), np.int64, len(pieces))
-        lengths = self.ends[rows + 1] - self.ends[rows]
-        piece_ends = np.concatenate([[0], np.cumsum(lengths)])
-        body = self.ids[np.repeat(self.ends[rows] - piece_ends[:-1], lengths) + np.arange(piece_ends[-1])]
-        text_ends = piece_ends[np.cumsum(counts)]
-        return np.insert(body, text_ends, np.uint32(end_id)), np.concatenate([[0], text_ends + np.arange(1, len(texts) + 1)])
+        data, offsets = text_buffer(texts)
+        starts, ends = word_bounds(data, offsets, SPACED[0])
+        hashes = hash_words(data, starts, ends, SPACED)
+        places = (hashes >> np.uint64(64 - CACHE_BITS)).astype(np.int64)
+        rows = self.rows[places]
+        new = np.flatnonzero(self.words[places] != hashes)
+        if len(new):
+            _, first, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+            words = [data[a:b].tobytes().decode() for a, b in zip(starts[new[first]].tolist(), ends[new[first]].tolist())]
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            rows[new] = which + len(self.ends) - 1
+            lengths = np.fromiter(map(len, encoded), np.int32, len(encoded))
+            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths, dtype=np.int32)])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))])
+            self.words[places[new]], self.rows[places[new]] = hashes[new], rows[new]
+        begins = self.ends[rows]
+        lengths = self.ends[1:][rows] - begins
+        word_ends = np.concatenate([[0], np.cumsum(lengths)])
+        places = np.repeat(begins - word_ends[:-1], lengths)
+        places += np.arange(len(places))
+        text_ends = word_ends[np.searchsorted(starts, offsets)]
+        return np.insert(self.ids[places], text_ends[1:], np.uint32(end_id)), text_ends + np.arange(len(text_ends))
 
 
 def length_combinations(lengths: np.ndarray, window: int) -> np.ndarray:
@@ -67,7 +77,7 @@ def length_combinations(lengths: np.ndarray, window: int) -> np.ndarray:
     there[lengths] = True
     a = lengths[2 * lengths <= window]
     pairs = np.stack([a, window - a, np.zeros_like(a)], 1)[there[window - a]]
-    x, y = np.meshgrid(lengths, lengths, indexing="ij")
+    x, y = np.meshgrid(lengths[3 * lengths <= window], a, indexing="ij")
     z = window - x - y
     good = (x <= y) & (y <= z)
     good[good] = there[z[good]]
@@ -128,11 +138,11 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 2048
     piece.  A null or empty text is `end_id` alone.  Repeated rows are packed
     as often as they occur; a null doc_id stays null.  Other columns are
     ignored.  `tokenizer_file` must be readable on all executors and name a
-    tokenizer that drops white space (see `PieceEncoder`).  `window` is a
+    tokenizer that drops white space and case (see `WordEncoder`).  `window` is a
     power of two.
     """
     def pack(batches):
-        encoder = PieceEncoder(tokenizer_file)
+        encoder = WordEncoder(tokenizer_file)
         sequence = TaskContext.get().partitionId() << 32
         held, tokens, waiting = [], 0, []
 
@@ -168,7 +178,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 2048
             return sequences
 
         for batch in text_slices(batches):
-            ids, bounds = encoder.encode([t or "" for t in batch["text"].to_pylist()], end_id)
+            ids, bounds = encoder.encode(batch["text"], end_id)
             whole = []
             for doc_id, a, b in zip(batch["doc_id"].to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                 rest = b - (b - a) % window

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from factorlake.session import fresh_dir
 
 #: Text bytes that a Python worker handles at once.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 #: Rows of a merged array that travel together.
 PART_BYTES = 1 << 18

@@ -88,6 +88,11 @@ def hash_buffer(data: np.ndarray, offsets: np.ndarray,
                 classes: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """`word_hashes` of a byte buffer with text offsets."""
     starts, ends = word_bounds(data, offsets, classes[0])
+    return hash_words(data, starts, ends, classes), np.searchsorted(starts, offsets)
+
+
+def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, classes: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Hashes of the words that `word_bounds` found."""
     hashes = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
@@ -102,7 +107,7 @@ def hash_buffer(data: np.ndarray, offsets: np.ndarray,
         local = starts[at:to] - base
         hashes[at:to] = np.add.reduceat(block, local) * inverses[local]
         at = to
-    return mix(hashes), np.searchsorted(starts, offsets)
+    return mix(hashes)
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
