@@ -10,6 +10,10 @@ measured against it, and the triangle inequality splits the region into an
 inner part (distance up to 2r) and an outer part (beyond r), with the
 documents between the two in both.  A part whose documents are already
 connected needs no more comparisons.
+
+Distances are first bounded from below by outlines, bit maps of a few bits per
+shingle; only the documents of pairs that may be close have their whole sets
+compared.
 """
 
 from __future__ import annotations
@@ -42,6 +46,25 @@ def _cells(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """Parity of the number of shingles in each cell of a bit map with at least two cells per shingle.
+
+    Two outlines differ in at most as many bits as the sets differ in shingles.
+    """
+    cells = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
+def most_similar(a: bytes, n: int, b: bytes, m: int) -> float:
+    """Upper bound of the Jaccard similarity of two sets of n and m shingles, by their outlines."""
+    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+    small = min(len(x), len(y))
+    x, y = (np.bitwise_xor.reduce(z.reshape(-1, small), axis=0) for z in (x, y))
+    apart = int(np.bitwise_count(x ^ y).sum())
+    return (n + m - apart) / (n + m + apart)
+
+
 def shingle_frequencies(documents: DataFrame, size: int) -> np.ndarray:
     """How often the shingles of each hash cell occur in all documents (a uint32 array)."""
     def count_cells(batches):
@@ -60,7 +83,7 @@ def shingle_frequencies(documents: DataFrame, size: int) -> np.ndarray:
 
 
 def document_pivots(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Set size, set digest and region pivots of every document (doc_id, n_shingles, digest, digest2, pivots).
+    """Set size, set digest and region pivots of every document (doc_id, n_shingles, digest, digest2, outline, pivots).
 
     Of equal sets in one task only the first carries pivots.
     """
@@ -70,12 +93,13 @@ def document_pivots(documents: DataFrame, size: int, percent: int) -> DataFrame:
     def pivots(batches):
         seen = set()
         for batch in text_slices(batches):
-            sizes, digests, keys = [], [], []
+            sizes, digests, outlines, keys = [], [], [], []
             for shingles in shingle_sets(batch["text"], size):
                 n = len(shingles)
                 digest = hashlib.md5(shingles.tobytes()).digest()
                 sizes.append(n)
                 digests.append(digest)
+                outlines.append(outline(shingles) if n else b"")
                 if digest in seen or not n:
                     keys.append(shingles[:0].view(np.int64))
                     continue
@@ -88,11 +112,11 @@ def document_pivots(documents: DataFrame, size: int, percent: int) -> DataFrame:
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1]),
-                 pa.ListArray.from_arrays(ends, np.concatenate(keys))],
-                ["doc_id", "n_shingles", "digest", "digest2", "pivots"])
+                 pa.array(outlines, pa.binary()), pa.ListArray.from_arrays(ends, np.concatenate(keys))],
+                ["doc_id", "n_shingles", "digest", "digest2", "outline", "pivots"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        pivots, "doc_id long, n_shingles long, digest long, digest2 long, pivots array<long>")
+        pivots, "doc_id long, n_shingles long, digest long, digest2 long, outline binary, pivots array<long>")
 
 
 def member_sets(documents: DataFrame, members: DataFrame, size: int) -> DataFrame:
@@ -123,6 +147,17 @@ def member_sets(documents: DataFrame, members: DataFrame, size: int) -> DataFram
     return found.join(members.select("doc").distinct(), "doc", "left_semi")
 
 
+def may_be_close(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
+    """Pairs (a, b) whose similarity can reach `least`, by the outlines (doc, n, outline) of both."""
+    def bound(batches):
+        for batch in batches:
+            rows = zip(*(batch[c].to_pylist() for c in ("x", "n", "y", "m", "least")))
+            yield batch.select(["a", "b"]).filter(pa.array([most_similar(x, n, y, m) >= least for x, n, y, m, least in rows], pa.bool_()))
+
+    joined = (pairs.join(outlines.toDF("b", "m", "y"), "b").join(outlines.toDF("a", "n", "x"), "a"))
+    return joined.select("a", "b", "x", "n", "y", "m", "least").mapInArrow(bound, "a long, b long").distinct()
+
+
 def measure(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Jaccard distance of each pair (a, b) and whether it is a link: (a, b, distance, linked)."""
     def compare(batches):
@@ -144,7 +179,7 @@ def measure(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return measured.groupBy("a", "b").agg(F.min("distance").alias("distance"), F.max("linked").alias("linked"))
 
 
-def join_regions(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def join_regions(regions: DataFrame, outlines: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame | None:
     """All components (node, component) of the links within the regions (region, doc, n)."""
     reach = 1 - percent / 100 + 1e-9
     links = labels = None
@@ -166,15 +201,19 @@ def join_regions(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame
         other = few.toDF("region", "doc2", "n2", "component2")
         compared = few.join(other, "region").where(
             (F.col("doc") < F.col("doc2")) & (F.col("component") != F.col("component2"))
-            & (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2"))).select("doc", "doc2")
+            & (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2"))).select("doc", "doc2", F.lit(percent / 100 - 1e-9))
         many = members.where((F.col("size") > small) & (F.col("doc") != F.col("pivot")))
-        pairs = compared.union(many.select("doc", "pivot")).toDF("a", "b").distinct()
+        pairs = compared.union(many.select("doc", "pivot", F.lit(1 - 2 * reach))).toDF("a", "b", "least")
+        pairs = pairs.groupBy("a", "b").agg(F.min("least").alias("least"))
+        pairs = saved(may_be_close(pairs, outlines), "pairs")
+        members = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+        sets = saved(member_sets(documents, members, size), "sets")
         measured = saved(measure(pairs, sets, percent), "distances")
         found = measured.where("linked").select("a", "b")
         links = found if links is None else found.union(labels.select("node", "component"))
         labels = connected_components(links)
         placed = many.select("region", "doc", "n", "pivot").join(
-            measured.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), "distance"), ["doc", "pivot"])
+            measured.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), "distance"), ["doc", "pivot"], "left").withColumn("distance", F.coalesce("distance", F.lit(1.0)))
         sides = F.array_compact(F.array(F.when(F.col("distance") <= 2 * reach, F.lit(0)), F.when(F.col("distance") > reach - 2e-9, F.lit(1))))
         regions = placed.select(F.explode(sides).alias("side"), "region", "doc", "n").select(
             F.xxhash64("region", "side").alias("region"), "doc", "n")
@@ -203,8 +242,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     regions = (placed.join(shared.select("region"), "region").join(classes, "doc_id")
                .select("region", F.col("first").alias("doc"), "n").distinct())
     regions = saved(regions, "regions")
-    sets = saved(member_sets(documents, regions, size), "sets")
-    labels = join_regions(regions, sets, percent)
+    outlines = known.where("n_shingles > 0").select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "outline")
+    outlines = saved(outlines.join(regions.select("doc").distinct(), "doc", "left_semi"), "outlines")
+    labels = join_regions(regions, outlines, documents, size, percent)
 
     same_id = classes.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     repeated = classes.groupBy("doc_id").agg(F.count("*").alias("texts")).where("texts > 1").select("doc_id")

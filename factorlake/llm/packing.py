@@ -13,28 +13,46 @@ from factorlake.llm.shared import text_slices
 from factorlake.llm.words import SPACED, hash_words, text_buffer, word_bounds
 
 #: Tokens that a task gathers before it packs them.
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 3_000_000
 #: Places, as a power of two, for words whose token ids a task remembers.
 CACHE_BITS = 21
 #: Token ids that it remembers at most.
 CACHE_IDS = 4_000_000
+#: Stands between words that are encoded together; a word that holds it is encoded alone.
+BREAK = "\x1e"
 #: Steps of the least-squares solver.
 STEPS = 20
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary"
 
 
+def _kinds() -> np.ndarray:
+    """Kind of each byte: 1 for ASCII letters, 2 for digits and marks, 3 for the apostrophe, 0 for all others."""
+    kinds = np.zeros(256, np.uint8)
+    kinds[33:127] = 2
+    kinds[65:91] = kinds[97:123] = 1
+    kinds[ord("'")] = 3
+    return kinds
+
+
+KINDS = _kinds()
+
+
 class WordEncoder:
     """Token ids of whole texts, for tokenizers that drop white space and case.
 
-    Such a tokenizer treats every word, what stands between white space, on
-    its own.  A word is encoded when it is new and looked up by its hash
+    Such a tokenizer treats what stands between white space on its own, and
+    letters apart from marks and digits.  A run of either, here a word, is encoded when it is new and looked up by its hash
     afterwards; a newer word takes the place of an older one in the cache.
     """
 
     def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
+        from tokenizers import AddedToken, Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.single = Tokenizer.from_file(tokenizer_file)
+        self.tokenizer.add_special_tokens([AddedToken(BREAK, normalized=False)])
+        self.special = [t.content.encode() for t in self.single.get_added_tokens_decoder().values()]
+        self.break_id = self.tokenizer.token_to_id(BREAK)
         self.clear()
 
     def clear(self) -> None:
@@ -43,12 +61,34 @@ class WordEncoder:
         self.ends = np.zeros(1, np.int32)
         self.ids = np.zeros(0, np.uint32)
 
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and how many each has."""
+        ids, lengths = [], []
+        for at in range(0, len(words), 2000):
+            some = words[at:at + 2000]
+            if any(BREAK in word for word in some):
+                found = [self.single.encode(word, add_special_tokens=False).ids for word in some]
+                ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+                lengths.append(np.array([len(f) for f in found]))
+                continue
+            found = self.tokenizer.encode_batch_fast([BREAK.join(some) + BREAK], add_special_tokens=False)[0]
+            found = np.array(found.ids, np.uint32)
+            breaks = np.flatnonzero(found == self.break_id)
+            ids.append(np.delete(found, breaks))
+            lengths.append(np.diff(breaks, prepend=-1) - 1)
+        return np.concatenate(ids), np.concatenate(lengths)
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, each followed by `end_id`, and the n + 1 bounds of the texts."""
         if len(self.ids) > CACHE_IDS:
             self.clear()
         data, offsets = text_buffer(texts)
-        starts, ends = word_bounds(data, offsets, SPACED[0])
+        breaks = None
+        if not any(token in data.tobytes() for token in self.special):  # these hold marks and letters
+            kinds = KINDS[data]
+            last, this = kinds[:-1], kinds[1:]
+            breaks = np.flatnonzero(((last == 1) & (this > 1)) | ((last == 2) & (this == 1))) + 1
+        starts, ends = word_bounds(data, offsets, SPACED[0], breaks)
         hashes = hash_words(data, starts, ends, SPACED)
         places = (hashes >> np.uint64(64 - CACHE_BITS)).astype(np.int64)
         rows = self.rows[places]
@@ -56,11 +96,10 @@ class WordEncoder:
         if len(new):
             _, first, which = np.unique(hashes[new], return_index=True, return_inverse=True)
             words = [data[a:b].tobytes().decode() for a, b in zip(starts[new[first]].tolist(), ends[new[first]].tolist())]
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            encoded, lengths = self.encode_words(words)
             rows[new] = which + len(self.ends) - 1
-            lengths = np.fromiter(map(len, encoded), np.int32, len(encoded))
             self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths, dtype=np.int32)])
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))])
+            self.ids = np.concatenate([self.ids, encoded])
             self.words[places[new]], self.rows[places[new]] = hashes[new], rows[new]
         begins = self.ends[rows]
         lengths = self.ends[1:][rows] - begins
@@ -112,13 +151,18 @@ def plan_sequences(lengths: np.ndarray, window: int) -> tuple[list[list[int]], l
     stacks = {int(n): group.tolist() for n, group in zip(np.unique(lengths), np.split(order, np.cumsum(histogram[histogram > 0])[:-1]))}
     combinations = length_combinations(np.flatnonzero(histogram), window)
     counts = solve_repeats(combinations, histogram)
-    full = []
-    for k in np.argsort(-counts, kind="stable"):
-        parts = [n for n in combinations[k].tolist() if n]
-        for _ in range(max(1, round(counts[k]))):
-            if any(len(stacks[n]) < parts.count(n) for n in parts):
-                break
-            full.append([stacks[n].pop() for n in parts])
+    order = np.argsort(-counts, kind="stable")
+    full, left = [], histogram.copy()
+    left[0] = 3
+    for at in range(0, len(order), 5000):
+        some = order[at:at + 5000]
+        some = some[(left[combinations[some]] > 0).all(1)]
+        for parts, times in zip(combinations[some].tolist(), np.maximum(1, np.rint(counts[some])).astype(int).tolist()):
+            parts = [n for n in parts if n]
+            while times and all(left[n] >= parts.count(n) for n in parts):
+                full.append([stacks[n].pop() for n in parts])
+                left[parts] = [len(stacks[n]) for n in parts]
+                times -= 1
     return full, [i for n in sorted(stacks, reverse=True) for i in stacks[n]]
 
 

@@ -62,13 +62,16 @@ def text_buffer(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word in the buffer; no word spans two texts."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, is_word: np.ndarray,
+                breaks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word in the buffer; no word spans two texts or a position in `breaks`."""
     inside = is_word[data]
     before = np.empty_like(inside)
     before[:1] = False
     before[1:] = inside[:-1]
     firsts = offsets[:-1][offsets[:-1] < len(data)]
+    if breaks is not None:
+        firsts = np.concatenate([firsts, breaks])
     before[firsts] = False
     starts = np.flatnonzero(inside & ~before)
     after = np.empty_like(inside)
