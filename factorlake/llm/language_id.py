@@ -85,7 +85,8 @@ class WordScores(dict):
         self.scores[row] = 0
         for size in range(min(LONGEST_NGRAM, len(marked)), 0, -1):
             known, rates = self.model["tables"][size]
-            found = [known[g] for g in (marked[i:i + size] for i in range(len(marked) - size + 1)) if g in known]
+            letters = marked if size > 1 else word  # the marks alone say nothing about the language
+            found = [known[g] for g in (letters[i:i + size] for i in range(len(letters) - size + 1)) if g in known]
             if found:
                 self.scores[row] = rates[found].mean(0)
                 break
