@@ -49,6 +49,8 @@ def listed_companies(spark, d):
 
 def stored_facts(spark, d):
     """The previously stored long fact table."""
+    if not store.path_exists(spark, f"{d.rstrip('/')}/fin_facts.parquet"):  # the first run has no history
+        return spark.createDataFrame([], FIN_FACTS).select(*FACT_TABLE_COLUMNS)
     return read_table(spark, d, "fin_facts")
 
 

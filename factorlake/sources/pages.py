@@ -133,9 +133,9 @@ def page_grid(latest: DataFrame) -> DataFrame:
     return (latest.select(*PAGE_KEY, rows.alias("all_rows"))
             .select(*PAGE_KEY,
                     F.when(F.size("all_rows") > 0,
-                           F.slice(F.coalesce(F.col("all_rows")[0], F.array()), 2, 1 << 20))
+                           F.filter(F.coalesce(F.col("all_rows")[0], F.array()), lambda _, i: i > 0))
                     .otherwise(F.array()).alias("periods"),
-                    F.when(F.size("all_rows") > 1, F.slice("all_rows", 2, 1 << 30))
+                    F.when(F.size("all_rows") > 1, F.filter("all_rows", lambda _, i: i > 0))
                     .otherwise(F.array()).alias("rows")))
 
 

@@ -102,7 +102,7 @@ def snapshot_table(spark: SparkSession, current: DataFrame | None, snapshot_root
     """Copy the current version of a table under ``snapshot_date = run_date``.
 
     Other dates are untouched and a rerun on the same date overwrites only
-    that date (dynamic partition overwrite).  A missing table gives an empty
+    that date, also with an empty table.  A missing table gives an empty
     snapshot.  Returns the snapshot of ``run_date`` read back.
     """
     cols = [field.name for field in schema.fields]
@@ -113,14 +113,7 @@ def snapshot_table(spark: SparkSession, current: DataFrame | None, snapshot_root
         if not path_exists(spark, folder):
             return empty
         current = spark.createDataFrame([], schema)
-    (current.select(*cols)
-        .withColumn(SNAPSHOT_COL, F.lit(run_date).cast("date"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(SNAPSHOT_COL)
-        .parquet(snapshot_root))
-    if not path_exists(spark, folder):
-        return spark.createDataFrame([], schema).withColumn(SNAPSHOT_COL, F.lit(run_date).cast("date"))
+    current.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
     return (spark.read.schema(schema).parquet(folder)
             .withColumn(SNAPSHOT_COL, F.lit(run_date).cast("date")))
 
@@ -148,7 +141,7 @@ def layout_by_date(df: DataFrame, target: str, version: str | None = None,
     spark = df.sparkSession
     n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     clustered = (df.withColumn("year", F.year("date").cast("string"))
-                 .repartitionByRange(n, "date").sortWithinPartitions("date", "cmp_cd"))
+                 .repartitionByRange(n, "date", "cmp_cd").sortWithinPartitions("year", "date", "cmp_cd"))
     return replace_table(clustered, target, version, partition_by=["year"])
 
 

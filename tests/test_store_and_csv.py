@@ -3,6 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from factorlake.plans import statements
 from factorlake.schemas import FIN_FACTS
 from factorlake.session import fresh_dir
 from factorlake.sources import statement_csv, store
@@ -57,6 +58,22 @@ def test_snapshot_rerun_same_day_and_missing_table(spark):
     assert {r.snapshot_date: r.n for r in everything.groupBy("snapshot_date").agg(F.count("*").alias("n")).collect()} \
         == {"2026-01-01": 2, "2026-01-02": 1}
     assert store.snapshot_table(spark, None, fresh_dir(spark, "test-empty"), "2026-01-03", FIN_FACTS).count() == 0
+    assert store.snapshot_table(spark, df.limit(0), root, "2026-01-01", FIN_FACTS).count() == 0
+    assert [r[0] for r in spark.read.parquet(root).select("snapshot_date").collect()] == ["2026-01-02"]
+
+
+def test_facts_of_a_first_run_are_empty(spark):
+    facts = statements.stored_facts(spark, fresh_dir(spark, "test-first-run"))
+    assert facts.count() == 0
+
+
+def test_files_by_date_are_sorted(spark):
+    rows = [(dt.date(2020, 1, 1) + dt.timedelta(days=i * 37 % 700), f"{i % 5:05d}Q", i) for i in range(600)]
+    target = fresh_dir(spark, "test-date-order")
+    version = store.layout_by_date(spark.createDataFrame(rows, "date date, cmp_cd string, val int"), target, num_files=3)
+    files = spark.read.parquet(f"{target}/version={version}").withColumn("file", F.input_file_name())
+    stored = files.select("file", "date", F.monotonically_increasing_id().alias("row")).orderBy("file", "row").collect()
+    assert all(a.date <= b.date for a, b in zip(stored, stored[1:]) if a.file == b.file)
 
 
 def test_layouts_round_trip_and_prune(spark):
