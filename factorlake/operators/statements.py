@@ -17,7 +17,6 @@ from factorlake import specs
 from factorlake.functions import parse_amount, parse_period
 from factorlake.functions.columns import AMOUNT_SQL, PERIOD_NUMBER_SQL, sql_list, sql_literal
 from factorlake.operators.growth import growth_by_frequency_sql
-from factorlake.operators.sizing import bounded_broadcast
 from factorlake.schemas import PAGE_KEY
 from factorlake.sources.pages import PARSE_STATEMENT_PAGES_SQL
 
@@ -237,7 +236,7 @@ def master_names(master: DataFrame) -> DataFrame:
 
 def select_statement_items(cells: DataFrame, master: DataFrame) -> DataFrame:
     """Keep income and balance cells whose item_nm is a master item of that statement."""
-    return cells.join(bounded_broadcast(master_names(master)), ["statement", "item_nm"], "left_semi")
+    return cells.join(master_names(master), ["statement", "item_nm"], "left_semi")
 
 
 SELECT_STATEMENT_ITEMS_SQL = f"""
@@ -336,7 +335,7 @@ def unused_labels(cells: DataFrame, master: DataFrame) -> DataFrame:
     rows = cells.filter(F.col("col_pos") == 1)
     statements = with_financial_flag(rows.filter(F.col("statement").isin("income", "balancesheet")))
     unknown = (normalize_labels(statements)
-               .join(bounded_broadcast(master_names(master)), ["statement", "item_nm"], "left_anti"))
+               .join(master_names(master), ["statement", "item_nm"], "left_anti"))
     indicators = rows.filter((F.col("statement") == "investment")
                              & ~F.coalesce(F.col("label").isin(list(specs.INDICATOR_NAMES)), F.lit(False)))
     cols = [*PAGE_KEY, "row_pos", F.lit(None).cast("int").alias("col_pos"),
@@ -364,12 +363,9 @@ FROM (SELECT DISTINCT period_label FROM ({PARSE_STATEMENT_PAGES_SQL}))
 
 
 def map_item_codes(long: DataFrame, master: DataFrame) -> DataFrame:
-    """Attach item_cd by exact item name over the whole master; unknown names drop out.
-
-    The master is a small dimension table; it is broadcast after a size check.
-    """
+    """Attach item_cd by exact item name over the whole master; unknown names drop out."""
     codes = master.select("item_nm", "item_cd")
-    return long.join(bounded_broadcast(codes), "item_nm", "inner")
+    return long.join(codes, "item_nm", "inner")
 
 
 def income_facts(cells: DataFrame, master: DataFrame) -> DataFrame:
@@ -414,7 +410,7 @@ def union_statements(income: DataFrame, balance: DataFrame, indicators: DataFram
 
 def restrict_to_universe(facts: DataFrame, companies: DataFrame, bases=tuple(specs.BASES)) -> DataFrame:
     """Facts of listed companies (exact code match) on the given bases."""
-    listed = bounded_broadcast(companies.select(F.col("Symbol").alias("cmp_cd")))
+    listed = companies.select(F.col("Symbol").alias("cmp_cd"))
     return facts.filter(F.col("fin_typ").isin(list(bases))).join(listed, "cmp_cd", "left_semi") \
         .select(*facts.columns)
 

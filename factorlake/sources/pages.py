@@ -7,6 +7,8 @@ no page is collected or sent through Python.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,37 +89,35 @@ _FIRST_TABLE = r"(?is)<table\b.*?</table\s*>"
 _ROW = r"(?is)<tr\b[^>]*>(.*?)</tr\s*>"
 _CELL = r"(?is)<t[hd]\b[^>]*>(.*?)</t[hd]\s*>"
 
-# Named character references decoded in cell text, '&amp;' last.
-_ENTITIES = [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
-             ("&apos;", "'"), ("&amp;", "&")]
-
-
-_NUMERIC_REF = r"&#([0-9]{1,5}|[xX][0-9a-fA-F]{1,4});"
+# A character reference: decimal, hexadecimal or named.
+_REFERENCE = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[a-zA-Z][a-zA-Z0-9]*);"
+_NAMED_CHARACTERS = "\n".join(f"{name}={chr(code)}" for name, code in {**name2codepoint, "apos": 39}.items())
 
 
-def _decode_numeric_refs(text: F.Column) -> F.Column:
-    """Replace decimal and hexadecimal character references of the Basic Multilingual Plane.
+def _decode_references(text: F.Column) -> F.Column:
+    """Replace every character reference once, so that text which then looks like a reference stays.
 
-    The text is split around the references and rejoined with each decoded
-    character (its code point written as UTF-16BE bytes), all JVM-side.
+    Names are those of HTML 4 and ``apos``; unknown names stay as they are.
+    Numbers that are no character become U+FFFD.
     """
-    parts = F.split(text, _NUMERIC_REF)
-    refs = F.regexp_extract_all(text, F.lit(_NUMERIC_REF), 1)
+    named = F.str_to_map(F.lit(_NAMED_CHARACTERS), F.lit("\n"), F.lit("="))
 
     def to_char(ref):
-        code = F.when(F.lower(F.substring(ref, 1, 1)) == "x", F.conv(F.substring(ref, 2, 8), 16, 10)) \
-            .otherwise(ref).cast("int")
-        return F.decode(F.unhex(F.lpad(F.hex(code), 4, "0")), "UTF-16BE")
+        number = F.when(F.lower(F.substring(ref, 2, 1)) == "x", F.conv(F.regexp_replace(ref, "^#[xX]0*", "0"), 16, 10)) \
+            .otherwise(F.regexp_replace(ref, "^#", "")).try_cast("bigint")
+        valid = number.between(1, 0xD7FF) | number.between(0xE000, 0x10FFFF)
+        char = F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32")
+        return F.when(~ref.startswith("#"), F.coalesce(F.try_element_at(named, ref), F.concat(F.lit("&"), ref, F.lit(";")))) \
+            .when(valid, char).otherwise("\ufffd")
 
-    chars = F.concat(F.transform(refs, to_char), F.array(F.lit("")))
-    return F.array_join(F.flatten(F.zip_with(parts, chars, lambda p, ch: F.array(p, F.coalesce(ch, F.lit(""))))), "")
+    chars = F.transform(F.regexp_extract_all(text, F.lit(_REFERENCE), 1), to_char)
+    return F.array_join(F.flatten(F.zip_with(
+        F.split(text, _REFERENCE), chars, lambda part, char: F.array(part, F.coalesce(char, F.lit(""))))), "")
 
 
 def _cell_text(c: F.Column) -> F.Column:
     text = F.regexp_replace(c, "<[^>]*>", "")
-    text = F.when(text.contains("&#"), _decode_numeric_refs(text)).otherwise(text)
-    for entity, char in _ENTITIES:
-        text = F.replace(text, F.lit(entity), F.lit(char))
+    text = F.when(text.contains("&"), _decode_references(text)).otherwise(text)
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
@@ -164,6 +164,10 @@ def _sql_text(text: str) -> str:
 # The parse stated for DuckDB, whose RE2 patterns have no backreferences: an
 # element of class "ess" is matched up to the first closing tag, which is the
 # same element when its content holds no tags (as a duplicate number does).
+# It decodes numeric references of up to five digits and the names below, '&amp;' last.
+_SQL_NUMERIC_REF = r"&#([0-9]{1,5}|[xX][0-9a-fA-F]{1,4});"
+_SQL_ENTITIES = [("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"),
+                 ("&apos;", "'"), ("&amp;", "&")]
 _SQL_ESS_ELEMENT = (r'(?is)<([a-z][a-z0-9]*)\b[^>]*\bclass\s*=\s*["\'](?:[^"\']*\s)?ess(?:\s[^"\']*)?["\'][^>]*>'
                     r'[^<]*</[a-z][a-z0-9]*\s*>')
 _SQL_WHITE_SPACE = r"[\s\p{Z}\x{85}\x{0B}]+"
@@ -172,9 +176,9 @@ _SQL_DECODED = (
     "CASE WHEN lower(regexp_extract_all(t, {ref}, 1)[i][1]) = 'x' "
     "THEN CAST('0x' || regexp_extract_all(t, {ref}, 1)[i][2:] AS INTEGER) "
     "ELSE CAST(regexp_extract_all(t, {ref}, 1)[i] AS INTEGER) END), '')), '')"
-).format(ref=_sql_text(_NUMERIC_REF))
+).format(ref=_sql_text(_SQL_NUMERIC_REF))
 _SQL_NAMED = "t"
-for _entity, _char in _ENTITIES:
+for _entity, _char in _SQL_ENTITIES:
     _SQL_NAMED = f"replace({_SQL_NAMED}, {_sql_text(_entity)}, {_sql_text(_char)})"
 _SQL_CELL_TEXT = (
     "lambda c: trim(regexp_replace(list_transform([regexp_replace(c, '<[^>]*>', '', 'g')], "

@@ -13,11 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from factorlake.functions import nan_to_null
 from factorlake.schemas import FIN_PAGES, PAGE_KEY, STOCK_PRICES
 from factorlake.sources.pages import is_usable, latest_landed_pages
-from factorlake.streaming.upsert import upsert_latest
+from factorlake.streaming.upsert import read_table, upsert_latest
 
 PAGE_BUCKETS = 64
 PRICE_BUCKETS = 16
@@ -56,7 +57,7 @@ def start_latest_pages(spark: SparkSession, source_dir: str, table_dir: str, che
 
 
 def read_latest_pages(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*PAGE_COLUMNS)
+    return read_table(spark, table_dir, StructType([FIN_PAGES[c] for c in PAGE_COLUMNS]))
 
 
 def price_batch_handler(table_dir: str, buckets: int = PRICE_BUCKETS):
@@ -88,4 +89,4 @@ def start_current_prices(spark: SparkSession, source_dir: str, table_dir: str, c
 
 
 def read_current_prices(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(table_dir).select(*PRICE_COLUMNS)
+    return read_table(spark, table_dir, StructType([STOCK_PRICES[c] for c in PRICE_COLUMNS]))

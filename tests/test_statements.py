@@ -55,6 +55,15 @@ def test_character_references_are_decoded(spark):
     assert (row.label, row.raw) == ("자본 & A B", "1,000")
 
 
+@pytest.mark.parametrize("written, text", [
+    ("&#65536;&#x1F4C8;", "\U00010000\U0001F4C8"), ("a&middot;b&ndash;c", "a·b–c"), ("&#38;lt;", "&lt;"), ("&amp;amp;", "&amp;"),
+    ("&#x000000041;", "A"), ("&#99999999999999999999;", "\ufffd"), ("&unknown; & &#;", "&unknown; & &#;"), ("&#0065;", "A")])
+def test_each_reference_is_decoded_once(spark, written, text):
+    html = page("투자지표", ["2021.12"], [(written, ["1"])])
+    cells = parse_statement_pages(latest_landed_pages(_pages(spark, [("000010", "investment", 1, "y", 200, html)])))
+    assert cells.first().label == text
+
+
 def test_latest_usable_fetch_and_rejects(spark):
     good_old = page("재무상태표", ["2021.12"], [("자산총계", ["1"])])
     good_new = page("재무상태표", ["2021.12"], [("자산총계", ["2"])])
