@@ -2,16 +2,28 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Common licence notices, by SPDX identifier.
+#: Standard file headers and whole texts, in files named after the SPDX
+#: identifier (`MIT.txt`, `GPL-3.0.header.txt`), without copyright lines.
+TEXTS = Path(__file__).with_name("licenses")
+
+#: Common one-line notices, by SPDX identifier.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
@@ -55,52 +67,88 @@ def template_bands(templates: DataFrame) -> DataFrame:
 
 
 def default_templates(documents: DataFrame) -> DataFrame:
-    """`NOTICES` as a table (license_id, text)."""
-    return documents.sparkSession.createDataFrame(NOTICES, "license_id string, text string")
+    """`NOTICES` and the files in `TEXTS` as a table (license_id, text)."""
+    texts = [(file.name.removesuffix(".txt").removesuffix(".header"), file.read_text("utf-8")) for file in sorted(TEXTS.glob("*.txt"))]
+    return documents.sparkSession.createDataFrame(NOTICES + texts, "license_id string, text string")
+
+
+def with_rivals(templates: DataFrame) -> DataFrame:
+    """All templates of a licence in one row: (license_id, variants of (wanted, rivals)).
+
+    Rivals are templates of other licences that share at least half of the
+    shingles, such as another version's header, or that hold all of them, such
+    as a whole text that names the other licence.  `own` are the shingles that
+    only the template has, `other` those that only the rival has.
+    """
+    sets = templates.select("license_id", F.array_distinct("shingles").alias("wanted")).distinct()
+    rivals = sets.toDF("rival_id", "rival")
+    shared = F.size(F.array_intersect("wanted", "rival"))
+    alike = (2 * shared >= F.greatest(F.size("wanted"), F.size("rival"))) | (shared == F.size("wanted"))
+    close = (F.col("license_id") != F.col("rival_id")) & alike
+    rival = F.struct(F.array_except("wanted", "rival").alias("own"), F.array_except("rival", "wanted").alias("other"), F.size("rival").alias("size"))
+    paired = sets.join(F.broadcast(rivals), close, "left").select("license_id", "wanted", F.when(F.col("rival").isNotNull(), rival).alias("rival"))
+    variants = paired.groupBy("license_id", "wanted").agg(F.collect_list("rival").alias("rivals"))
+    return variants.groupBy("license_id").agg(F.collect_list(F.struct("wanted", "rivals")).alias("variants"))
 
 
 def scan_licenses(documents: DataFrame, templates: DataFrame | None = None, containment: float = 0.8) -> DataFrame:
-    """Find the licence templates that each document contains.
+    """Find the licences whose templates each document contains.
 
     MinHash bands over overlapping windows of the whole text retrieve
-    templates (license_id, text; `NOTICES` by default).  A template counts as
-    found if the document contains at least `containment` of its distinct
-    3-word shingles.  Words are runs of letters and digits; case and marks
-    do not matter.
+    templates (license_id, text; by default `NOTICES` and `TEXTS`); a licence
+    may have several.  A template counts as found if the document contains at
+    least `containment` of its distinct 3-word shingles.  Where licences differ
+    in a few words only, one gives way to another that the document matches in
+    more shingles, unless the document also holds what sets it apart.  Words
+    are runs of letters and digits; case and marks do not matter.
 
     Returns (doc_id, license_id, n_shingles, n_found, containment), one row per
-    document row and template found, with doc_id null where the document has
-    none.  Null and empty texts hold no licence.  Templates of fewer than 5
-    words are too short to be told from ordinary text and are refused.  The
-    templates are a fixed list of up to a few hundred; every task holds their
-    band values.
+    document row and licence found, for its best template, with doc_id null
+    where the document has none.  Null and empty texts hold no licence.
+    Templates of fewer than 5 words are too short to be told from ordinary text
+    and are refused.  The templates are a fixed list of up to a few hundred;
+    every task holds them.
     """
     templates = templates if templates is not None else default_templates(documents)
     templates = templates.withColumn("words", words_of("text")).withColumn("shingles", shingles_of("words"))
     short = [row[0] for row in templates.where(F.size("words") < ANCHOR).select("license_id").limit(5).collect()]
     if short:
         raise ValueError(f"templates of fewer than {ANCHOR} words: {short}")
-    known = template_bands(templates).collect()
-    if not known:
-        known = [("", band, 0) for band in range(BANDS)]  # an empty list of templates finds nothing
+    owners = {}
+    for license_id, _, value in template_bands(templates).collect():
+        owners.setdefault(value, set()).add(license_id)
+    names = sorted(set().union(*owners.values())) or [""]
+    number = {name: i for i, name in enumerate(names)}
+    owners = owners or {0: {""}}  # an empty list of templates finds nothing
 
     shingled = documents.select("doc_id", words_of("text").alias("words")).select("doc_id", shingles_of("words").alias("shingles"))
     shingled = shingled.select("doc_id", "shingles", *(band_hashes("shingles", b).alias(f"band{b}") for b in range(BANDS)))
     starts = F.sequence(F.lit(0), F.size("shingles"), F.lit(WINDOW - ANCHOR + 1))
 
-    def retrieve(band: int) -> Column:
-        """Templates that share the band's value with a window of the text."""
-        owners = {}
-        for license_id, _, value in (row for row in known if row[1] == band):
-            owners.setdefault(value, []).append(license_id)
-        minima = F.transform(starts, lambda i: F.least(*(F.get(f"band{band}", i + k) for k in range(WINDOW - SHINGLE + 1))))
-        by_value = F.create_map(*(F.lit(x) for pair in owners.items() for x in pair))
-        return F.flatten(F.transform(F.array_intersect(minima, F.lit(list(owners))), lambda value: by_value[value]))
-
-    retrieved = F.array_distinct(F.concat(*map(retrieve, range(BANDS))))
-    found = shingled.select("doc_id", "shingles", F.explode(retrieved).alias("license_id"))
-    wanted = F.broadcast(templates.select("license_id", F.array_distinct("shingles").alias("wanted")))
-    held = F.size(F.array_intersect("wanted", "shingles"))
-    return (found.join(wanted, "license_id")
-            .select("doc_id", "license_id", F.size("wanted").alias("n_shingles"), held.alias("n_found"), (held / F.size("wanted")).alias("containment"))
-            .where(F.col("containment") >= containment))
+    def minima(band: int) -> Column:
+        """MinHash values of the text's windows in the band."""
+        return F.transform(starts, lambda i: F.least(*(F.get(f"band{band}", i + k) for k in range(WINDOW - SHINGLE + 1))))
+
+    shingled = shingled.select("doc_id", "shingles", F.concat(*map(minima, range(BANDS))).alias("minima"))
+    known = F.expr(f"filter(minima, v -> v in ({', '.join(f'{value}L' for value in owners)}))")
+    by_value = F.expr(f"map({', '.join(f'{value}L, array({str([number[i] for i in ids])[1:-1]})' for value, ids in owners.items())})")
+    retrieved = F.array_distinct(F.flatten(F.transform(F.array_distinct(known), lambda value: by_value[value])))
+    found = shingled.select("doc_id", "shingles", F.explode(retrieved).alias("number"))
+    found = found.select("doc_id", "shingles", F.get(F.lit(names), F.col("number")).alias("license_id"))
+
+    def held(wanted: Column) -> Column:
+        return F.size(F.array_intersect(wanted, F.col("shingles")))
+
+    def gives_way(template: Column, rival: Column) -> Column:
+        own, other = held(rival["own"]), held(rival["other"])
+        return ((own < other) & (own < F.greatest(F.lit(1), containment * F.size(rival["own"])))
+                & (held(template["wanted"]) - own + other >= containment * rival["size"]))
+
+    complete = F.filter("variants", lambda t: held(t["wanted"]) / F.size(t["wanted"]) >= containment)
+    standing = F.filter(complete, lambda t: ~F.exists(t["rivals"], lambda rival: gives_way(t, rival)))
+    results = F.transform(standing, lambda t: F.struct(
+        (held(t["wanted"]) / F.size(t["wanted"])).alias("containment"), F.size(t["wanted"]).alias("n_shingles"), held(t["wanted"]).alias("n_found")))
+    best = F.slice(F.sort_array(results, asc=False), 1, 1)
+    return (found.join(F.broadcast(with_rivals(templates)), "license_id")
+            .select("doc_id", "license_id", F.explode(best).alias("best"))
+            .select("doc_id", "license_id", "best.n_shingles", "best.n_found", "best.containment"))

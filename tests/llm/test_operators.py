@@ -96,6 +96,17 @@ def test_license_notices_are_found_by_containment(spark):
     assert sorted(found) == [(i, name) for i, (name, _) in enumerate(license_scan.NOTICES)]
 
 
+def test_whole_licences_and_headers_are_told_apart(spark):
+    texts = {file.name: file.read_text() for file in license_scan.TEXTS.glob("*.txt")}
+    texts["both.txt"] = texts["BSD-2-Clause.txt"] + prose(1, 50) + " " + texts["MIT.txt"]
+    documents = spark.createDataFrame([(name, f"{prose(2, 30)} {text} {prose(3, 30)}") for name, text in texts.items()], "doc_id string, text string")
+    found = {}
+    for name, license_id in collected(license_scan.scan_licenses(documents).select("doc_id", "license_id")):
+        found.setdefault(name, []).append(license_id)
+    assert sorted(found.pop("both.txt")) == ["BSD-2-Clause", "MIT"]
+    assert found == {name: [name.removesuffix(".txt").removesuffix(".header")] for name in texts if name != "both.txt"}
+
+
 def test_packing_keeps_every_token_once(documents):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
