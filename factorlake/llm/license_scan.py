@@ -34,9 +34,13 @@ SHINGLE = 3
 #: words begin every WINDOW - ANCHOR + 1 words, so that each passage of a text
 #: lies whole in one of them.  The two then share 3 of at most 4 shingles; with
 #: a similarity of 3/4 and BANDS bands of one MinHash value, they collide with
-#: a probability of 1 - (1/4) ** 4, over 99.6 %, for every passage.
-ANCHOR, WINDOW, BANDS = 5, 6, 4
-ANCHORS_PER_TEMPLATE = 4
+#: a probability of 1 - (1/4) ** 8, over 99.998 %, for every passage.
+ANCHOR, WINDOW, BANDS = 5, 6, 8
+#: Passages of a template that has enough words.  Longer templates have more,
+#: up to the root of their number of words: an edited word spoils 3 shingles and
+#: 5 of the places where a passage may begin, so a text that keeps 4/5 of the
+#: shingles keeps about 2/3 of the passages.
+LEAST_ANCHORS = 4
 
 
 def words_of(text: str) -> Column:
@@ -51,19 +55,19 @@ def shingles_of(words: str) -> Column:
         *(F.get(F.col(words), i + k) for k in range(SHINGLE))))).otherwise(F.array().cast("array<long>"))
 
 
-def band_hashes(shingles: str, band: int) -> Column:
-    """Hashes of all shingles in one band; the smallest of a window is its MinHash value there."""
-    return F.transform(shingles, lambda s: F.xxhash64(s, F.lit(band)))
+def band_values(shingles: Column) -> Column:
+    """MinHash values of a window's shingles, one for each band."""
+    return F.array(*(F.array_min(F.transform(shingles, lambda s: F.xxhash64(s, F.lit(band)))) for band in range(BANDS)))
 
 
-def template_bands(templates: DataFrame) -> DataFrame:
-    """Band values of the passages that stand for each template: (license_id, band, value)."""
-    step = F.greatest(F.lit(1), F.floor((F.size("words") - ANCHOR) / (ANCHORS_PER_TEMPLATE - 1))).cast("int")
+def template_passages(templates: DataFrame) -> DataFrame:
+    """Shingles and band values of the passages that stand for each template: (license_id, passage, bands)."""
+    anchors = F.greatest(F.lit(LEAST_ANCHORS), F.ceil(F.sqrt(F.size("words"))))
+    step = F.greatest(F.lit(1), F.floor((F.size("words") - ANCHOR) / (anchors - 1))).cast("int")
     starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size("words") - ANCHOR + 1), step)
     passages = templates.select("license_id", F.explode(starts).alias("start"), "shingles")
-    passages = passages.withColumn("passage", F.slice("shingles", F.col("start"), F.lit(ANCHOR - SHINGLE + 1)))
-    bands = F.array(*(F.struct(F.lit(b).alias("band"), F.array_min(band_hashes("passage", b)).alias("value")) for b in range(BANDS)))
-    return passages.select("license_id", F.explode(bands).alias("b")).select("license_id", "b.*").distinct()
+    passages = passages.select("license_id", F.slice("shingles", F.col("start"), F.lit(ANCHOR - SHINGLE + 1)).alias("passage"))
+    return passages.select("license_id", "passage", band_values(F.col("passage")).alias("bands"))
 
 
 def default_templates(documents: DataFrame) -> DataFrame:
@@ -114,25 +118,27 @@ def scan_licenses(documents: DataFrame, templates: DataFrame | None = None, cont
     short = [row[0] for row in templates.where(F.size("words") < ANCHOR).select("license_id").limit(5).collect()]
     if short:
         raise ValueError(f"templates of fewer than {ANCHOR} words: {short}")
-    owners = {}
-    for license_id, _, value in template_bands(templates).collect():
-        owners.setdefault(value, set()).add(license_id)
+    owners, hints = {}, {0}
+    for license_id, passage, bands in template_passages(templates).collect():
+        hints.update(passage)
+        for value in bands:
+            owners.setdefault(value, set()).add(license_id)
     names = sorted(set().union(*owners.values())) or [""]
     number = {name: i for i, name in enumerate(names)}
     owners = owners or {0: {""}}  # an empty list of templates finds nothing
 
     shingled = documents.select("doc_id", words_of("text").alias("words")).select("doc_id", shingles_of("words").alias("shingles"))
-    shingled = shingled.select("doc_id", "shingles", *(band_hashes("shingles", b).alias(f"band{b}") for b in range(BANDS)))
-    starts = F.sequence(F.lit(0), F.size("shingles"), F.lit(WINDOW - ANCHOR + 1))
 
-    def minima(band: int) -> Column:
-        """MinHash values of the text's windows in the band."""
-        return F.transform(starts, lambda i: F.least(*(F.get(f"band{band}", i + k) for k in range(WINDOW - SHINGLE + 1))))
-
-    shingled = shingled.select("doc_id", "shingles", F.concat(*map(minima, range(BANDS))).alias("minima"))
+    # A window can only share a value with a passage if it holds one of the passage's shingles, so the others are left out.
+    hinted = F.expr(f"filter(sequence(0, size(shingles)), i -> get(shingles, i) in ({', '.join(f'{hint}L' for hint in hints)}))")
+    span, step = WINDOW - SHINGLE + 1, WINDOW - ANCHOR + 1
+    starts = F.array_distinct(F.flatten(F.transform(hinted, lambda i: F.filter(
+        F.sequence(F.greatest(F.lit(0), i - (span - 1)), i), lambda start: start % step == 0))))
+    values = F.flatten(F.transform(starts, lambda start: band_values(F.slice("shingles", start + 1, F.lit(span)))))
+    shingled = shingled.select("doc_id", "shingles", F.array_distinct(values).alias("minima"))
     known = F.expr(f"filter(minima, v -> v in ({', '.join(f'{value}L' for value in owners)}))")
     by_value = F.expr(f"map({', '.join(f'{value}L, array({str([number[i] for i in ids])[1:-1]})' for value, ids in owners.items())})")
-    retrieved = F.array_distinct(F.flatten(F.transform(F.array_distinct(known), lambda value: by_value[value])))
+    retrieved = F.array_distinct(F.flatten(F.transform(known, lambda value: by_value[value])))
     found = shingled.select("doc_id", "shingles", F.explode(retrieved).alias("number"))
     found = found.select("doc_id", "shingles", F.get(F.lit(names), F.col("number")).alias("license_id"))
 

@@ -107,6 +107,13 @@ def test_whole_licences_and_headers_are_told_apart(spark):
     assert found == {name: [name.removesuffix(".txt").removesuffix(".header")] for name in texts if name != "both.txt"}
 
 
+def test_edited_licence_is_found_by_what_is_left(spark):
+    words = (license_scan.TEXTS / "MIT.txt").read_text().split()
+    words[2::54] = ["edited"] * len(words[2::54])
+    found = license_scan.scan_licenses(spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string"))
+    assert [r[:2] for r in collected(found)] == [(1, "MIT")]
+
+
 def test_packing_keeps_every_token_once(documents):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
