@@ -85,7 +85,7 @@ def shingle_frequencies(documents: DataFrame, size: int) -> np.ndarray:
 def document_pivots(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Set size, set digest and region pivots of every document (doc_id, n_shingles, digest, digest2, outline, pivots).
 
-    Of equal sets in one task only the first carries pivots.
+    Of equal sets in one task only the first with a doc_id carries pivots.
     """
     order = np.log2(shingle_frequencies(documents, size).astype(np.float32) + 1) * 2000
     order = documents.sparkSession.sparkContext.broadcast(order.astype(np.uint16))
@@ -94,13 +94,13 @@ def document_pivots(documents: DataFrame, size: int, percent: int) -> DataFrame:
         seen = set()
         for batch in text_slices(batches):
             sizes, digests, outlines, keys = [], [], [], []
-            for shingles in shingle_sets(batch["text"], size):
+            for named, shingles in zip(batch["doc_id"].is_valid().to_pylist(), shingle_sets(batch["text"], size)):
                 n = len(shingles)
                 digest = hashlib.md5(shingles.tobytes()).digest()
                 sizes.append(n)
                 digests.append(digest)
                 outlines.append(outline(shingles) if n else b"")
-                if digest in seen or not n:
+                if not named or digest in seen or not n:
                     keys.append(shingles[:0].view(np.int64))
                     continue
                 seen.add(digest)

@@ -58,6 +58,12 @@ def test_near_duplicates_match_brute_force(documents):
     assert jaccard_join.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_copy_without_id_hides_no_near_duplicate(spark):
+    base = prose(1, 60)
+    rows = spark.createDataFrame([(None, base), (1, base), (2, base + " kabis")], "doc_id long, text string").coalesce(1)
+    assert {r[0]: r[2] for r in collected(jaccard_join.near_duplicates(rows, 3, 90))} == {None: None, 1: 1, 2: 1}
+
+
 def test_outlines_never_rule_out_a_close_pair():
     rng = np.random.default_rng(0)
     for n in (1, 5, 400):
