@@ -13,8 +13,10 @@ from factorlake.llm.words import SPACED, hash_buffer, mix, text_buffer, window_h
 
 #: Labelled documents of each class that vote, on average.
 VOTERS_PER_CLASS = 2000
-FEATURES = 2048
-DIMENSIONS = 32
+#: Cells for the shapes of a text, and as many for its words.
+CELLS = 2048
+FEATURES = 2 * CELLS
+DIMENSIONS = 64
 NEIGHBOURS = 25
 #: Documents whose similarities are computed at once.
 BLOCK = 512
@@ -35,9 +37,10 @@ KINDS = _letters()
 def text_features(texts: pa.Array) -> np.ndarray:
     """Counts of hashed features, one row per text.
 
-    Features are word shapes (letters, capitals, digits and marks in order,
-    runs counted once), pairs of neighbouring shapes, and words that repeat
-    the word before.  An empty text has a feature of its own.
+    The first half are word shapes (letters, capitals, digits and marks in
+    order, runs counted once), pairs of neighbouring shapes, and words that
+    repeat the word before.  An empty text has a feature of its own there.  The
+    second half are the words themselves.
     """
     data, offsets = text_buffer(texts)
     words, bounds = hash_buffer(data, offsets, SPACED)
@@ -54,14 +57,25 @@ def text_features(texts: pa.Array) -> np.ndarray:
     cells = [(owner, shapes), (owner[1:][same], pairs[same]), (owner[1:][again], np.full(int(again.sum()), mix(np.uint64([1]))[0]))]
     empty = np.flatnonzero(np.diff(shape_bounds) == 0)
     cells.append((empty, np.full(len(empty), mix(np.uint64([2]))[0])))
-    place = np.concatenate([o * FEATURES + (h >> np.uint64(53)).astype(np.int64) for o, h in cells])
+    place = [o * FEATURES + (h >> np.uint64(53)).astype(np.int64) for o, h in cells]
+    place = np.concatenate([*place, owner * FEATURES + CELLS + (words >> np.uint64(53)).astype(np.int64)])
     return np.bincount(place, minlength=len(texts) * FEATURES).reshape(-1, FEATURES).astype(np.float32)
 
 
 def _weighted(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Square roots of the features' shares of a text, weighted and scaled to length 1."""
-    rows = np.sqrt(counts / np.maximum(counts.sum(1, keepdims=True), 1)) * weights
-    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
+    """Square roots of the features' counts, weighted, with shapes and words scaled to the same length."""
+    rows = (np.sqrt(counts) * weights).reshape(len(counts), 2, CELLS)
+    rows /= np.maximum(np.linalg.norm(rows, axis=2, keepdims=True), 1e-12)
+    return rows.reshape(len(counts), FEATURES)
+
+
+def _main_directions(vectors: np.ndarray) -> np.ndarray:
+    """The first right singular vectors, by repeated projection, which needs no square matrix of all features."""
+    basis = np.random.default_rng(0).normal(size=(FEATURES, 2 * DIMENSIONS)).astype(np.float32)
+    for _ in range(12):
+        basis = np.linalg.qr(vectors.T @ (vectors @ basis))[0]
+    turn = np.linalg.svd(vectors @ basis, full_matrices=False)[2]
+    return basis @ turn[:DIMENSIONS].T
 
 
 def train(labelled: DataFrame) -> dict:
@@ -86,8 +100,7 @@ def train(labelled: DataFrame) -> dict:
     counts = np.array([np.frombuffer(f, np.uint16) for f in rows["features"]], np.float32).reshape(-1, FEATURES)
     weights = np.log((len(counts) + 1) / ((counts > 0).sum(0) + 1)).astype(np.float32) + np.float32(0.1)
     vectors = _weighted(counts, weights)
-    _, basis = np.linalg.eigh((vectors.T @ vectors).astype(float))
-    basis = basis[:, ::-1][:, :DIMENSIONS].astype(np.float32)
+    basis = _main_directions(vectors)
     return {"weights": weights, "basis": basis, "voters": _latent(vectors, basis), "good": rows["quality"].to_numpy(np.float32)}
 
 

@@ -177,6 +177,16 @@ def test_languages_and_quality_on_held_out_documents(spark, data_dir):
     assert found.where("held_out").agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.95
 
 
+def test_quality_depends_on_the_words(spark):
+    # Made-up prose and keyword spam of the same shape.
+    good, bad = "river stone morning walked slowly garden letter window".split(), "casino bonus cheap pills winner credit loans discount".split()
+    rng = np.random.default_rng(1)
+    rows = [(i, " ".join(rng.choice((bad, good)[i % 2], 60)), i % 2) for i in range(80)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    scored = quality.score_quality(documents.where("doc_id >= 60"), quality.train(documents.where("doc_id < 60")))
+    assert all((r.score > 0.9) == (r.quality == 1) and (r.score < 0.1) == (r.quality == 0) for r in scored.collect())
+
+
 def test_models_take_texts_without_words(spark):
     known = spark.createDataFrame([(1, "one two", "en", 1), (2, "eins zwei", "de", 0), (3, None, None, None)], "doc_id long, text string, lang string, quality int")
     model = language_id.train(known)
