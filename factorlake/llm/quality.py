@@ -92,12 +92,12 @@ def train(labelled: DataFrame) -> dict:
     def count(batches):
         for batch in text_slices(batches):
             counts = text_features(batch["text"])
-            yield pa.RecordBatch.from_arrays([batch["quality"].cast(pa.int32()), pa.array([c.tobytes() for c in counts.astype(np.uint16)], pa.binary())],
+            yield pa.RecordBatch.from_arrays([batch["quality"].cast(pa.int32()), pa.array([c.tobytes() for c in counts.astype(np.uint32)], pa.binary())],
                                              ["quality", "features"])
 
     rows = sample.select("quality", "text").mapInArrow(count, "quality int, features binary").toPandas()
     rows = rows.sort_values(["quality", "features"], ignore_index=True)
-    counts = np.array([np.frombuffer(f, np.uint16) for f in rows["features"]], np.float32).reshape(-1, FEATURES)
+    counts = np.array([np.frombuffer(f, np.uint32) for f in rows["features"]], np.float32).reshape(-1, FEATURES)
     weights = np.log((len(counts) + 1) / ((counts > 0).sum(0) + 1)).astype(np.float32) + np.float32(0.1)
     vectors = _weighted(counts, weights)
     basis = _main_directions(vectors)

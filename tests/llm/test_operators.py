@@ -187,6 +187,12 @@ def test_quality_depends_on_the_words(spark):
     assert all((r.score > 0.9) == (r.quality == 1) and (r.score < 0.1) == (r.quality == 0) for r in scored.collect())
 
 
+def test_a_word_counts_however_often_a_labelled_text_repeats_it(spark):
+    known = spark.createDataFrame([(1, "kabis " * 65_536, 1), (2, "12 34", 0)], "doc_id long, text string, quality int")
+    scored = quality.score_quality(spark.createDataFrame([(3, "kabis")], "doc_id long, text string"), quality.train(known))
+    assert scored.first()["score"] > 0.5
+
+
 def test_models_take_texts_without_words(spark):
     known = spark.createDataFrame([(1, "one two", "en", 1), (2, "eins zwei", "de", 0), (3, None, None, None)], "doc_id long, text string, lang string, quality int")
     model = language_id.train(known)
