@@ -33,11 +33,22 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, and one row of it."""
-    groups = jaccard_join.near_duplicates(docs.select("doc_id", "text"))
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.union(docs.where("doc_id is null")).select(docs.columns)
+    """Keep the first document of each group of near duplicates, and one row of it.
+
+    Rows that share a doc_id but not the text are documents of their own.
+    """
+    known = docs.where("doc_id is not null").withColumn("document", F.col("doc_id"))
+    digest = F.coalesce(F.md5(F.col("text").cast("binary")), F.lit(""))
+    clashes = known.groupBy("doc_id").agg(F.min(digest).alias("lo"), F.max(digest).alias("hi")).where("lo < hi")
+    if not clashes.isEmpty():  # number the documents in the order of their ids
+        known = known.withColumn("digest", digest).drop("document")
+        numbers = known.select("doc_id", "digest").distinct().orderBy("doc_id", "digest")
+        numbers = saved(numbers.withColumn("document", F.monotonically_increasing_id()), "document-numbers")
+        known = saved(known.join(numbers, ["doc_id", "digest"]), "numbered-documents")
+    groups = jaccard_join.near_duplicates(known.select(F.col("document").alias("doc_id"), "text"))
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("document")).distinct()
+    kept = known.join(first, "document", "left_semi").dropDuplicates(["document"])
+    return kept.select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

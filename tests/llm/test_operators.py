@@ -64,6 +64,14 @@ def test_copy_without_id_hides_no_near_duplicate(spark):
     assert {r[0]: r[2] for r in collected(jaccard_join.near_duplicates(rows, 3, 90))} == {None: None, 1: 1, 2: 1}
 
 
+def test_texts_that_share_an_id_are_deduplicated_apart(spark):
+    import corpus_pipeline
+    texts = [prose(i, 60) for i in range(3)]
+    rows = [(1, texts[0]), (2, texts[0] + " kabis"), (2, texts[1]), (2, texts[1]), (3, texts[2]), (3, texts[1] + " kabis"), (None, texts[0])]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert sorted(collected(kept), key=str) == sorted([rows[0], rows[2], rows[4], rows[6]], key=str)
+
+
 def test_outlines_never_rule_out_a_close_pair():
     rng = np.random.default_rng(0)
     for n in (1, 5, 400):
