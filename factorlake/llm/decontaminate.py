@@ -68,8 +68,6 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, size: int = 13, cu
     windows = saved(benchmark_windows(benchmark, size), "benchmark")
     scans = max(1, -(-windows.count() // WINDOWS_PER_SCAN))
     found = documents.select(columns)
-    if scans > 1 and cut:
-        raise ValueError(f"cutting needs a benchmark of at most {WINDOWS_PER_SCAN} windows")
     if scans == 1:
         return found.mapInArrow(_scanner(documents.sparkSession, windows, columns, cut), schema)
     raise_to = StructType(schema.fields + [StructField("hit_words", ArrayType(LongType()))])
@@ -77,9 +75,22 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, size: int = 13, cu
     for k in range(scans):
         part = windows.where(F.pmod("window", F.lit(scans)) == k)
         found = saved(found.mapInArrow(_scanner(documents.sparkSession, part, columns, False, True), raise_to), "passages")
+    if cut:  # only now are the hits of all scans known
+        found = found.mapInArrow(_cut_hits, found.schema)
     return found.drop("hit_words")
 
 
+def _cut_hits(batches):
+    """Remove the words listed in `hit_words` from the texts."""
+    for batch in text_slices(batches):
+        data, offsets = text_buffer(batch["text"])
+        bounds = hash_buffer(data, offsets, ALPHANUMERIC)[1]
+        hit = np.zeros(bounds[-1], bool)
+        for start, places in zip(bounds, batch["hit_words"].to_pylist()):
+            hit[np.array(places, np.int64) + start] = True
+        yield batch.set_column(batch.schema.get_field_index("text"), "text", _without(batch["text"], data, offsets, bounds, hit))
+
+
 def _scanner(spark, windows: DataFrame, columns: list[str], cut: bool, carry: bool = False):
     """The function that scans batches for `windows`; with `carry` it adds to the hits of earlier scans."""
     table = windows.orderBy("words", "window").toPandas()

@@ -101,6 +101,8 @@ def test_benchmark_passages_are_found_and_cut(spark, monkeypatch):
     assert collected(decontaminate.find_passages(documents, benchmark, cut=True).where("doc_id = 1").select("text")) == [("before  after",)]
     monkeypatch.setattr(decontaminate, "WINDOWS_PER_SCAN", 3)
     assert sorted(collected(decontaminate.find_passages(documents, benchmark).select("doc_id", "n_words", "n_hit", "items"))) == counts
+    cut = decontaminate.find_passages(documents, benchmark, cut=True).select("doc_id", "text", "n_hit")
+    assert sorted(collected(cut)) == [(1, "before  after", 20), (2, item[:30], 0), (3, None, 0), (4, "", 2)]
 
 
 def test_license_notices_are_found_by_containment(spark):
