@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from factorlake.llm import (chat, decontaminate, embedding_dedup, jaccard_join, language_id, license_scan, line_dedup,
-                            packing, quality, warc)
+                            packing, quality, resampling, spelling, url_filter, warc)
 
 TOKENIZER = "word_bpe_49k.json"
 
@@ -91,3 +91,18 @@ def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> Da
     """Documents after repeated lines are left to the first document that holds them."""
     kept = line_dedup.drop_repeated_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which pages the URL rules and the links between hosts block."""
+    return url_filter.judge_urls(table(spark, tables_dir, "pages"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The quarter of the documents drawn for being most like the benchmark's texts."""
+    return resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the documents with the spellings they vary, after one word in 199 lost a letter."""
+    return spelling.group_spellings(table(spark, tables_dir, "documents"), typos=199)
