@@ -76,7 +76,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learnt from the labelled ones."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = table(spark, tables_dir, "labels").where(~held_out()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    scored = quality.score_quality(documents, quality.train(documents.join(labels, "doc_id")))
+    scored = quality.score_quality(documents, quality.train(documents, labels))
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

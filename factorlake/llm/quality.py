@@ -78,16 +78,18 @@ def _main_directions(vectors: np.ndarray) -> np.ndarray:
     return basis @ turn[:DIMENSIONS].T
 
 
-def train(labelled: DataFrame) -> dict:
-    """Fit the latent space and place the voters, from rows (doc_id, text, quality).
+def train(documents: DataFrame, labels: DataFrame) -> dict:
+    """Fit the latent space and place the voters, from texts (doc_id, text) and labels (doc_id, quality).
 
-    About `VOTERS_PER_CLASS` documents of each class (quality 0 or 1), picked
-    by a hash of their ids, have their features counted in Spark; the driver
-    gets these counts only and decomposes them.
+    About `VOTERS_PER_CLASS` labels of each class (quality 0 or 1) are picked by
+    a hash of their ids before any text is read, so this small table goes to the
+    texts, and no text is shuffled.  Spark counts the features; the driver
+    gets the counts of the voters only and decomposes them.
     """
-    labelled = labelled.where("quality in (0, 1)")
-    share = labelled.groupBy("quality").agg((F.lit(VOTERS_PER_CLASS) / F.count("*")).alias("share"))
-    sample = labelled.join(F.broadcast(share), "quality").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    labels = labels.where("quality in (0, 1)").select("doc_id", "quality")
+    share = labels.groupBy("quality").agg((F.lit(VOTERS_PER_CLASS) / F.count("*")).alias("share"))
+    voters = labels.join(F.broadcast(share), "quality").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
+    sample = documents.select("doc_id", "text").join(F.broadcast(voters), "doc_id")
 
     def count(batches):
         for batch in text_slices(batches):

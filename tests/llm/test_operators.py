@@ -193,13 +193,13 @@ def test_quality_depends_on_the_words(spark):
     rng = np.random.default_rng(1)
     rows = [(i, " ".join(rng.choice((bad, good)[i % 2], 60)), i % 2) for i in range(80)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    scored = quality.score_quality(documents.where("doc_id >= 60"), quality.train(documents.where("doc_id < 60")))
+    scored = quality.score_quality(documents.where("doc_id >= 60"), quality.train(*[documents.where("doc_id < 60")] * 2))
     assert all((r.score > 0.9) == (r.quality == 1) and (r.score < 0.1) == (r.quality == 0) for r in scored.collect())
 
 
 def test_a_word_counts_however_often_a_labelled_text_repeats_it(spark):
     known = spark.createDataFrame([(1, "kabis " * 65_536, 1), (2, "12 34", 0)], "doc_id long, text string, quality int")
-    scored = quality.score_quality(spark.createDataFrame([(3, "kabis")], "doc_id long, text string"), quality.train(known))
+    scored = quality.score_quality(spark.createDataFrame([(3, "kabis")], "doc_id long, text string"), quality.train(known, known))
     assert scored.first()["score"] > 0.5
 
 
@@ -209,5 +209,5 @@ def test_models_take_texts_without_words(spark):
     odd = spark.createDataFrame([(1, None), (2, "12 !?"), (3, "zwei"), (4, "漢字")], "doc_id long, text string")
     assert [r[0] for r in collected(language_id.predict_language(odd, model).orderBy("doc_id").select("lang_pred"))] == ["und", "und", "de", "de"]
     assert {r[0] for r in collected(language_id.predict_language(odd, language_id.train(known.limit(0))).select("lang_pred"))} == {"und"}
-    assert all(0 <= r[0] <= 1 for r in collected(quality.score_quality(odd, quality.train(known)).select("score")))
-    assert {r[0] for r in collected(quality.score_quality(odd, quality.train(known.limit(0))).select("score"))} == {0.5}
+    assert all(0 <= r[0] <= 1 for r in collected(quality.score_quality(odd, quality.train(known, known)).select("score")))
+    assert {r[0] for r in collected(quality.score_quality(odd, quality.train(known.limit(0), known)).select("score"))} == {0.5}
