@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from factorlake.llm.components import connected_components
-from factorlake.llm.shared import array_parts, merged, saved, text_slices
+from factorlake.llm.shared import array_parts, merged, saved, text_slices, whole_groups
 from factorlake.llm.words import mix, shingle_sets
 
 #: Cells of the table of shingle frequencies, which only orders the pivots; 16 MB.
@@ -36,10 +36,8 @@ FREQUENCY_BITS = 22
 #: Bits of the filter that finds the documents to compare in the text scan; 4 MB.
 MEMBER_BITS = 25
 
-#: A region of up to so many documents compares its pairs at once.  The limit
-#: doubles with each level, so documents that share rare shingles but are far
-#: from each other end after a few levels.
-SMALL_REGION = 16
+#: A region of up to twice so many documents is compared in full by one task, on outlines.
+SMALL_REGION = 2048
 
 
 def _cells(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -179,45 +177,117 @@ def measure(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return measured.groupBy("a", "b").agg(F.min("distance").alias("distance"), F.max("linked").alias("linked"))
 
 
-def join_regions(regions: DataFrame, outlines: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame | None:
+def outline_matrix(outlines: pa.Array, width: int) -> np.ndarray:
+    """Outlines of at least `width` bytes as rows of 64-bit words, longer ones folded to that width."""
+    rows = np.empty((len(outlines), width // 8), np.uint64)
+    for k, outline in enumerate(outlines):
+        rows[k] = np.bitwise_xor.reduce(np.frombuffer(outline.as_buffer(), np.uint64).reshape(-1, width // 8), axis=0)
+    return rows
+
+
+def candidates(sizes: np.ndarray, components: np.ndarray, outlines: pa.Array, percent: int, most: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Pairs (a, b) of one region that may be close and are not connected yet, and whether more were left out.
+
+    The documents are in the order of their set sizes.  Of those that a document
+    may be close to, the `most` likely ones of each component are returned.
+    """
+    a, b, more = [], [], False
+    widths = pa.compute.binary_length(outlines).to_numpy()
+    ends = np.searchsorted(sizes, sizes * 100 // percent, "right")
+    for width in np.unique(widths):
+        first, last = np.searchsorted(widths, [width, width + 1])
+        end = int(ends[last - 1])
+        rows = outline_matrix(outlines[first:end], int(width))
+        for i in range(first, last):
+            others = slice(i + 1, ends[i])
+            apart = np.bitwise_count(rows[i + 1 - first:ends[i] - first] ^ rows[i - first]).sum(1, dtype=np.int64)
+            both = sizes[others] + sizes[i]
+            near = np.flatnonzero((components[others] != components[i]) & (100 * (both - apart) >= percent * (both + apart)))
+            if len(near) > most:
+                near = near[np.lexsort((apart[near], components[others][near]))]
+                starts = np.flatnonzero(np.diff(components[others][near], prepend=np.int64(-1 << 63)))
+                place = np.arange(len(near)) - np.repeat(starts, np.diff(starts, append=len(near)))
+                more |= bool((place >= most).any())
+                near = near[place < most]
+            a.append(np.full(len(near), i))
+            b.append(near + i + 1)
+    return np.concatenate(a), np.concatenate(b), more
+
+
+def compare_regions(members: DataFrame, outlines: DataFrame, percent: int, most: int) -> DataFrame:
+    """Candidates (region, a, b) of regions small enough for one task; see `candidates`.
+
+    A row without a and b tells that the region has more of them.
+    """
+    def compare(batches):
+        for groups in whole_groups(batches, "region"):
+            regions = groups["region"].to_numpy()
+            docs, sizes, components = (groups[c].to_numpy() for c in ("doc", "n", "component"))
+            edges = np.concatenate([[0], np.flatnonzero(np.diff(regions)) + 1, [len(regions)]]).tolist()
+            found = []
+            for lo, hi in zip(edges[:-1], edges[1:]):
+                a, b, more = candidates(sizes[lo:hi], components[lo:hi], groups["outline"][lo:hi], percent, most)
+                found.append(pa.table([np.full(len(a), regions[lo]), docs[lo:hi][a], docs[lo:hi][b]], ["region", "a", "b"]))
+                if more:
+                    found.append(pa.table([pa.array([regions[lo]]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], ["region", "a", "b"]))
+            yield from pa.concat_tables(found).combine_chunks().to_batches()
+
+    rows = members.select("region", "doc", "n", "component").join(outlines.select("doc", "outline"), "doc")
+    return (rows.select("region", "n", "doc", "component", "outline").repartition("region").sortWithinPartitions("region", "n")
+            .mapInArrow(compare, "region long, a long, b long"))
+
+
+def join_regions(regions: DataFrame, outlines: DataFrame, documents: DataFrame, size: int, percent: int,
+                 small_region: int = SMALL_REGION) -> DataFrame | None:
     """All components (node, component) of the links within the regions (region, doc, n)."""
     reach = 1 - percent / 100 + 1e-9
-    links = labels = None
+    regions = regions.withColumn("parent", F.lit(None).cast("long"))
+    labels = None
     for level in count():
-        small = SMALL_REGION << level
         if labels is None:
             labelled = regions.withColumn("component", F.col("doc"))
         else:
             labelled = regions.join(labels, regions["doc"] == labels["node"], "left").select(
-                "region", "doc", "n", F.coalesce("component", "doc").alias("component"))
+                *regions.columns, F.coalesce("component", "doc").alias("component"))
         open_regions = (labelled.groupBy("region")
                         .agg(F.count("*").alias("size"), F.min("component").alias("lo"), F.max("component").alias("hi"),
                              F.min(F.struct(F.xxhash64("doc", F.lit(level)), "doc")).getField("doc").alias("pivot"))
                         .where("lo < hi").drop("lo", "hi"))
         members = saved(labelled.join(open_regions, "region"), "regions")
         if members.isEmpty():
-            break
-        few = members.where(F.col("size") <= small).select("region", "doc", "n", "component")
-        other = few.toDF("region", "doc2", "n2", "component2")
-        compared = few.join(other, "region").where(
-            (F.col("doc") < F.col("doc2")) & (F.col("component") != F.col("component2"))
-            & (100 * F.least("n", "n2") >= percent * F.greatest("n", "n2"))).select("doc", "doc2", F.lit(percent / 100 - 1e-9))
-        many = members.where((F.col("size") > small) & (F.col("doc") != F.col("pivot")))
-        pairs = compared.union(many.select("doc", "pivot", F.lit(1 - 2 * reach))).toDF("a", "b", "least")
-        pairs = pairs.groupBy("a", "b").agg(F.min("least").alias("least"))
-        pairs = saved(may_be_close(pairs, outlines), "pairs")
-        members = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-        sets = saved(member_sets(documents, members, size), "sets")
-        measured = saved(measure(pairs, sets, percent), "distances")
+            return labels
+        # Every region first meets its pivot, which connects most copies; small ones are then compared in full.
+        small = F.lit(level > 0) & (F.col("size") <= 2 * small_region)
+        stuck = ~small & (F.col("size") > 0.8 * F.col("parent"))
+        split = members.where(~(small | F.coalesce(stuck, F.lit(False)))) if level else members
+
+        near = saved(compare_regions(members.where(small), outlines, percent, 4 ** level), "candidates")
+        spokes = split.where("doc <> pivot").select(F.col("doc").alias("a"), F.col("pivot").alias("b"), F.when(
+            F.col("size") > 2 * small_region, F.lit(1 - 2 * reach)).otherwise(F.lit(1 - reach)).alias("least"))
+        spokes = spokes.groupBy("a", "b").agg(F.min("least").alias("least"))
+        pairs = saved(may_be_close(spokes, outlines).union(near.where("a is not null").select("a", "b")).distinct(), "pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+        measured = saved(measure(pairs, saved(member_sets(documents, wanted, size), "sets"), percent), "distances")
         found = measured.where("linked").select("a", "b")
-        links = found if links is None else found.union(labels.select("node", "component"))
-        labels = connected_components(links)
-        placed = many.select("region", "doc", "n", "pivot").join(
-            measured.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), "distance"), ["doc", "pivot"], "left").withColumn("distance", F.coalesce("distance", F.lit(1.0)))
-        sides = F.array_compact(F.array(F.when(F.col("distance") <= 2 * reach, F.lit(0)), F.when(F.col("distance") > reach - 2e-9, F.lit(1))))
-        regions = placed.select(F.explode(sides).alias("side"), "region", "doc", "n").select(
-            F.xxhash64("region", "side").alias("region"), "doc", "n")
-    return labels
+        labels = connected_components(found if labels is None else found.union(labels.select("node", "component")))
+
+        # Small regions go on whole, those compared in full only if candidates are left.
+        whole = members.join(near.where("a is null").select("region"), "region", "left_semi")
+        whole = whole.union(split.where(F.col("size") <= 2 * small_region)).select("region", "doc", "n", "parent")
+        # The triangle inequality splits large ones; documents between the two sides are in both.
+        distance = measured.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), "distance")
+        placed = split.where((F.col("size") > 2 * small_region) & (F.col("doc") != F.col("pivot"))).join(distance, ["doc", "pivot"], "left")
+        apart = F.coalesce("distance", F.lit(1.0))
+        sides = F.array_compact(F.array(F.when(apart <= 2 * reach, F.lit(0)), F.when(apart > reach - 2e-9, F.lit(1))))
+        parts = placed.select("region", "doc", "n", F.col("size").alias("parent"), F.explode(sides).alias("side"))
+        # Where that separates nothing, every two blocks of the region meet.
+        blocks = F.ceil(F.col("size") / small_region).cast("int")
+        block = F.pmod(F.xxhash64("doc"), blocks).cast("int")
+        cells = members.where(stuck).select("region", "doc", "n", F.lit(None).cast("long").alias("parent"), block.alias("block"),
+                                            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+        parts = parts.select(F.xxhash64("region", "side").alias("region"), "doc", "n", "parent").union(
+            cells.select(F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")).alias("region"), "doc", "n", "parent"))
+        regions = saved(whole.union(parts), "parts")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -43,6 +43,22 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iter
             at = to
 
 
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int = 50_000) -> Iterator[pa.Table]:
+    """Join Arrow batches sorted by `key` into tables of about `rows` rows that hold each group whole."""
+    waiting, held = [], 0
+    for batch in batches:
+        waiting.append(batch)
+        held += batch.num_rows
+        if held >= rows:
+            table = pa.Table.from_batches(waiting).combine_chunks()
+            cut = pa.compute.index(table[key], table[key][-1]).as_py()  # the last group may go on
+            if cut:
+                yield table.slice(0, cut)
+            waiting, held = table.slice(cut).to_batches(), table.num_rows - cut
+    if held:
+        yield pa.Table.from_batches(waiting).combine_chunks()
+
+
 def array_parts(cells: np.ndarray) -> Iterator[pa.RecordBatch]:
     """The non-zero stretches of an array as rows (part, cells), for `merged`."""
     data = cells.view(np.uint8)
