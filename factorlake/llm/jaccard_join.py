@@ -23,7 +23,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlake.llm.components import connected_components
@@ -307,11 +307,15 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     same = known.where("n_shingles > 0").groupBy("digest", "digest2").agg(F.min("doc_id").alias("first"))
     classes = saved(known.where("n_shingles > 0").join(same, ["digest", "digest2"]).select("doc_id", "first").distinct(), "classes")
 
-    placed = known.select(F.explode("pivots").alias("region"), "doc_id", F.col("n_shingles").alias("n"))
-    shared = placed.groupBy("region").agg(F.min("doc_id").alias("lo"), F.max("doc_id").alias("hi")).where("lo < hi")
-    regions = (placed.join(shared.select("region"), "region").join(classes, "doc_id")
-               .select("region", F.col("first").alias("doc"), "n").distinct())
-    regions = saved(regions, "regions")
+    # One document stands for each shared shingle.  Near copies share many shingles but few such
+    # documents, so the documents it meets form one region, whatever shingles they share with it.
+    placed = known.select(F.explode("pivots").alias("shingle"), "doc_id", F.col("n_shingles").alias("n"))
+    same_shingle = Window.partitionBy("shingle")
+    chosen = F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id")).over(same_shingle)
+    met = (placed.select("doc_id", "n", chosen.getField("doc_id").alias("region"), F.min("doc_id").over(same_shingle).alias("lo"),
+                         F.max("doc_id").over(same_shingle).alias("hi"))
+           .where("lo < hi").select("region", "doc_id", "n").distinct())
+    regions = saved(met.join(classes, "doc_id").select("region", F.col("first").alias("doc"), "n").distinct(), "regions")
     outlines = known.where("n_shingles > 0").select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "outline")
     outlines = saved(outlines.join(regions.select("doc").distinct(), "doc", "left_semi"), "outlines")
     labels = join_regions(regions, outlines, documents, size, percent)
