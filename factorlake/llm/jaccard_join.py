@@ -190,8 +190,10 @@ def candidates(sizes: np.ndarray, components: np.ndarray, outlines: pa.Array, pe
 
     The documents are in the order of their set sizes.  Of those that a document
     may be close to, the `most` likely ones of each component are returned.
+    While all documents stand alone, they count as one component.
     """
     a, b, more = [], [], False
+    alone = len(np.unique(components)) == len(components)
     widths = pa.compute.binary_length(outlines).to_numpy()
     ends = np.searchsorted(sizes, sizes * 100 // percent, "right")
     for width in np.unique(widths):
@@ -204,8 +206,9 @@ def candidates(sizes: np.ndarray, components: np.ndarray, outlines: pa.Array, pe
             both = sizes[others] + sizes[i]
             near = np.flatnonzero((components[others] != components[i]) & (100 * (both - apart) >= percent * (both + apart)))
             if len(near) > most:
-                near = near[np.lexsort((apart[near], components[others][near]))]
-                starts = np.flatnonzero(np.diff(components[others][near], prepend=np.int64(-1 << 63)))
+                kinds = components[others] * (not alone)
+                near = near[np.lexsort((apart[near], kinds[near]))]
+                starts = np.flatnonzero(np.diff(kinds[near], prepend=np.int64(-1 << 63)))
                 place = np.arange(len(near)) - np.repeat(starts, np.diff(starts, append=len(near)))
                 more |= bool((place >= most).any())
                 near = near[place < most]
@@ -256,27 +259,23 @@ def join_regions(regions: DataFrame, outlines: DataFrame, documents: DataFrame,
         members = saved(labelled.join(open_regions, "region"), "regions")
         if members.isEmpty():
             return labels
-        # Every region first meets its pivot, which connects most copies; small ones are then compared in full.
-        small = F.lit(level > 0) & (F.col("size") <= 2 * small_region)
-        stuck = ~small & (F.col("size") > 0.8 * F.col("parent"))
-        split = members.where(~(small | F.coalesce(stuck, F.lit(False)))) if level else members
-
-        near = saved(compare_regions(members.where(small), outlines, percent, 4 ** level), "candidates")
-        spokes = split.where("doc <> pivot").select(F.col("doc").alias("a"), F.col("pivot").alias("b"), F.when(
-            F.col("size") > 2 * small_region, F.lit(1 - 2 * reach)).otherwise(F.lit(1 - reach)).alias("least"))
-        spokes = spokes.groupBy("a", "b").agg(F.min("least").alias("least"))
+        small = F.col("size") <= 2 * small_region
+        stuck = F.coalesce(~small & (F.col("size") > 0.8 * F.col("parent")), F.lit(False))
+        split = members.where(~small & ~stuck)
+
+        near = saved(compare_regions(members.where(small), outlines, percent, 2 * 4 ** level), "candidates")
+        spokes = split.where("doc <> pivot").select(F.col("doc").alias("a"), F.col("pivot").alias("b"), F.lit(1 - 2 * reach).alias("least"))
         pairs = saved(may_be_close(spokes, outlines).union(near.where("a is not null").select("a", "b")).distinct(), "pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
         measured = saved(measure(pairs, saved(member_sets(documents, wanted, size), "sets"), percent), "distances")
         found = measured.where("linked").select("a", "b")
         labels = connected_components(found if labels is None else found.union(labels.select("node", "component")))
 
-        # Small regions go on whole, those compared in full only if candidates are left.
-        whole = members.join(near.where("a is null").select("region"), "region", "left_semi")
-        whole = whole.union(split.where(F.col("size") <= 2 * small_region)).select("region", "doc", "n", "parent")
+        # Regions compared in full go on only if candidates are left.
+        whole = members.join(near.where("a is null").select("region"), "region", "left_semi").select("region", "doc", "n", "parent")
         # The triangle inequality splits large ones; documents between the two sides are in both.
         distance = measured.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), "distance")
-        placed = split.where((F.col("size") > 2 * small_region) & (F.col("doc") != F.col("pivot"))).join(distance, ["doc", "pivot"], "left")
+        placed = split.where("doc <> pivot").join(distance, ["doc", "pivot"], "left")
         apart = F.coalesce("distance", F.lit(1.0))
         sides = F.array_compact(F.array(F.when(apart <= 2 * reach, F.lit(0)), F.when(apart > reach - 2e-9, F.lit(1))))
         parts = placed.select("region", "doc", "n", F.col("size").alias("parent"), F.explode(sides).alias("side"))
@@ -290,7 +289,7 @@ def join_regions(regions: DataFrame, outlines: DataFrame, documents: DataFrame,
         regions = saved(whole.union(parts), "parts")
 
 
-def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, small_region: int = SMALL_REGION) -> DataFrame:
     """Group documents whose `size`-word shingle sets have a Jaccard similarity of `percent` or more.
 
     Returns (doc_id, n_shingles, component_id) for every row of `documents`
@@ -318,7 +317,7 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80) -> D
     regions = saved(met.join(classes, "doc_id").select("region", F.col("first").alias("doc"), "n").distinct(), "regions")
     outlines = known.where("n_shingles > 0").select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "outline")
     outlines = saved(outlines.join(regions.select("doc").distinct(), "doc", "left_semi"), "outlines")
-    labels = join_regions(regions, outlines, documents, size, percent)
+    labels = join_regions(regions, outlines, documents, size, percent, small_region)
 
     same_id = classes.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
     repeated = classes.groupBy("doc_id").agg(F.count("*").alias("texts")).where("texts > 1").select("doc_id")

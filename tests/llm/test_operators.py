@@ -211,3 +211,27 @@ def test_models_take_texts_without_words(spark):
     assert {r[0] for r in collected(language_id.predict_language(odd, language_id.train(known.limit(0))).select("lang_pred"))} == {"und"}
     assert all(0 <= r[0] <= 1 for r in collected(quality.score_quality(odd, quality.train(known, known)).select("score")))
     assert {r[0] for r in collected(quality.score_quality(odd, quality.train(known.limit(0), known)).select("score"))} == {0.5}
+
+
+def test_regions_of_any_size_keep_every_link(spark):
+    """Near copies just within and just beyond the threshold, in regions that fit a task and in split ones."""
+    rng = np.random.default_rng(9)
+    base = [f"w{i}" for i in range(300)]
+    texts = []
+    for _ in range(60):
+        words = list(base)
+        for at in rng.choice(300, rng.integers(2, 9), replace=False):
+            words[at] = f"x{rng.integers(1 << 30)}"
+        texts.append(words)
+    sets = [{tuple(w[i:i + 3]) for i in range(298)} for w in texts]
+    group = list(range(60))
+    for _ in range(60):
+        for i in range(60):
+            for j in range(60):
+                if 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j]):
+                    group[i] = group[j] = min(group[i], group[j])
+    assert 5 < len(set(group)) < 55
+    documents = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    for small in (jaccard_join.SMALL_REGION, 4):
+        found = jaccard_join.near_duplicates(documents, 3, 90, small_region=small)
+        assert [r.component_id for r in found.orderBy("doc_id").collect()] == group
