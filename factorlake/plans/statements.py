@@ -16,7 +16,7 @@ from factorlake.operators import statements as st
 from factorlake.schemas import FIN_FACTS
 from factorlake.session import fresh_dir
 from factorlake.sources import pages as pg
-from factorlake.sources import store
+from factorlake.sources import commits, store
 from factorlake.sources.tables import read_table
 
 FACT_TABLE_COLUMNS = [f.name for f in FIN_FACTS.fields]
@@ -94,16 +94,22 @@ def read_fact_table(spark: SparkSession, store_dir: str, version: str | None = N
     return spark.read.schema(FIN_FACTS).parquet(path).select(*FACT_TABLE_COLUMNS)
 
 
-def refresh_statements(spark: SparkSession, tables_dir: str, store_dir: str, run_date: str) -> str:
-    """Rebuild and store the fact tables; the previous version is the stored one, else the input table.
+def previous_facts(spark: SparkSession, tables_dir: str, store_dir: str, history: bool = True) -> DataFrame:
+    """The fact table before a rebuild: the stored one, else the input's (with `history`), else an empty one."""
+    if commits.committed_paths(spark, store_dir, "fin_facts"):
+        return commits.read_committed(spark, store_dir, "fin_facts", FIN_FACTS)
+    return stored_facts(spark, tables_dir) if history else spark.createDataFrame([], FIN_FACTS)
+
+
+def refresh_statements(spark: SparkSession, tables_dir: str, store_dir: str, run_date: str, history: bool = True) -> str:
+    """Rebuild and store the fact tables; see `previous_facts` for what the history comes from.
 
     The snapshot of the previous table and the page parse are independent,
     so they run as concurrent jobs; the snapshot is committed before the
     fact table is replaced.
     """
     root = store_dir.rstrip("/")
-    stored = store.read_current(spark, f"{root}/fin_facts", FIN_FACTS)
-    previous = stored.select(*FACT_TABLE_COLUMNS) if stored is not None else stored_facts(spark, tables_dir)
+    previous = previous_facts(spark, tables_dir, store_dir, history)
     with ThreadPoolExecutor(max_workers=2) as pool:
         snapshot = pool.submit(store.snapshot_table, spark, previous, f"{root}/fin_facts_snapshots",
                                run_date, FIN_FACTS)
@@ -279,6 +285,49 @@ def build_statements(spark: SparkSession, tables_dir: str, store_dir: str | None
     return read_fact_table(spark, store_dir, version)
 
 
+TERMS = ("q", "y", "ttm")
+
+
+def rebuild_term(spark: SparkSession, tables_dir: str, term: str = "ttm", store_dir: str | None = None,
+                 run_date: str | None = None) -> DataFrame:
+    """Rebuild the stored facts of one term from its pages; returns the whole fact table.
+
+    The new version holds the files of that term only.  The commit points to
+    the older files of the other terms, so their rows stay as they are,
+    and a rebuild that stops halfway changes nothing.
+    """
+    if term not in TERMS:
+        raise ValueError(f"unknown term {term!r}")
+    store_dir = (store_dir or fresh_dir(spark, "statements")).rstrip("/")
+    if not commits.committed_paths(spark, store_dir, "fin_facts"):  # the input's fact table is the first version
+        first = store.replace_table(stored_facts(spark, tables_dir), f"{store_dir}/fin_facts", partition_by=["term_typ"])
+        commits.commit_tables(spark, store_dir, {"fin_facts": first})
+    versions = commits.committed_versions(spark, store_dir)
+    previous = commits.read_committed(spark, store_dir, "fin_facts", FIN_FACTS).where(F.col("term_typ") == term)
+    previous = store.snapshot_table(spark, previous, f"{store_dir}/fin_facts_{term}_snapshots",
+                                    run_date or _dt.date.today().isoformat(), FIN_FACTS)
+
+    # Trailing-twelve-month balances are copies of the quarterly ones.
+    pages = pages_table(spark, tables_dir).where(
+        (F.col("term_typ") == term) | (F.lit(term == "ttm") & (F.col("term_typ") == "q") & (F.col("statement") == "balancesheet")))
+    cells = pg.grid_cells(pg.page_grid(pg.latest_landed_pages(pages)).checkpoint())
+    table = rebuilt_fact_table(cells, item_master(spark, tables_dir), listed_companies(spark, tables_dir), previous)
+    version = store.replace_table(table.where(F.col("term_typ") == term).select(*FACT_TABLE_COLUMNS), f"{store_dir}/fin_facts",
+                                  partition_by=["term_typ"])
+    older = versions.get("fin_facts")
+    parts = {f"fin_facts/term_typ={t}": versions.get(f"fin_facts/term_typ={t}", older) for t in TERMS}
+    commits.commit_tables(spark, store_dir, parts | {f"fin_facts/term_typ={term}": version})
+    return commits.read_committed(spark, store_dir, "fin_facts", FIN_FACTS)
+
+
+# The stored table before the job, with the chosen term's rows replaced by those of the full rebuild.
+REBUILD_TERM_SQL = f"""
+SELECT * FROM ({st.BUILD_STATEMENTS_SQL}) WHERE term_typ = 'ttm'
+UNION ALL
+SELECT fin_typ, term_typ, cmp_cd, item_cd, yymm, val, change_val, change_pct, freq FROM fin_facts WHERE term_typ <> 'ttm'
+"""
+
+
 def replace_table(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Replace a stored fact table in full with the de-duplicated facts; returns it read back."""
     target = f"{(store_dir or fresh_dir(spark, 'tables')).rstrip('/')}/fin_facts"

@@ -11,7 +11,7 @@ from factorlake.operators.valuation import NARROW_TYPES_SQL, narrow_types
 from factorlake.plans import valuation as val
 from factorlake.schemas import MULTIPLES, UPSIDE
 from factorlake.session import fresh_dir
-from factorlake.sources import store
+from factorlake.sources import commits, store
 
 UPSIDE_COLUMNS = ["date", "cmp_cd", "item_cd", "history_multiple", "upside", "value_q"]
 
@@ -137,27 +137,37 @@ def layout_by_date(spark: SparkSession, tables_dir: str, store_dir: str | None =
     return spark.read.schema(store.with_year(UPSIDE)).parquet(path).select(*UPSIDE_COLUMNS)
 
 
+def latest_day(spark: SparkSession, store_dir: str) -> str | None:
+    """The latest date of the upside table that lookups read."""
+    version = commits.committed_versions(spark, store_dir).get("upside")
+    stored = store.read_version(spark, f"{store_dir.rstrip('/')}/upside_by_date", version, store.with_year(UPSIDE))
+    latest = stored.agg(F.max("date")).first()[0] if stored is not None else None
+    return latest and latest.isoformat()
+
+
 def cross_section(spark: SparkSession, store_dir: str, date: str | None = None) -> DataFrame:
-    """Multiples, median band and upside of every company on one day, from the stored layouts."""
+    """Multiples, median band and upside of every company on one day, from the stored layouts.
+
+    Reads the last complete refresh, so a refresh that stopped halfway changes
+    nothing.  A store without a complete refresh is read at its newest versions.
+    """
     root = store_dir.rstrip("/")
+    versions = commits.committed_versions(spark, store_dir)
+    date = date or latest_day(spark, store_dir)
     if date is None:
-        stored = store.read_current(spark, f"{root}/upside_by_date", store.with_year(UPSIDE))
-        latest = stored.agg(F.max("date")).first()[0] if stored is not None else None
-        if latest is None:
-            return spark.createDataFrame([], "cmp_cd string, item_cd int, multiple float, "
-                                             "history_multiple float, upside float")
-        date = latest.isoformat()
-    up = store.read_by_date(spark, f"{root}/upside_by_date", date, UPSIDE).filter(F.col("value_q") == 0.5)
-    mult = store.read_by_date(spark, f"{root}/multiples_by_date", date, MULTIPLES)
+        return spark.createDataFrame([], "cmp_cd string, item_cd int, multiple float, history_multiple float, upside float")
+    up = store.read_by_date(spark, f"{root}/upside_by_date", date, UPSIDE, versions.get("upside")).filter(F.col("value_q") == 0.5)
+    mult = store.read_by_date(spark, f"{root}/multiples_by_date", date, MULTIPLES, versions.get("multiples"))
     return (up.join(mult.select("cmp_cd", "item_cd", "date", "multiple"), ["cmp_cd", "item_cd", "date"], "left")
             .select("cmp_cd", "item_cd", "multiple", "history_multiple", "upside"))
 
 
 def company_history(spark: SparkSession, store_dir: str, cmp_cd: str) -> DataFrame:
-    """One company's daily multiples, bands and upside from the by-company layouts."""
+    """One company's daily multiples, bands and upside from the by-company layouts of the last complete refresh."""
     root = store_dir.rstrip("/")
-    up = store.read_by_company(spark, f"{root}/upside_by_company", cmp_cd, UPSIDE)
-    mult = store.read_by_company(spark, f"{root}/multiples_by_company", cmp_cd, MULTIPLES)
+    versions = commits.committed_versions(spark, store_dir)
+    up = store.read_by_company(spark, f"{root}/upside_by_company", cmp_cd, UPSIDE, versions.get("upside"))
+    mult = store.read_by_company(spark, f"{root}/multiples_by_company", cmp_cd, MULTIPLES, versions.get("multiples"))
     return (up.join(mult.select("item_cd", "date", "multiple"), ["item_cd", "date"], "left")
             .select("date", "item_cd", "value_q", "multiple", "history_multiple", "upside")
             .orderBy("item_cd", "value_q", "date"))

@@ -158,9 +158,17 @@ def write_layouts(df: DataFrame, by_company: str, by_date: str, version: str) ->
             job.result()
 
 
-def read_by_company(spark: SparkSession, target: str, cmp_cd: str, schema: StructType | None = None) -> DataFrame:
+def read_version(spark: SparkSession, target: str, version: str | None, schema: StructType | None = None) -> DataFrame | None:
+    """One version of a stored table, by default the newest committed one."""
+    if version is None:
+        return read_current(spark, target, schema)
+    return _read_folder(spark, f"{target.rstrip('/')}/{VERSION_COL}={version}", schema)
+
+
+def read_by_company(spark: SparkSession, target: str, cmp_cd: str, schema: StructType | None = None,
+                    version: str | None = None) -> DataFrame:
     """Rows of one company from a by-company layout (Parquet statistics skip the other files)."""
-    df = read_current(spark, target, schema)
+    df = read_version(spark, target, version, schema)
     return df.filter(F.col("cmp_cd") == cmp_cd)
 
 
@@ -170,9 +178,10 @@ def with_year(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField("year", StringType(), True)])
 
 
-def read_by_date(spark: SparkSession, target: str, date: str, schema: StructType | None = None) -> DataFrame:
+def read_by_date(spark: SparkSession, target: str, date: str, schema: StructType | None = None,
+                 version: str | None = None) -> DataFrame:
     """Rows of one day from a by-date layout (only that year's folder is listed and read)."""
-    df = read_current(spark, target, with_year(schema) if schema is not None else None)
+    df = read_version(spark, target, version, with_year(schema) if schema is not None else None)
     d = _dt.date.fromisoformat(str(date))
     return (df.filter((F.col("year") == str(d.year)) & (F.col("date") == F.lit(d.isoformat()).cast("date")))
             .drop("year"))
