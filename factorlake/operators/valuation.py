@@ -279,7 +279,8 @@ def _multiple_expr() -> F.Column:
     return expr
 
 
-def _code_expr() -> F.Column:
+def output_code() -> F.Column:
+    """Code of the multiple that the input item in item_cd feeds."""
     expr = None
     for out_cd, in_cd, _term, _kind in specs.MULTIPLE_SPECS:
         cond = F.col("item_cd") == in_cd
@@ -291,7 +292,7 @@ def daily_multiples(scaled: DataFrame) -> DataFrame:
     """All eight multiples in double precision, recoded to 9000xx; extra columns pass through."""
     extra = [c for c in scaled.columns if c not in ("cmp_cd", "item_cd", "date", "val", "cap", "close")]
     return scaled.select(
-        "cmp_cd", _code_expr().alias("item_cd"), "date", "val",
+        "cmp_cd", output_code().alias("item_cd"), "date", "val",
         sanitize_multiple(_multiple_expr()).alias("multiple"), *extra)
 
 

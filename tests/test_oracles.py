@@ -7,8 +7,9 @@ import pandas as pd
 import pytest
 
 from factorlake.functions import columns
-from factorlake.operators import bands, growth, statements, valuation
+from factorlake.operators import bands, growth, statements, studies, valuation
 from factorlake.plans import refresh
+from factorlake.plans import studies as study_jobs
 from factorlake.plans import statements as statement_jobs
 from factorlake.plans import upside as upside_jobs
 from factorlake.plans import valuation as valuation_jobs
@@ -78,6 +79,11 @@ CASES = {
     "band_coverage": (upside_jobs.band_coverage, upside_jobs.BAND_COVERAGE_SQL),
     "approx_quantile_bands": (upside_jobs.approx_quantile_bands, upside_jobs.UPSIDE_TABLE_SQL),
     "sanitize_non_finite": (refresh.sanitize_non_finite, refresh.SANITIZE_NON_FINITE_SQL),
+    "rebuild_term": (statement_jobs.rebuild_term, statement_jobs.REBUILD_TERM_SQL),
+    "sector_valuation_history": (study_jobs.sector_valuation_history, studies.SECTOR_VALUATION_SQL),
+    "fair_price_to_book": (study_jobs.fair_price_to_book, studies.FAIR_PRICE_TO_BOOK_SQL),
+    "adjusted_prices": (study_jobs.adjusted_prices, studies.ADJUSTED_PRICES_SQL),
+    "factor_backtest": (study_jobs.factor_backtest, studies.FACTOR_BACKTEST_SQL),
     "run_all": (refresh.run_all, refresh.RUN_ALL_SQL),
 }
 
