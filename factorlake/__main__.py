@@ -22,6 +22,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--tables", help="folder of the input Parquet tables (refresh)")
     parser.add_argument("--store", required=True, help="folder of the stored results")
     parser.add_argument("--run-date", help="snapshot date of a refresh (default: today)")
+    parser.add_argument("--resume", action="store_true", help="skip the stages that finished before on the same input (refresh)")
     parser.add_argument("--date", help="day of the cross-section (default: latest)")
     parser.add_argument("--cmp-cd", default="00000Q", help="company code for the history")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default: the cluster's")
@@ -32,7 +33,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "refresh":
         if not args.tables:
             parser.error("refresh needs --tables")
-        print(json.dumps(refresh.refresh(spark, args.tables, args.store, args.run_date)))
+        run = refresh.resume if args.resume else refresh.refresh
+        print(json.dumps(run(spark, args.tables, args.store, run_date=args.run_date)))
     elif args.command == "cross-section":
         upside.cross_section(spark, args.store, args.date).orderBy("cmp_cd", "item_cd").show(args.rows)
     else:

@@ -445,6 +445,22 @@ def dedupe_facts(facts: DataFrame, order: list | None = None,
             .filter(F.col("_rank") == 1).drop("_rank"))
 
 
+def known_spans(shown: DataFrame) -> DataFrame:
+    """Turn figures as pages showed them into spans of time in which each value was the known one.
+
+    `shown` has a fact's key, val, and the fetched_at and fetch_id of the page.
+    A value holds until a later page shows another; pages that repeat it or
+    lack the fact change nothing.  Of pages fetched at one moment the highest
+    fetch_id counts.  A value that returns after another starts a new span.
+    """
+    key = ["fin_typ", "term_typ", "cmp_cd", "item_cd", "yymm"]
+    moments = (shown.where("val is not null").groupBy(*key, "fetched_at")
+               .agg(F.max(F.struct("fetch_id", "val")).getField("val").alias("val")))
+    in_time = Window.partitionBy(*key).orderBy("fetched_at")
+    turns = moments.withColumn("before", F.lag("val").over(in_time)).where("before is null or before <> val")
+    return turns.select(*key, "val", F.col("fetched_at").alias("known_from"), F.lead("fetched_at").over(in_time).alias("known_to"))
+
+
 def restatement_diff(stored: DataFrame, rebuilt: DataFrame, cutoff: int = specs.SPLICE_CUTOFF,
                      rel_tol: float = 1e-6, abs_tol: float = 0.01) -> DataFrame:
     """Facts whose rebuilt value differs from the stored value of the same fact key.
@@ -559,9 +575,12 @@ FROM (SELECT DISTINCT * FROM ({SPLICE_HISTORY_SQL}))
 RESTATEMENT_DIFF_SQL = f"""
 WITH stored AS (SELECT DISTINCT fin_typ, term_typ, cmp_cd, item_cd, yymm, val AS stored_val FROM fin_facts),
 rebuilt AS (
-  SELECT DISTINCT fin_typ, term_typ, cmp_cd, item_cd, yymm, val AS rebuilt_val
-  FROM ({growth_by_frequency_sql(
-      f"SELECT fin_typ, term_typ, cmp_cd, item_cd, yymm, val FROM ({FILL_AND_CAST_VALUES_SQL})")})
+  SELECT fin_typ, term_typ, cmp_cd, item_cd, yymm, val AS rebuilt_val FROM ({FILL_AND_CAST_VALUES_SQL})
+  WHERE yymm > {specs.SPLICE_CUTOFF}
+  UNION
+  SELECT fin_typ, term_typ, cmp_cd, item_cd, yymm, val FROM (
+    WITH fin_pages AS (SELECT * FROM history_pages) SELECT * FROM ({FILL_AND_CAST_VALUES_SQL}))
+  WHERE yymm <= {specs.SPLICE_CUTOFF}
 )
 SELECT s.fin_typ, s.term_typ, s.cmp_cd, s.item_cd, s.yymm, s.stored_val, r.rebuilt_val,
        r.rebuilt_val - s.stored_val AS change, s.yymm > {specs.SPLICE_CUTOFF} AS replaced
@@ -572,3 +591,25 @@ WHERE coalesce(abs(r.rebuilt_val - s.stored_val)
                  > greatest(0.01, 1e-6 * greatest(abs(s.stored_val), abs(r.rebuilt_val))),
                (s.stored_val IS NULL) <> (r.rebuilt_val IS NULL))
 """
+
+# Every fetch stands for a company of its own, so that the page rules read it alone.
+FIGURES_AS_KNOWN_SQL = f"""
+WITH shown AS (
+  WITH fin_pages AS (
+    SELECT fetch_id, concat(fetch_id, '|', epoch_us(fetched_at), '|', cmp_cd) AS cmp_cd, statement, fin_typ, term_typ, fetched_at, status, html
+    FROM (SELECT * FROM fin_pages UNION ALL SELECT * FROM history_pages)
+  )
+  SELECT fin_typ, term_typ, regexp_replace(cmp_cd, '^[0-9]*[|][-0-9]*[|]', '') AS cmp_cd, item_cd, yymm, val,
+         make_timestamp(CAST(split_part(cmp_cd, '|', 2) AS BIGINT)) AS fetched_at, CAST(split_part(cmp_cd, '|', 1) AS BIGINT) AS fetch_id
+  FROM ({UNION_STATEMENTS_SQL}) WHERE val IS NOT NULL
+),
+moments AS (
+  SELECT fin_typ, term_typ, cmp_cd, item_cd, yymm, fetched_at, max({{'fetch_id': fetch_id, 'val': val}}).val AS val FROM shown GROUP BY ALL
+),
+turns AS (
+  SELECT *, lag(val) OVER w AS before FROM moments WINDOW w AS (PARTITION BY fin_typ, term_typ, cmp_cd, item_cd, yymm ORDER BY fetched_at)
+)
+SELECT fin_typ, term_typ, cmp_cd, item_cd, yymm, val, fetched_at AS known_from, lead(fetched_at) OVER w AS known_to
+FROM turns WHERE before IS DISTINCT FROM val
+WINDOW w AS (PARTITION BY fin_typ, term_typ, cmp_cd, item_cd, yymm ORDER BY fetched_at)
+"""

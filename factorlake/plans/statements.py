@@ -13,7 +13,7 @@ from factorlake.functions import parse_period as period_number
 from factorlake.functions import sanitize_growth
 from factorlake.operators import growth as gr
 from factorlake.operators import statements as st
-from factorlake.schemas import FIN_FACTS
+from factorlake.schemas import FIGURES, FIN_FACTS
 from factorlake.session import fresh_dir
 from factorlake.sources import pages as pg
 from factorlake.sources import commits, store
@@ -242,10 +242,45 @@ def splice_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def restatement_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored facts that the rebuild from the current pages restates, with the splice decision."""
-    rebuilt = new_growth_rows(parsed_cells(spark, tables_dir), item_master(spark, tables_dir),
-                              listed_companies(spark, tables_dir))
-    return st.restatement_diff(stored_facts(spark, tables_dir), rebuilt)
+    """Stored facts that the site's pages now show otherwise, with the splice decision.
+
+    Periods up to the cut come from the site's historical pages, later ones from
+    the current pages; the splice keeps the stored value of the former.
+    """
+    master, companies = item_master(spark, tables_dir), listed_companies(spark, tables_dir)
+
+    def shown(table: str) -> DataFrame:
+        cells = pg.parse_statement_pages(pg.latest_landed_pages(read_table(spark, tables_dir, table)))
+        return st.fill_and_cast_values(complete_facts(cells, master, companies))
+
+    later = F.col("yymm") > specs.SPLICE_CUTOFF
+    return st.restatement_diff(stored_facts(spark, tables_dir),
+                               shown("fin_pages").where(later).unionByName(shown("history_pages").where(~later)))
+
+
+def figures_as_known(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Store every figure that any fetched page showed, with the time span in which it was the known one.
+
+    Each fetch is read on its own: it takes the place of the company in the page
+    rules, so that two fetches of one page never mix.
+    """
+    fetched = read_table(spark, tables_dir, "fin_pages").unionByName(read_table(spark, tables_dir, "history_pages"))
+    name = F.concat_ws("|", "fetch_id", F.unix_micros("fetched_at"), "cmp_cd")
+    fetches = fetched.where(pg.is_usable()).withColumn("cmp_cd", name)
+    cells = pg.grid_cells(pg.page_grid(fetches).checkpoint())
+    facts = statement_facts(cells, item_master(spark, tables_dir))
+    parts = F.split("cmp_cd", r"\|", 3)
+    shown = facts.select("fin_typ", "term_typ", parts[2].alias("cmp_cd"), "item_cd", "yymm", "val",
+                         F.timestamp_micros(parts[1].cast("long")).alias("fetched_at"), parts[0].cast("long").alias("fetch_id"))
+    target = f"{(store_dir or fresh_dir(spark, 'figures')).rstrip('/')}/figures_as_known"
+    version = store.replace_table(st.known_spans(shown), target)
+    return store.read_table_version(spark, target, version, FIGURES.fieldNames(), FIGURES)
+
+
+def figures_at(figures: DataFrame, moment: str) -> DataFrame:
+    """All figures as they were known at a moment, one row per fact; `figures` come from `figures_as_known`."""
+    at = F.lit(moment).cast("timestamp")
+    return figures.where((F.col("known_from") <= at) & (F.col("known_to").isNull() | (F.col("known_to") > at)))
 
 
 def dedupe_facts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -59,10 +59,16 @@ UPSIDE = _struct(
     ("history_multiple", FloatType()), ("upside", FloatType()), ("value_q", FloatType()),
 )
 
+FIGURES = _struct(
+    ("fin_typ", IntegerType()), ("term_typ", StringType()), ("cmp_cd", StringType()), ("item_cd", IntegerType()),
+    ("yymm", IntegerType()), ("val", DoubleType()), ("known_from", TimestampType()), ("known_to", TimestampType()),
+)
+
 TABLE_SCHEMAS = {
     "finance_master": FINANCE_MASTER,
     "listed_companies": LISTED_COMPANIES,
     "fin_pages": FIN_PAGES,
+    "history_pages": FIN_PAGES,
     "fin_facts": FIN_FACTS,
     "stock_prices": STOCK_PRICES,
 }

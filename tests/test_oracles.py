@@ -84,6 +84,10 @@ CASES = {
     "fair_price_to_book": (study_jobs.fair_price_to_book, studies.FAIR_PRICE_TO_BOOK_SQL),
     "adjusted_prices": (study_jobs.adjusted_prices, studies.ADJUSTED_PRICES_SQL),
     "factor_backtest": (study_jobs.factor_backtest, studies.FACTOR_BACKTEST_SQL),
+    "figures_as_known": (statement_jobs.figures_as_known, statements.FIGURES_AS_KNOWN_SQL),
+    "first_refresh": (refresh.first_refresh, refresh.FIRST_REFRESH_SQL),
+    "consistent_lookups": (refresh.consistent_lookups, refresh.CONSISTENT_LOOKUPS_SQL),
+    "update_upside": (refresh.update_upside, refresh.UPDATE_UPSIDE_SQL),
     "run_all": (refresh.run_all, refresh.RUN_ALL_SQL),
 }
 
@@ -112,7 +116,7 @@ def test_query_matches_sql(spark, data_dir, scale, name):
         pytest.skip(f"no tables at {folder}")
     job, sql = CASES[name]
     con = duckdb.connect()
-    for table in ["finance_master", "listed_companies", "fin_pages", "fin_facts", "stock_prices"]:
+    for table in ["finance_master", "listed_companies", "fin_pages", "history_pages", "fin_facts", "stock_prices"]:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
     _frames_equal(job(spark, folder).toPandas(), con.execute(sql).df())
 
