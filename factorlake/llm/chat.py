@@ -2,15 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Turn numbers that one output row covers.
 TURNS_PER_PART = 256
 
+#: Characters that a speaker's name in a turn's head must not hold.
+NAME_BREAKS = "% \t\n\v\f\r<>|"
+
 START, END = "<|im_start|>", "<|im_end|>\n"
 
 
+def speaker_name(role: Column) -> Column:
+    """The role with every character of `NAME_BREAKS` as % and its hexadecimal code, so different roles stay apart."""
+    name = role
+    for character in NAME_BREAKS:
+        name = F.replace(name, F.lit(character), F.lit(f"%{ord(character):02X}"))
+    return F.coalesce(name, F.lit("%unknown"))
+
+
 def rotate_perspectives(turns: DataFrame) -> DataFrame:
     """Render each conversation once per participant, with that speaker as the assistant.
 
@@ -30,13 +41,12 @@ def rotate_perspectives(turns: DataFrame) -> DataFrame:
 
     Ties in the turn number are ordered by speaker and text, and exactly
     repeated rows count once.  A null text is empty, a null speaker is the
-    participant `unknown`, a null turn comes first.  Rows without a conv_id are
+    participant `%unknown`, a null turn comes first.  Rows without a conv_id are
     left out.  A conversation of system turns alone has no rendering.
     """
     clean = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "< |$1|>")
-    speaker = F.regexp_replace(F.coalesce("role", F.lit("unknown")), r"[\s<>|]+", "_")
     turns = turns.where("conv_id is not null").select(
-        "conv_id", F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"), speaker.alias("speaker"), clean.alias("said")).distinct()
+        "conv_id", F.coalesce("turn", F.lit(-1)).cast("long").alias("turn"), speaker_name(F.col("role")).alias("speaker"), clean.alias("said")).distinct()
     people = turns.where("speaker <> 'system'").select("conv_id", F.col("speaker").alias("perspective")).distinct()
     parts = turns.withColumn("part", F.floor(F.greatest("turn", F.lit(0)) / TURNS_PER_PART)).groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list(F.struct("turn", "speaker", "said"))).alias("turns"))

@@ -9,11 +9,11 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from factorlake.llm.shared import text_slices
+from factorlake.llm.shared import release_memory, text_slices
 from factorlake.llm.words import SPACED, hash_words, text_buffer, word_bounds
 
 #: Tokens that a task gathers before it packs them.
-SHARD_TOKENS = 3_000_000
+SHARD_TOKENS = 2_000_000
 #: Places, as a power of two, for words whose token ids a task remembers.
 CACHE_BITS = 21
 #: Token ids that it remembers at most.
@@ -186,6 +186,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str, window: int = 2048
     power of two.
     """
     def pack(batches):
+        release_memory()
         encoder = WordEncoder(tokenizer_file)
         sequence = TaskContext.get().partitionId() << 32
         held, tokens, waiting = [], 0, []

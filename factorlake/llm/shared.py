@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -17,6 +19,15 @@ SLICE_BYTES = 2 << 20
 PART_BYTES = 1 << 18
 
 
+def release_memory() -> None:
+    """Give back memory that earlier tasks of this Python worker freed; Spark keeps workers between stages."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+    if trim:
+        trim(0)
+
+
 def saved(df: DataFrame, label: str) -> DataFrame:
     """Write a table to the cluster's shared folder and read it back.
 
