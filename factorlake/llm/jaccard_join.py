@@ -1,19 +1,18 @@
 """Exact near-duplicate join of documents under the Jaccard distance of their shingle sets.
 
-The pivots are shingles.  A document lies in the region of a pivot it holds,
-nearest first: rare shingles come before common ones.  Two documents within
-the distance share all but a bounded number of shingles, so it is enough to
-replicate each document into the regions of its first n - ceil(t * n) + 1
-pivots; every linked pair meets in one of them.  Regions then join
-recursively: a document of the region becomes its pivot, all others are
-measured against it, and the triangle inequality splits the region into an
-inner part (distance up to 2r) and an outer part (beyond r), with the
-documents between the two in both.  A part whose documents are already
-connected needs no more comparisons.
-
-Distances are first bounded from below by outlines, bit maps of a few bits per
-shingle; only the documents of pairs that may be close have their whole sets
-compared.
+The first pivots are shingles.  Two documents within the distance share all but
+a bounded number of shingles, so each document meets every linked one at one of
+its first n - ceil(t * n) + 1 shingles, rare ones first.  One document stands
+for each shared shingle, and all that meet it form its region; near copies thus
+fall into few regions, however many shingles they share.
+
+Regions then join recursively.  A region that fits a task is compared there on
+outlines, bit maps of a few bits per shingle that bound the distance from below;
+only pairs that may be close and are not connected yet have their whole sets
+compared.  A larger one is measured against a pivot document, and the triangle
+inequality splits it into an inner part (distance up to 2r) and an outer part
+(beyond r), with the documents between the two in both.  Where that separates
+nothing, every two blocks of the region meet.
 """
 
 from __future__ import annotations
@@ -30,8 +29,8 @@ from factorlake.llm.components import connected_components
 from factorlake.llm.shared import array_parts, merged, saved, text_slices, whole_groups
 from factorlake.llm.words import mix, shingle_sets
 
-#: Cells of the table of shingle frequencies, which only orders the pivots; 16 MB.
-FREQUENCY_BITS = 22
+#: Cells of the table of shingle frequencies, which only orders the pivots; 4 MB for each task.
+FREQUENCY_BITS = 20
 
 #: Bits of the filter that finds the documents to compare in the text scan; 4 MB.
 MEMBER_BITS = 25
@@ -129,17 +128,18 @@ def member_sets(documents: DataFrame, members: DataFrame, size: int) -> DataFram
             bits[_cells(mix(batch["doc"].to_numpy().view(np.uint64)), MEMBER_BITS)] = True
         yield from array_parts(np.packbits(bits))
 
-    wanted = merged(members.select("doc").mapInArrow(mark, "part int, cells binary"), 1 << (MEMBER_BITS - 3), np.uint8, np.bitwise_or)
+    wanted = merged(members.select("doc").coalesce(documents.sparkSession.sparkContext.defaultParallelism).mapInArrow(mark, "part int, cells binary"), 1 << (MEMBER_BITS - 3), np.uint8, np.bitwise_or)
     wanted = documents.sparkSession.sparkContext.broadcast(wanted)
 
+    def listed(batch):
+        cells = _cells(mix(batch["doc_id"].cast(pa.int64()).to_numpy(zero_copy_only=False).view(np.uint64)), MEMBER_BITS)
+        return batch.filter(pa.array((wanted.value[cells >> 3] >> (7 - (cells & 7))) & 1 == 1))
+
     def sets(batches):
-        for batch in batches:
-            cells = _cells(mix(batch["doc_id"].cast(pa.int64()).to_numpy(zero_copy_only=False).view(np.uint64)), MEMBER_BITS)
-            found = batch.filter(pa.array((wanted.value[cells >> 3] >> (7 - (cells & 7))) & 1 == 1))
-            for piece in text_slices([found]):
-                yield pa.RecordBatch.from_arrays(
-                    [piece["doc_id"].cast(pa.int64()), pa.array([s.tobytes() for s in shingle_sets(piece["text"], size)], pa.binary())],
-                    ["doc", "shingles"])
+        for piece in text_slices(map(listed, batches)):
+            yield pa.RecordBatch.from_arrays(
+                [piece["doc_id"].cast(pa.int64()), pa.array([s.tobytes() for s in shingle_sets(piece["text"], size)], pa.binary())],
+                ["doc", "shingles"])
 
     found = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(sets, "doc long, shingles binary")
     return found.join(members.select("doc").distinct(), "doc", "left_semi")
@@ -269,7 +269,8 @@ def join_regions(regions: DataFrame, outlines: DataFrame, documents: DataFrame,
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
         measured = saved(measure(pairs, saved(member_sets(documents, wanted, size), "sets"), percent), "distances")
         found = measured.where("linked").select("a", "b")
-        labels = connected_components(found if labels is None else found.union(labels.select("node", "component")))
+        if labels is None or not found.isEmpty():
+            labels = connected_components(found if labels is None else found.union(labels.select("node", "component")))
 
         # Regions compared in full go on only if candidates are left.
         whole = members.join(near.where("a is null").select("region"), "region", "left_semi").select("region", "doc", "n", "parent")

@@ -41,6 +41,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
 
 def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each piece holds about `SLICE_BYTES` of text, at least one row."""
+    release_memory()
     for batch in batches:
         if not batch.num_rows:
             continue
