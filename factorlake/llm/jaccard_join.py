@@ -6,13 +6,12 @@ its first n - ceil(t * n) + 1 shingles, rare ones first.  One document stands
 for each shared shingle, and all that meet it form its region; near copies thus
 fall into few regions, however many shingles they share.
 
-Regions then join recursively.  A region that fits a task is compared there on
-outlines, bit maps of a few bits per shingle that bound the distance from below;
-only pairs that may be close and are not connected yet have their whole sets
-compared.  A larger one is measured against a pivot document, and the triangle
-inequality splits it into an inner part (distance up to 2r) and an outer part
-(beyond r), with the documents between the two in both.  Where that separates
-nothing, every two blocks of the region meet.
+Regions then join recursively.  One that fits a task is compared there on whole
+shingle sets, leaving out pairs that are connected already.  A larger one is
+measured against a pivot document, and the triangle inequality splits it into an
+inner part (distance up to 2r) and an outer part (beyond r), with the documents
+between the two in both.  Where that separates little, blocks of the region meet;
+blocks of documents that all link with the pivot need not meet each other.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlake.llm.components import connected_components
-from factorlake.llm.shared import array_parts, merged, saved, text_slices, whole_groups
+from factorlake.llm.shared import array_parts, merged, release_memory, saved, text_slices
 from factorlake.llm.words import mix, shingle_sets
 
 #: Cells of the table of shingle frequencies, which only orders the pivots; 4 MB for each task.
@@ -35,33 +34,18 @@ FREQUENCY_BITS = 20
 #: Bits of the filter that finds the documents to compare in the text scan; 4 MB.
 MEMBER_BITS = 25
 
-#: A region of up to twice so many documents is compared in full by one task, on outlines.
-SMALL_REGION = 2048
+#: A region of up to so many documents is compared by one task ...
+SMALL_REGION = 4096
+
+#: ... if their sets hold so many shingles at most (16 MB), or it has very few documents.
+REGION_SHINGLES = 1 << 21
+FEW = 8
 
 
 def _cells(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
-def outline(shingles: np.ndarray) -> bytes:
-    """Parity of the number of shingles in each cell of a bit map with at least two cells per shingle.
-
-    Two outlines differ in at most as many bits as the sets differ in shingles.
-    """
-    cells = max(64, 1 << (2 * len(shingles) - 1).bit_length())
-    counts = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
-    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
-
-
-def most_similar(a: bytes, n: int, b: bytes, m: int) -> float:
-    """Upper bound of the Jaccard similarity of two sets of n and m shingles, by their outlines."""
-    x, y = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
-    small = min(len(x), len(y))
-    x, y = (np.bitwise_xor.reduce(z.reshape(-1, small), axis=0) for z in (x, y))
-    apart = int(np.bitwise_count(x ^ y).sum())
-    return (n + m - apart) / (n + m + apart)
-
-
 def shingle_frequencies(documents: DataFrame, size: int) -> np.ndarray:
     """How often the shingles of each hash cell occur in all documents (a uint32 array)."""
     def count_cells(batches):
@@ -80,7 +64,7 @@ def shingle_frequencies(documents: DataFrame, size: int) -> np.ndarray:
 
 
 def document_pivots(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Set size, set digest and region pivots of every document (doc_id, n_shingles, digest, digest2, outline, pivots).
+    """Set size, set digest and region pivots of every document (doc_id, n_shingles, digest, digest2, pivots).
 
     Of equal sets in one task only the first with a doc_id carries pivots.
     """
@@ -90,13 +74,12 @@ def document_pivots(documents: DataFrame, size: int, percent: int) -> DataFrame:
     def pivots(batches):
         seen = set()
         for batch in text_slices(batches):
-            sizes, digests, outlines, keys = [], [], [], []
+            sizes, digests, keys = [], [], []
             for named, shingles in zip(batch["doc_id"].is_valid().to_pylist(), shingle_sets(batch["text"], size)):
                 n = len(shingles)
                 digest = hashlib.md5(shingles.tobytes()).digest()
                 sizes.append(n)
                 digests.append(digest)
-                outlines.append(outline(shingles) if n else b"")
                 if not named or digest in seen or not n:
                     keys.append(shingles[:0].view(np.int64))
                     continue
@@ -109,11 +92,11 @@ def document_pivots(documents: DataFrame, size: int, percent: int) -> DataFrame:
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1]),
-                 pa.array(outlines, pa.binary()), pa.ListArray.from_arrays(ends, np.concatenate(keys))],
-                ["doc_id", "n_shingles", "digest", "digest2", "outline", "pivots"])
+                 pa.ListArray.from_arrays(ends, np.concatenate(keys))],
+                ["doc_id", "n_shingles", "digest", "digest2", "pivots"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        pivots, "doc_id long, n_shingles long, digest long, digest2 long, outline binary, pivots array<long>")
+        pivots, "doc_id long, n_shingles long, digest long, digest2 long, pivots array<long>")
 
 
 def member_sets(documents: DataFrame, members: DataFrame, size: int) -> DataFrame:
@@ -128,8 +111,9 @@ def member_sets(documents: DataFrame, members: DataFrame, size: int) -> DataFram
             bits[_cells(mix(batch["doc"].to_numpy().view(np.uint64)), MEMBER_BITS)] = True
         yield from array_parts(np.packbits(bits))
 
-    wanted = merged(members.select("doc").coalesce(documents.sparkSession.sparkContext.defaultParallelism).mapInArrow(mark, "part int, cells binary"), 1 << (MEMBER_BITS - 3), np.uint8, np.bitwise_or)
-    wanted = documents.sparkSession.sparkContext.broadcast(wanted)
+    context = documents.sparkSession.sparkContext
+    marks = members.select("doc").coalesce(context.defaultParallelism).mapInArrow(mark, "part int, cells binary")
+    wanted = context.broadcast(merged(marks, 1 << (MEMBER_BITS - 3), np.uint8, np.bitwise_or))
 
     def listed(batch):
         cells = _cells(mix(batch["doc_id"].cast(pa.int64()).to_numpy(zero_copy_only=False).view(np.uint64)), MEMBER_BITS)
@@ -145,19 +129,11 @@ def member_sets(documents: DataFrame, members: DataFrame, size: int) -> DataFram
     return found.join(members.select("doc").distinct(), "doc", "left_semi")
 
 
-def may_be_close(pairs: DataFrame, outlines: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose similarity can reach `least`, by the outlines (doc, n, outline) of both."""
-    def bound(batches):
-        for batch in batches:
-            rows = zip(*(batch[c].to_pylist() for c in ("x", "n", "y", "m", "least")))
-            yield batch.select(["a", "b"]).filter(pa.array([most_similar(x, n, y, m) >= least for x, n, y, m, least in rows], pa.bool_()))
-
-    joined = (pairs.join(outlines.toDF("b", "m", "y"), "b").join(outlines.toDF("a", "n", "x"), "a"))
-    return joined.select("a", "b", "x", "n", "y", "m", "least").mapInArrow(bound, "a long, b long").distinct()
-
-
 def measure(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Jaccard distance of each pair (a, b) and whether it is a link: (a, b, distance, linked)."""
+    """Jaccard distance of each pair (a, b), whether it is a link, and whether all their texts link.
+
+    A document may have several sets; the least distance counts: (a, b, distance, linked, whole).
+    """
     def compare(batches):
         for batch in batches:
             distances, linked = [], []
@@ -174,120 +150,118 @@ def measure(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     joined = (pairs.join(sets.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b")
               .join(sets.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a"))
     measured = joined.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long, distance double, linked boolean")
-    return measured.groupBy("a", "b").agg(F.min("distance").alias("distance"), F.max("linked").alias("linked"))
-
+    return measured.groupBy("a", "b").agg(
+        F.min("distance").alias("distance"), F.max("linked").alias("linked"), F.min("linked").alias("whole"))
 
-def outline_matrix(outlines: pa.Array, width: int) -> np.ndarray:
-    """Outlines of at least `width` bytes as rows of 64-bit words, longer ones folded to that width."""
-    rows = np.empty((len(outlines), width // 8), np.uint64)
-    for k, outline in enumerate(outlines):
-        rows[k] = np.bitwise_xor.reduce(np.frombuffer(outline.as_buffer(), np.uint64).reshape(-1, width // 8), axis=0)
-    return rows
 
+def link_region(docs: np.ndarray, components: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The documents of a region that its links connect with a smaller one, and the smallest they are connected with.
 
-def candidates(sizes: np.ndarray, components: np.ndarray, outlines: pa.Array, percent: int, most: int) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Pairs (a, b) of one region that may be close and are not connected yet, and whether more were left out.
-
-    The documents are in the order of their set sizes.  Of those that a document
-    may be close to, the `most` likely ones of each component are returned.
-    While all documents stand alone, they count as one component.
+    `components` tells which are connected already.  Each document is compared with
+    all larger ones that are not too large and not connected with it yet.
     """
-    a, b, more = [], [], False
-    alone = len(np.unique(components)) == len(components)
-    widths = pa.compute.binary_length(outlines).to_numpy()
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    sets, docs, components = [sets[k] for k in order], docs[order], components[order]
+    sizes = np.array([len(s) for s in sets], np.int64)
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    shingles, numbers = np.unique(np.concatenate(sets), return_inverse=True)
+    present = np.zeros(len(shingles), np.uint8)
     ends = np.searchsorted(sizes, sizes * 100 // percent, "right")
-    for width in np.unique(widths):
-        first, last = np.searchsorted(widths, [width, width + 1])
-        end = int(ends[last - 1])
-        rows = outline_matrix(outlines[first:end], int(width))
-        for i in range(first, last):
-            others = slice(i + 1, ends[i])
-            apart = np.bitwise_count(rows[i + 1 - first:ends[i] - first] ^ rows[i - first]).sum(1, dtype=np.int64)
-            both = sizes[others] + sizes[i]
-            near = np.flatnonzero((components[others] != components[i]) & (100 * (both - apart) >= percent * (both + apart)))
-            if len(near) > most:
-                kinds = components[others] * (not alone)
-                near = near[np.lexsort((apart[near], kinds[near]))]
-                starts = np.flatnonzero(np.diff(kinds[near], prepend=np.int64(-1 << 63)))
-                place = np.arange(len(near)) - np.repeat(starts, np.diff(starts, append=len(near)))
-                more |= bool((place >= most).any())
-                near = near[place < most]
-            a.append(np.full(len(near), i))
-            b.append(near + i + 1)
-    return np.concatenate(a), np.concatenate(b), more
-
-
-def compare_regions(members: DataFrame, outlines: DataFrame, percent: int, most: int) -> DataFrame:
-    """Candidates (region, a, b) of regions small enough for one task; see `candidates`.
-
-    A row without a and b tells that the region has more of them.
-    """
+    for i in range(len(docs) - 1):
+        near = np.flatnonzero(components[i + 1:ends[i]] != components[i]) + i + 1
+        if not len(near):
+            continue
+        if len(near) == ends[i] - i - 1:
+            others = numbers[starts[i + 1]:starts[ends[i]]]
+        else:
+            others = np.concatenate([numbers[starts[k]:starts[k + 1]] for k in near])
+        own = numbers[starts[i]:starts[i + 1]]
+        present[own] = 1
+        shared = np.add.reduceat(present[others], np.cumsum(sizes[near]) - sizes[near], dtype=np.int64)
+        present[own] = 0
+        linked = near[100 * shared >= percent * (sizes[near] + sizes[i] - shared)]
+        if len(linked):
+            joined = np.append(components[linked], components[i])
+            components[np.isin(components, joined)] = joined.min()
+    apart = components != docs
+    return docs[apart], components[apart]
+
+
+def compare_regions(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect what is connected within each region (region, doc, n, component) of a task's size."""
+    def regions(batches):
+        region, docs, components, shingles = None, [], [], []
+        for batch in batches:
+            rows = zip(*(batch[c].to_pylist() for c in ("region", "doc", "component")), batch["shingles"])
+            for key, doc, component, held in rows:
+                if key != region:
+                    yield docs, components, shingles
+                    region, docs, components, shingles = key, [], [], []
+                docs.append(doc)
+                components.append(component)
+                shingles.append(np.frombuffer(held.as_buffer(), np.uint64))
+        yield docs, components, shingles
+
     def compare(batches):
-        for groups in whole_groups(batches, "region"):
-            regions = groups["region"].to_numpy()
-            docs, sizes, components = (groups[c].to_numpy() for c in ("doc", "n", "component"))
-            edges = np.concatenate([[0], np.flatnonzero(np.diff(regions)) + 1, [len(regions)]]).tolist()
-            found = []
-            for lo, hi in zip(edges[:-1], edges[1:]):
-                a, b, more = candidates(sizes[lo:hi], components[lo:hi], groups["outline"][lo:hi], percent, most)
-                found.append(pa.table([np.full(len(a), regions[lo]), docs[lo:hi][a], docs[lo:hi][b]], ["region", "a", "b"]))
-                if more:
-                    found.append(pa.table([pa.array([regions[lo]]), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64())], ["region", "a", "b"]))
-            yield from pa.concat_tables(found).combine_chunks().to_batches()
-
-    rows = members.select("region", "doc", "n", "component").join(outlines.select("doc", "outline"), "doc")
-    return (rows.select("region", "n", "doc", "component", "outline").repartition("region").sortWithinPartitions("region", "n")
-            .mapInArrow(compare, "region long, a long, b long"))
-
-
-def join_regions(regions: DataFrame, outlines: DataFrame, documents: DataFrame, size: int, percent: int,
-                 small_region: int = SMALL_REGION) -> DataFrame | None:
-    """All components (node, component) of the links within the regions (region, doc, n)."""
+        release_memory()
+        found, held = [], 0
+        for docs, components, shingles in regions(batches):
+            if len(docs) > 1:
+                found.append(link_region(np.array(docs), np.array(components), shingles, percent))
+                held += len(docs)
+            if held > 10_000:
+                yield pa.RecordBatch.from_arrays([np.concatenate(side) for side in zip(*found)], ["a", "b"])
+                found, held = [], 0
+        if found:
+            yield pa.RecordBatch.from_arrays([np.concatenate(side) for side in zip(*found)], ["a", "b"])
+
+    return (members.select("region", "doc", "component").join(sets, "doc").repartition("region")
+            .sortWithinPartitions("region").mapInArrow(compare, "a long, b long"))
+
+
+def join_regions(regions: DataFrame, sets: DataFrame, percent: int, small_region: int = SMALL_REGION) -> DataFrame:
+    """Links (a, b) that connect all documents which links within the regions (region, doc, n) connect."""
     reach = 1 - percent / 100 + 1e-9
-    regions = regions.withColumn("parent", F.lit(None).cast("long"))
-    labels = None
+    members, links = regions.withColumn("component", F.col("doc")), None
     for level in count():
-        if labels is None:
-            labelled = regions.withColumn("component", F.col("doc"))
-        else:
-            labelled = regions.join(labels, regions["doc"] == labels["node"], "left").select(
-                *regions.columns, F.coalesce("component", "doc").alias("component"))
-        open_regions = (labelled.groupBy("region")
-                        .agg(F.count("*").alias("size"), F.min("component").alias("lo"), F.max("component").alias("hi"),
-                             F.min(F.struct(F.xxhash64("doc", F.lit(level)), "doc")).getField("doc").alias("pivot"))
-                        .where("lo < hi").drop("lo", "hi"))
-        members = saved(labelled.join(open_regions, "region"), "regions")
-        if members.isEmpty():
-            return labels
-        small = F.col("size") <= 2 * small_region
-        stuck = F.coalesce(~small & (F.col("size") > 0.8 * F.col("parent")), F.lit(False))
-        split = members.where(~small & ~stuck)
-
-        near = saved(compare_regions(members.where(small), outlines, percent, 2 * 4 ** level), "candidates")
-        spokes = split.where("doc <> pivot").select(F.col("doc").alias("a"), F.col("pivot").alias("b"), F.lit(1 - 2 * reach).alias("least"))
-        pairs = saved(may_be_close(spokes, outlines).union(near.where("a is not null").select("a", "b")).distinct(), "pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-        measured = saved(measure(pairs, saved(member_sets(documents, wanted, size), "sets"), percent), "distances")
-        found = measured.where("linked").select("a", "b")
-        if labels is None or not found.isEmpty():
-            labels = connected_components(found if labels is None else found.union(labels.select("node", "component")))
-
-        # Regions compared in full go on only if candidates are left.
-        whole = members.join(near.where("a is null").select("region"), "region", "left_semi").select("region", "doc", "n", "parent")
-        # The triangle inequality splits large ones; documents between the two sides are in both.
-        distance = measured.select(F.col("a").alias("doc"), F.col("b").alias("pivot"), "distance")
-        placed = split.where("doc <> pivot").join(distance, ["doc", "pivot"], "left")
-        apart = F.coalesce("distance", F.lit(1.0))
-        sides = F.array_compact(F.array(F.when(apart <= 2 * reach, F.lit(0)), F.when(apart > reach - 2e-9, F.lit(1))))
-        parts = placed.select("region", "doc", "n", F.col("size").alias("parent"), F.explode(sides).alias("side"))
-        # Where that separates nothing, every two blocks of the region meet.
-        blocks = F.ceil(F.col("size") / small_region).cast("int")
-        block = F.pmod(F.xxhash64("doc"), blocks).cast("int")
-        cells = members.where(stuck).select("region", "doc", "n", F.lit(None).cast("long").alias("parent"), block.alias("block"),
-                                            F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-        parts = parts.select(F.xxhash64("region", "side").alias("region"), "doc", "n", "parent").union(
-            cells.select(F.xxhash64("region", F.least("block", "other"), F.greatest("block", "other")).alias("region"), "doc", "n", "parent"))
-        regions = saved(whole.union(parts), "parts")
+        sized = members.groupBy("region").agg(
+            F.count("*").alias("size"), F.sum("n").alias("shingles"),
+            F.min(F.struct(F.xxhash64("doc", F.lit(level)), "doc")).getField("doc").alias("pivot"))
+        small = (F.col("size") <= small_region) & ((F.col("shingles") <= REGION_SHINGLES) | (F.col("size") <= FEW))
+        large = saved(sized.where(~small), "large-regions")
+        found = saved(compare_regions(members.join(large, "region", "left_anti"), sets, percent), "region-links")
+        links = found if links is None else links.union(found)
+        if large.isEmpty():
+            return links
+
+        split = saved(members.join(large, "region"), "split-regions")
+        spokes = split.select(F.col("doc").alias("a"), F.col("pivot").alias("b")).distinct()
+        measured = saved(measure(spokes, sets, percent), "distances")
+        links = links.union(measured.where("linked").select("a", "b"))
+        placed = split.join(measured.withColumnsRenamed({"a": "doc", "b": "pivot"}), ["doc", "pivot"])
+        placed = placed.withColumn("component", F.when(F.col("linked"), F.col("pivot")).otherwise(F.col("component")))
+
+        # The triangle inequality splits a region; documents between the two sides are in both.
+        # Where all documents inside link with the pivot, nothing is left to compare there.
+        inner, outer = F.col("distance") <= 2 * reach, ~F.col("whole")
+        sides = placed.groupBy("region").agg(F.count_if(inner).alias("inside"), F.count_if(outer).alias("outside"),
+                                             F.max(inner & outer).alias("shell"))
+        sides = sides.withColumn("inside", F.when(F.col("shell"), F.col("inside")).otherwise(0))
+        placed = saved(placed.join(sides, "region"), "placed")
+        splits = (F.greatest("inside", "outside") <= 0.8 * F.col("size")) & (F.col("inside") + F.col("outside") <= 1.25 * F.col("size"))
+        side = F.explode(F.array_compact(F.array(F.when(inner & F.col("shell"), F.lit(0)), F.when(outer, F.lit(1)))))
+        parts = placed.where(splits).select("region", "doc", "n", "component", side.alias("side"))
+        parts = parts.select(F.xxhash64("region", "side").alias("region"), "doc", "n", "component")
+
+        # Where it separates little, blocks meet: those that link with the pivot only meet the others.
+        blocks = F.ceil(3 * F.greatest(F.col("size") / small_region, F.col("shingles") / REGION_SHINGLES)).cast("int")
+        block = F.pmod(F.xxhash64("doc", F.lit(level)), blocks).cast("int")
+        own = F.when(F.col("whole"), -1 - block).otherwise(block)
+        others = F.sequence(F.lit(0), blocks - 1)
+        others = F.when(F.col("whole"), others).otherwise(F.concat(others, F.transform(others, lambda k: -1 - k)))
+        cells = placed.where(~splits).select("region", "doc", "n", "component", own.alias("own"), F.explode(others).alias("other"))
+        cells = cells.select(F.xxhash64("region", F.least("own", "other"), F.greatest("own", "other")).alias("region"), "doc", "n", "component")
+        members = saved(parts.union(cells), "parts")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, small_region: int = SMALL_REGION) -> DataFrame:
@@ -316,20 +290,15 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, smal
                          F.max("doc_id").over(same_shingle).alias("hi"))
            .where("lo < hi").select("region", "doc_id", "n").distinct())
     regions = saved(met.join(classes, "doc_id").select("region", F.col("first").alias("doc"), "n").distinct(), "regions")
-    outlines = known.where("n_shingles > 0").select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "outline")
-    outlines = saved(outlines.join(regions.select("doc").distinct(), "doc", "left_semi"), "outlines")
-    labels = join_regions(regions, outlines, documents, size, percent, small_region)
-
-    same_id = classes.select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    repeated = classes.groupBy("doc_id").agg(F.count("*").alias("texts")).where("texts > 1").select("doc_id")
-    if not repeated.isEmpty():  # ids whose rows hold different texts join the groups of all of them
-        links = same_id.join(repeated.withColumnRenamed("doc_id", "a"), "a", "left_semi")
-        labels = connected_components(links if labels is None else links.union(labels))
+    sets = saved(member_sets(documents, regions, size), "sets")
+    links = join_regions(regions, sets, percent, small_region)
+
+    # Ids whose rows hold different texts join the groups of all of them.
+    repeated = classes.groupBy("doc_id").agg(F.min("first").alias("lo"), F.max("first").alias("hi")).where("lo < hi")
+    texts = classes.join(repeated, "doc_id", "left_semi").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
+    labels = connected_components(links.union(texts))
     first = classes.groupBy("doc_id").agg(F.min("first").alias("first"))
-    if labels is None:
-        grouped = first.withColumn("component", F.col("first"))
-    else:
-        grouped = first.join(labels, first["first"] == labels["node"], "left").select(
-            "doc_id", F.coalesce("component", "first").alias("component"))
+    grouped = first.join(labels, first["first"] == labels["node"], "left").select(
+        "doc_id", F.coalesce("component", "first").alias("component"))
     return profile.select("doc_id", "n_shingles").join(grouped, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from factorlake.llm import (chat, decontaminate, embedding_dedup, jaccard_join, language_id, license_scan, line_dedup,
                             packing, quality, warc)
-from factorlake.llm.components import connected_components
+from factorlake.llm.components import connected_components, stars
 
 WORDS = [a + b for a in ("ka", "lo", "mi", "nu", "pe", "ra") for b in ("bis", "dor", "fen", "gul", "hat")]
 
@@ -72,14 +72,27 @@ def test_texts_that_share_an_id_are_deduplicated_apart(spark):
     assert sorted(collected(kept), key=str) == sorted([rows[0], rows[2], rows[4], rows[6]], key=str)
 
 
-def test_outlines_never_rule_out_a_close_pair():
+def test_links_of_one_region_and_of_one_task():
+    """Random sets against plain Python, some of them connected already."""
     rng = np.random.default_rng(0)
-    for n in (1, 5, 400):
-        a = np.unique(rng.integers(0, 1 << 63, n, dtype=np.uint64))
-        b = np.unique(np.append(a[n // 8:], rng.integers(0, 1 << 63, 3 * n, dtype=np.uint64)))
-        shared = len(np.intersect1d(a, b))
-        bound = jaccard_join.most_similar(jaccard_join.outline(a), len(a), jaccard_join.outline(b), len(b))
-        assert bound >= shared / (len(a) + len(b) - shared) - 1e-12
+    docs = rng.permutation(60) + 100
+    base = rng.integers(0, 1 << 63, 90, dtype=np.uint64)
+    sets = [np.unique(np.append(rng.choice(base, rng.integers(78, 91), replace=False), np.uint64(i))) for i in range(60)]
+    known = np.where(docs < 110, 100, docs)
+    links = [(a, b) for a, b in zip(docs, known)]
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            shared = len(np.intersect1d(x, y))
+            if 100 * shared >= 90 * (len(x) + len(y) - shared):
+                links.append((docs[i], docs[j]))
+    group = {d: d for d in docs}
+    for _ in docs:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    assert 3 < len(set(group.values())) < 50
+    moved = {d: g for d, g in group.items() if d != g}
+    assert dict(zip(*jaccard_join.link_region(docs, known, sets, 90))) == moved
+    assert dict(zip(*stars(*np.array(links).T))) == moved
 
 
 def test_repeated_lines_stay_in_the_first_document(spark):
