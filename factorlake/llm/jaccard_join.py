@@ -6,7 +6,10 @@ its first n - ceil(t * n) + 1 shingles, rare ones first.  One document stands
 for each shared shingle, and all that meet it form its region; near copies thus
 fall into few regions, however many shingles they share.
 
-Regions then join recursively.  One that fits a task is compared there on whole
+Outlines, bit maps of a few bits per shingle, bound the distance from below.  On
+them each region falls apart into groups of documents that may be close.
+
+The groups then join recursively.  One that fits a task is compared there on whole
 shingle sets, leaving out pairs that are connected already.  A larger one is
 measured against a pivot document, and the triangle inequality splits it into an
 inner part (distance up to 2r) and an outer part (beyond r), with the documents
@@ -39,6 +42,9 @@ SMALL_REGION = 4096
 
 #: ... if their sets hold so many shingles at most (16 MB), or it has very few documents.
 REGION_SHINGLES = 1 << 21
+
+#: Outlines of so many bytes are compared by one task; a region with more goes on whole.
+OUTLINE_BYTES = 1 << 24
 FEW = 8
 
 
@@ -46,6 +52,16 @@ def _cells(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def outline(shingles: np.ndarray) -> bytes:
+    """Parity of the number of shingles in each cell of a bit map with at least two cells per shingle.
+
+    Two outlines differ in at most as many bits as the sets differ in shingles.
+    """
+    cells = max(64, 1 << (2 * len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+    return np.packbits((counts & 1).astype(np.uint8)).tobytes()
+
+
 def shingle_frequencies(documents: DataFrame, size: int) -> np.ndarray:
     """How often the shingles of each hash cell occur in all documents (a uint32 array)."""
     def count_cells(batches):
@@ -64,7 +80,7 @@ def shingle_frequencies(documents: DataFrame, size: int) -> np.ndarray:
 
 
 def document_pivots(documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Set size, set digest and region pivots of every document (doc_id, n_shingles, digest, digest2, pivots).
+    """Set size, set digest and region pivots of every document (doc_id, n_shingles, digest, digest2, outline, pivots).
 
     Of equal sets in one task only the first with a doc_id carries pivots.
     """
@@ -74,12 +90,13 @@ def document_pivots(documents: DataFrame, size: int, percent: int) -> DataFrame:
     def pivots(batches):
         seen = set()
         for batch in text_slices(batches):
-            sizes, digests, keys = [], [], []
+            sizes, digests, outlines, keys = [], [], [], []
             for named, shingles in zip(batch["doc_id"].is_valid().to_pylist(), shingle_sets(batch["text"], size)):
                 n = len(shingles)
                 digest = hashlib.md5(shingles.tobytes()).digest()
                 sizes.append(n)
                 digests.append(digest)
+                outlines.append(outline(shingles) if n else None)
                 if not named or digest in seen or not n:
                     keys.append(shingles[:0].view(np.int64))
                     continue
@@ -92,11 +109,72 @@ def document_pivots(documents: DataFrame, size: int, percent: int) -> DataFrame:
             ends = np.cumsum([0, *map(len, keys)], dtype=np.int32)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(halves[:, 0]), pa.array(halves[:, 1]),
-                 pa.ListArray.from_arrays(ends, np.concatenate(keys))],
-                ["doc_id", "n_shingles", "digest", "digest2", "pivots"])
+                 pa.array(outlines, pa.binary()), pa.ListArray.from_arrays(ends, np.concatenate(keys))],
+                ["doc_id", "n_shingles", "digest", "digest2", "outline", "pivots"])
 
     return documents.select("doc_id", "text").mapInArrow(
-        pivots, "doc_id long, n_shingles long, digest long, digest2 long, pivots array<long>")
+        pivots, "doc_id long, n_shingles long, digest long, digest2 long, outline binary, pivots array<long>")
+
+
+def possible_groups(docs: np.ndarray, sizes: np.ndarray, outlines: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each document of a region the smallest one that a chain of possible links reaches.
+
+    The documents are in the order of their set sizes; outlines are 64-bit words.
+    """
+    groups = docs.copy()
+    widths = np.array([len(o) for o in outlines])
+    ends = np.searchsorted(sizes, sizes * 100 // percent, "right")
+    for width in np.unique(widths):
+        first, last = np.searchsorted(widths, [width, width + 1])
+        end = int(ends[last - 1])
+        rows = np.array([np.bitwise_xor.reduce(o.reshape(-1, width), axis=0) for o in outlines[first:end]])
+        for i in range(first, last):
+            near = np.flatnonzero(groups[i + 1:ends[i]] != groups[i]) + i + 1
+            if not len(near):
+                continue
+            apart = np.bitwise_count(rows[near - first] ^ rows[i - first]).sum(1, dtype=np.int64)
+            both = sizes[near] + sizes[i]
+            near = near[100 * (both - apart) >= percent * (both + apart)]
+            if len(near):
+                joined = np.append(groups[near], groups[i])
+                groups[np.isin(groups, joined)] = joined.min()
+    return groups
+
+
+def split_by_outlines(regions: DataFrame, outlines: DataFrame, percent: int) -> DataFrame:
+    """Split regions (region, doc, n) into the groups that their outlines (doc, n, outline) leave possible."""
+    def grouped(rows):
+        if len(rows) < 2:
+            return
+        rows.sort(key=lambda row: row[1])
+        docs, sizes = np.array([r[0] for r in rows]), np.array([r[1] for r in rows])
+        groups = possible_groups(docs, sizes, [r[2] for r in rows], percent)
+        _, at, members = np.unique(groups, return_inverse=True, return_counts=True)
+        some = members[at] > 1
+        if some.any():
+            yield pa.RecordBatch.from_arrays([groups[some], docs[some], sizes[some]], ["region", "doc", "n"])
+
+    def split(batches):
+        release_memory()
+        region, rows, held, whole = None, [], 0, False
+        for batch in batches:
+            for key, doc, n, bits in zip(*(batch[c].to_pylist() for c in ("region", "doc", "n")), batch["outline"]):
+                if key != region:
+                    if not whole:
+                        yield from grouped(rows)
+                    region, rows, held, whole = key, [], 0, False
+                rows.append((doc, n, np.frombuffer(bits.as_buffer(), np.uint64)))
+                held += 8 * len(rows[-1][2])
+                if whole or held > OUTLINE_BYTES or len(rows) > 4 * SMALL_REGION:
+                    whole = True
+                    docs, sizes = ([r[k] for r in rows] for k in (0, 1))
+                    yield pa.RecordBatch.from_pydict({"region": [region] * len(rows), "doc": docs, "n": sizes})
+                    rows = []
+        if not whole:
+            yield from grouped(rows)
+
+    return (regions.join(outlines, ["doc", "n"]).repartition("region").sortWithinPartitions("region")
+            .select("region", "doc", "n", "outline").mapInArrow(split, "region long, doc long, n long").distinct())
 
 
 def member_sets(documents: DataFrame, members: DataFrame, size: int) -> DataFrame:
@@ -289,7 +367,9 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, smal
     met = (placed.select("doc_id", "n", chosen.getField("doc_id").alias("region"), F.min("doc_id").over(same_shingle).alias("lo"),
                          F.max("doc_id").over(same_shingle).alias("hi"))
            .where("lo < hi").select("region", "doc_id", "n").distinct())
-    regions = saved(met.join(classes, "doc_id").select("region", F.col("first").alias("doc"), "n").distinct(), "regions")
+    outlines = known.where("outline is not null").select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "outline")
+    regions = met.join(classes, "doc_id").select("region", F.col("first").alias("doc"), "n").distinct()
+    regions = saved(split_by_outlines(regions, outlines, percent), "regions")
     sets = saved(member_sets(documents, regions, size), "sets")
     links = join_regions(regions, sets, percent, small_region)
 
