@@ -14,8 +14,6 @@ from factorlake.llm.shared import text_slices
 
 #: Labelled documents per language that a model learns from, on average.
 DOCUMENTS_PER_LANGUAGE = 4000
-#: Most frequent words, and character n-grams of each length, kept per language.
-ENTRIES_PER_LANGUAGE = 20_000
 LONGEST_NGRAM = 5
 #: Scores of words met in texts that a task remembers.
 REMEMBERED_WORDS = 200_000
@@ -36,11 +34,13 @@ def word_counts(labelled: DataFrame) -> DataFrame:
     return words.groupBy("lang", "word").agg(F.count("*").alias("n"))
 
 
-def train(labelled: DataFrame) -> dict:
+def train(labelled: DataFrame, entries_per_language: int = 20_000) -> dict:
     """Per-language log frequencies of words and of character n-grams of 1 to `LONGEST_NGRAM` letters.
 
-    The model has a bounded number of entries per language.  Without labelled
-    documents it knows no language.
+    The model keeps the `entries_per_language` most frequent words, and as many
+    n-grams of each length; a rarer word is scored by its n-grams.  This bounds
+    the model's size whatever the number of documents.  Without labelled documents
+    it knows no language.
     """
     words = word_counts(labelled)
     marked = F.concat(F.lit("^"), "word", F.lit("$"))
@@ -54,7 +54,7 @@ def train(labelled: DataFrame) -> dict:
     entries = words.select("lang", F.explode(F.concat(whole, *map(pieces, range(1, LONGEST_NGRAM + 1)))).alias("e"), "n")
     entries = entries.select("lang", "e.*", "n").groupBy("lang", "size", "entry").agg(F.sum("n").alias("n"))
     by_use = Window.partitionBy("lang", "size").orderBy(F.desc("n"), "entry")
-    top = entries.withColumn("place", F.row_number().over(by_use)).where(F.col("place") <= ENTRIES_PER_LANGUAGE)
+    top = entries.withColumn("place", F.row_number().over(by_use)).where(F.col("place") <= entries_per_language)
     rows = top.select("lang", "size", "entry", "n").toPandas()
     langs = sorted(rows["lang"].unique())
     model = {"langs": langs, "tables": []}

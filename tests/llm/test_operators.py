@@ -200,6 +200,16 @@ def test_languages_and_quality_on_held_out_documents(spark, data_dir):
     assert found.where("held_out").agg(F.avg((F.col("quality") == F.col("predicted")).cast("int"))).first()[0] > 0.95
 
 
+def test_few_entries_leave_the_rest_to_ngrams(spark, data_dir):
+    from factorlake.llm import jobs
+    documents = jobs.table(spark, os.path.join(data_dir, "sf0.001"), "documents").select("doc_id", "text", "lang")
+    for entries in (50, 1000):
+        model = language_id.train(documents.where(~jobs.held_out()), entries)
+        assert max(len(known) for known, _ in model["tables"]) <= entries * len(model["langs"])
+        found = language_id.predict_language(documents.where(jobs.held_out() & F.col("lang").isNotNull()), model)
+        assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.9
+
+
 def test_quality_depends_on_the_words(spark):
     # Made-up prose and keyword spam of the same shape.
     good, bad = "river stone morning walked slowly garden letter window".split(), "casino bonus cheap pills winner credit loans discount".split()
