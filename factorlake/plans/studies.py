@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from factorlake.operators import market
 from factorlake.operators import studies as ops
+from factorlake.operators.valuation import narrow_types
 from factorlake.plans import upside, valuation
 from factorlake.plans.statements import listed_companies
 
@@ -24,6 +26,12 @@ def fair_price_to_book(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.fair_price_to_book(_scaled(spark, tables_dir, [ops.EQUITY, ops.NET_INCOME]))
 
 
+def market_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether a whole market is cheap or dear against its own past five years."""
+    flagged = valuation.multiples_frame(valuation.fact_table(spark, tables_dir), valuation.current_price_table(spark, tables_dir), keep_flags=True)
+    return market.market_bands(narrow_types(flagged.where("cap_reported")), listed_companies(spark, tables_dir))
+
+
 def adjusted_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every company's closing prices without the jumps of share splits."""
     return ops.adjusted_prices(valuation.current_price_table(spark, tables_dir))
