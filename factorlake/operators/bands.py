@@ -2,12 +2,12 @@
 
 Catalyst re-aggregates a sliding frame for every row, so a rolling median or
 quantile over 1,275 rows would sort the frame once per row.  The bands
-therefore run as one Arrow-batched pandas kernel per (cmp_cd, item_cd)
-series: pandas' rolling median and quantile are incremental (skip lists).
+therefore run as one Arrow-batched pandas kernel per company, which finds
+the wanted places of all windows of a series at once (`window_values`).
 A series holds one row per price day of one company, bounded by the
 calendar (about 7,500 rows for 29 years) whatever the number of companies,
-so no group grows with the data.  The input arrives hash-partitioned on the
-series key from the as-of window, so the grouping adds no shuffle.
+so no group grows with the data.  The input arrives partitioned by company
+from the as-of window, so the grouping adds no shuffle.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from factorlake import specs
 from factorlake.operators.valuation import NARROW_TYPES_SQL
+from factorlake.session import partitions_by_size
 from factorlake.sources.tables import MERGE_PRICE_DELIVERIES_SQL
 
 # The kernels travel to the executors by value, so executors need numpy and
@@ -38,6 +39,42 @@ def nearest_rank_index(q: float, n: np.ndarray) -> np.ndarray:
     return np.rint(q * (n - 1)).astype(np.int64)
 
 
+def window_values(values: np.ndarray, first: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each row i, the value at sorted place `places[..., i]` (from 0) among rows first[i] to i.
+
+    The rows' ranks are dealt out bit by bit, highest first, zeros before ones.
+    Running counts of the zeros tell where each window's part went and how many
+    of its values lie below, so all windows take one step a bit.
+    """
+    order = np.argsort(values, kind="stable")
+    ranks = np.empty(len(values), np.int32)
+    ranks[order] = np.arange(len(values), dtype=np.int32)
+    places = places.astype(np.int32)
+    low = np.broadcast_to(first.astype(np.int32), places.shape)
+    high = np.broadcast_to(np.arange(1, len(values) + 1, dtype=np.int32), places.shape)
+    found = np.zeros(places.shape, np.int32)
+    zeros = np.zeros(len(values) + 1, np.int32)
+    for bit in reversed(range(len(values).bit_length())):
+        one = (ranks >> bit & 1).astype(bool)
+        np.cumsum(~one, out=zeros[1:])
+        low_zeros, high_zeros = zeros.take(low), zeros.take(high)
+        below = high_zeros - low_zeros
+        upper = places >= below
+        places = places - below * upper
+        low = np.where(upper, zeros[-1] + low - low_zeros, low_zeros)
+        high = np.where(upper, zeros[-1] + high - high_zeros, high_zeros)
+        found |= upper.astype(np.int32) << bit
+        ranks = np.concatenate([ranks[~one], ranks[one]])
+    return values[order[found]]
+
+
+def window_starts(rows: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """First row of the window that ends at each row, and the window's length."""
+    last = np.arange(rows)
+    first = np.maximum(last - window + 1, 0)
+    return first, last - first + 1
+
+
 def trim_series(multiple: np.ndarray, window: int = specs.BAND_WINDOW,
                 factor: float = specs.OUTLIER_FACTOR):
     """Positive multiples and their trailing median; returns (positive mask, kept mask, median).
@@ -50,19 +87,28 @@ def trim_series(multiple: np.ndarray, window: int = specs.BAND_WINDOW,
     median = np.full(len(values), np.nan)
     kept = np.zeros(len(values), dtype=bool)
     if positive.any():
-        pos_vals = pd.Series(values[positive])
-        med = pos_vals.rolling(window=window, min_periods=1).median().to_numpy()
+        some = values[positive]
+        first, size = window_starts(len(some), window)
+        med = window_values(some, first, np.stack([(size - 1) // 2, size // 2])).sum(axis=0) / 2
         median[positive] = med
-        kept[positive] = pos_vals.to_numpy() <= factor * med
+        kept[positive] = some <= factor * med
     return positive, kept, median
 
 
+def quantile_series(kept_values: np.ndarray, quantiles, window: int, min_periods: int) -> np.ndarray:
+    """Nearest-rank quantiles (one row each) of the last ``window`` kept values; NaN below ``min_periods``."""
+    values = np.asarray(kept_values, dtype="float64")
+    if not len(values):
+        return np.empty((len(quantiles), 0))
+    first, size = window_starts(len(values), window)
+    out = window_values(values, first, np.stack([nearest_rank_index(q, size) for q in quantiles]))
+    return np.where(size >= min_periods, out, np.nan)
+
+
 def band_series(kept_values: np.ndarray, q: float, window: int = specs.BAND_WINDOW,
                 min_periods: int = specs.BAND_MIN_PERIODS) -> np.ndarray:
     """Nearest-rank quantile q of the last ``window`` kept values; NaN below ``min_periods``."""
-    series = pd.Series(np.asarray(kept_values, dtype="float64"))
-    out = series.rolling(window=window, min_periods=min_periods).quantile(q, interpolation="nearest")
-    return out.to_numpy()
+    return quantile_series(kept_values, [q], window, min_periods)[0]
 
 
 def band_series_bruteforce(kept_values, q, window=specs.BAND_WINDOW, min_periods=specs.BAND_MIN_PERIODS):
@@ -112,16 +158,60 @@ def series_bands(pdf: pd.DataFrame, quantiles, window, min_periods, factor) -> p
 
 # ---------------------------------------------------------------- Spark wrappers
 
-TRIM_SCHEMA = "cmp_cd string, item_cd int, date date, multiple float, trailing_median double"
-ROLLING_SCHEMA = "cmp_cd string, item_cd int, date date, value_q float, band float"
-ATTACH_SCHEMA = "cmp_cd string, item_cd int, date date, value_q float, multiple float, history_multiple float"
+def carried(kept: np.ndarray, bands: np.ndarray) -> np.ndarray:
+    """The latest band of each row (one row of ``bands`` per quantile, for the kept rows only)."""
+    found = ~np.isnan(bands)
+    latest = np.maximum.accumulate(np.where(found, np.arange(1, bands.shape[1] + 1), 0), axis=1)
+    known = np.concatenate([np.full((len(bands), 1), np.nan), bands], axis=1)
+    filled = np.take_along_axis(known, np.concatenate([np.zeros((len(bands), 1), latest.dtype), latest], axis=1), axis=1)
+    return filled[:, np.cumsum(kept)]
+
+
+def history_columns(multiple: np.ndarray, quantiles, window, min_periods, factor) -> dict[str, np.ndarray]:
+    """The band that each row of a series has from the rows up to it, as columns h0, h1, ... (NaN before any)."""
+    _positive, kept, _median = trim_series(multiple, window, factor)
+    history = carried(kept, quantile_series(multiple[kept], quantiles, window, min_periods)).astype("float32")
+    return {f"h{k}": h for k, h in enumerate(history)}
+
+
+def band_columns(multiple: np.ndarray, quantiles, window, min_periods, factor) -> dict[str, np.ndarray]:
+    """One history (0 before any band) and upside column per quantile for a series in date order."""
+    out = {}
+    for k, history in enumerate(history_columns(multiple, quantiles, window, min_periods, factor).values()):
+        out[f"h{k}"] = np.nan_to_num(history, nan=0.0)
+        out[f"u{k}"] = upside_values(history, multiple).astype("float32")
+    return out
+
+
+def each_series(company: pd.DataFrame, compute) -> pd.DataFrame:
+    """The rows of one company in order of item and day, with the columns that `compute` gives for each item's series.
+
+    `compute` takes a series' multiples.  A column ``kept`` among its results,
+    or a column ``traded`` of the rows, tells which rows to return.
+    """
+    order = np.lexsort((company["day"].to_numpy(), company["item_cd"].to_numpy()))
+    items = company["item_cd"].to_numpy()[order]
+    multiple = company["multiple"].to_numpy(dtype="float64", na_value=np.nan)[order]
+    series = [compute(part) for part in np.split(multiple, np.flatnonzero(np.diff(items)) + 1)]
+    out = {c: company[c].to_numpy()[order] for c in company.columns}
+    out |= {c: np.concatenate([part[c] for part in series]) for c in series[0]}
+    kept = out.pop("kept", out.pop("traded", None))
+    return pd.DataFrame(out if kept is None else {c: values[kept.astype(bool)] for c, values in out.items()})
+
+
+def per_company(multiples: DataFrame, compute, columns: list[str], traded_col: str | None = None) -> DataFrame:
+    """Apply `compute` to every series; returns (cmp_cd, item_cd, date, multiple) and the float `columns`.
+
+    Days travel as numbers, which pandas holds without an object for each.
+    """
+    rows = multiples.select("cmp_cd", F.col("item_cd").cast("int").alias("item_cd"), F.unix_date("date").alias("day"), F.col("multiple").cast("float").alias("multiple"),
+                            *([F.coalesce(F.col(traded_col), F.lit(False)).alias("traded")] if traded_col else []))
+    schema = "cmp_cd string, item_cd int, day int, multiple float, " + ", ".join(columns)
 
+    def kernel(company: pd.DataFrame) -> pd.DataFrame:
+        return each_series(company, compute)
 
-def _series_input(multiples: DataFrame, traded_col: str | None) -> DataFrame:
-    cols = ["cmp_cd", "item_cd", "date", "multiple"]
-    if traded_col:
-        return multiples.select(*cols, F.coalesce(F.col(traded_col), F.lit(False)).alias("traded"))
-    return multiples.select(*cols)
+    return rows.groupBy("cmp_cd").applyInPandas(kernel, schema).withColumn("date", F.date_from_unix_date("day"))
 
 
 def series_bands_wide(pdf: pd.DataFrame, quantiles, window, min_periods, factor) -> pd.DataFrame:
@@ -132,16 +222,8 @@ def series_bands_wide(pdf: pd.DataFrame, quantiles, window, min_periods, factor)
     """
     pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
     multiple = pdf["multiple"].to_numpy(dtype="float64", na_value=np.nan)
-    _positive, kept, _median = trim_series(multiple, window, factor)
-    kept_values = multiple[kept]
     out = {"date": pdf["date"].to_numpy(), "cmp_cd": pdf["cmp_cd"].to_numpy(),
-           "item_cd": pdf["item_cd"].to_numpy(dtype="int32")}
-    for k, q in enumerate(quantiles):
-        band = np.full(len(pdf), np.nan)
-        band[kept] = band_series(kept_values, q, window, min_periods)
-        history32 = pd.Series(band).ffill().to_numpy().astype("float32")
-        out[f"h{k}"] = np.nan_to_num(history32, nan=0.0).astype("float32")
-        out[f"u{k}"] = upside_values(history32, multiple).astype("float32")
+           "item_cd": pdf["item_cd"].to_numpy(dtype="int32"), **band_columns(multiple, quantiles, window, min_periods, factor)}
     wide = pd.DataFrame(out)
     if "traded" in pdf:
         wide = wide[pdf["traded"].to_numpy(dtype=bool)]
@@ -160,13 +242,8 @@ def build_bands(multiples: DataFrame, quantiles=tuple(specs.BAND_QUANTILES),
     quantile are made JVM-side.
     """
     qs, w, mp, fac = list(quantiles), window, min_periods, factor
-    schema = "date date, cmp_cd string, item_cd int, " + ", ".join(
-        f"h{k} float, u{k} float" for k in range(len(qs)))
-
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        return series_bands_wide(pdf, qs, w, mp, fac)
-
-    wide = _series_input(multiples, traded_col).groupBy(*SERIES).applyInPandas(kernel, schema)
+    wide = per_company(multiples, lambda m: band_columns(m, qs, w, mp, fac),
+                       [f"{c}{k} float" for k in range(len(qs)) for c in "hu"], traded_col)
     per_q = F.array(*[F.struct(F.col(f"h{k}").alias("history_multiple"), F.col(f"u{k}").alias("upside"),
                                F.lit(q).cast("float").alias("value_q")) for k, q in enumerate(qs)])
     return wide.select("date", "cmp_cd", "item_cd", F.inline(per_q))
@@ -177,16 +254,12 @@ def trim_outliers(multiples: DataFrame, window: int = specs.BAND_WINDOW,
     """Positive multiples at most ``factor`` times their trailing median, with that median."""
     w, fac = window, factor
 
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
-        m = pdf["multiple"].to_numpy(dtype="float64", na_value=np.nan)
-        _pos, kept, median = trim_series(m, w, fac)
-        out = pdf.loc[kept, ["cmp_cd", "item_cd", "date", "multiple"]].copy()
-        out["trailing_median"] = median[kept]
-        out["multiple"] = out["multiple"].astype("float32")
-        return out
+    def compute(multiple: np.ndarray) -> dict[str, np.ndarray]:
+        _positive, kept, median = trim_series(multiple, w, fac)
+        return {"kept": kept, "trailing_median": median}
 
-    return _series_input(multiples, None).groupBy(*SERIES).applyInPandas(kernel, TRIM_SCHEMA)
+    return per_company(multiples, compute, ["trailing_median double"]).select(
+        "cmp_cd", "item_cd", "date", "multiple", "trailing_median")
 
 
 TRIM_OUTLIERS_SQL = f"""
@@ -222,20 +295,17 @@ def rolling_quantile_bands(multiples: DataFrame, quantiles=tuple(specs.BAND_QUAN
     """Per kept row and quantile, the nearest-rank band of the last ``window`` kept rows."""
     qs, w, mp, fac = list(quantiles), window, min_periods, factor
 
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
-        m = pdf["multiple"].to_numpy(dtype="float64", na_value=np.nan)
-        _pos, kept, _median = trim_series(m, w, fac)
-        base = pdf.loc[kept, ["cmp_cd", "item_cd", "date"]].reset_index(drop=True)
-        frames = []
-        for q in qs:
-            part = base.copy()
-            part["value_q"] = np.float32(q)
-            part["band"] = band_series(m[kept], q, w, mp).astype("float32")
-            frames.append(part)
-        return pd.concat(frames, ignore_index=True) if frames else base
+    def compute(multiple: np.ndarray) -> dict[str, np.ndarray]:
+        _positive, kept, _median = trim_series(multiple, w, fac)
+        out = {"kept": kept}
+        for k, band in enumerate(quantile_series(multiple[kept], qs, w, mp)):
+            out[f"b{k}"] = np.full(len(multiple), np.nan, "float32")
+            out[f"b{k}"][kept] = band
+        return out
 
-    return _series_input(multiples, None).groupBy(*SERIES).applyInPandas(kernel, ROLLING_SCHEMA)
+    wide = per_company(multiples, compute, [f"b{k} float" for k in range(len(qs))])
+    return wide.select("cmp_cd", "item_cd", "date", F.inline(F.array(*[
+        F.struct(F.lit(q).cast("float").alias("value_q"), F.col(f"b{k}").alias("band")) for k, q in enumerate(qs)])))
 
 
 def attach_bands(multiples: DataFrame, quantiles=tuple(specs.BAND_QUANTILES),
@@ -243,23 +313,10 @@ def attach_bands(multiples: DataFrame, quantiles=tuple(specs.BAND_QUANTILES),
                  factor: float = specs.OUTLIER_FACTOR) -> DataFrame:
     """Every multiples row with the most recent band, outlier rows included (null before any band)."""
     qs, w, mp, fac = list(quantiles), window, min_periods, factor
-
-    def kernel(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date", kind="mergesort").reset_index(drop=True)
-        m = pdf["multiple"].to_numpy(dtype="float64", na_value=np.nan)
-        _pos, kept, _median = trim_series(m, w, fac)
-        frames = []
-        for q in qs:
-            band = np.full(len(pdf), np.nan)
-            band[kept] = band_series(m[kept], q, w, mp)
-            part = pdf[["cmp_cd", "item_cd", "date"]].copy()
-            part["value_q"] = np.float32(q)
-            part["multiple"] = pdf["multiple"].astype("float32")
-            part["history_multiple"] = pd.Series(band).ffill().astype("float32").to_numpy()
-            frames.append(part)
-        return pd.concat(frames, ignore_index=True)
-
-    return _series_input(multiples, None).groupBy(*SERIES).applyInPandas(kernel, ATTACH_SCHEMA)
+    wide = per_company(multiples, lambda m: history_columns(m, qs, w, mp, fac), [f"h{k} float" for k in range(len(qs))])
+    per_q = F.array(*[F.struct(F.lit(q).cast("float").alias("value_q"), F.col("multiple"), F.col(f"h{k}").alias("history_multiple"))
+                      for k, q in enumerate(qs)])
+    return wide.select("cmp_cd", "item_cd", "date", F.inline(per_q))
 
 
 ATTACH_BANDS_SQL = f"""
@@ -303,7 +360,9 @@ def restrict_to_trading_days(rows: DataFrame, prices: DataFrame) -> DataFrame:
     """Keep rows whose (cmp_cd, date) has a reported (non-null) market cap in the merged prices."""
     reported = (prices.filter(F.col("market_cap").isNotNull())
                 .select("cmp_cd", F.col("trade_date").alias("date")))
-    return rows.join(reported, ["cmp_cd", "date"], "left_semi").select(*rows.columns)
+    n = partitions_by_size(prices)
+    by_day = lambda df: df.repartition(n, "cmp_cd", "date")
+    return by_day(rows).join(by_day(reported), ["cmp_cd", "date"], "left_semi").select(*rows.columns)
 
 
 RESTRICT_TO_TRADING_DAYS_SQL = f"""

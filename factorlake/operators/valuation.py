@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from factorlake import specs
+from factorlake.session import partitions_by_size
 from factorlake.sources.tables import MERGE_PRICE_DELIVERIES_SQL
 from factorlake.functions import (
     announce_date, divide_multiple, sanitize_multiple, scale_market_cap, to_int_or_null,
@@ -157,38 +158,35 @@ def asof_join_prices(facts: DataFrame, prices: DataFrame, universe: DataFrame,
     """Backward as-of join of published facts onto each company's price days.
 
     Same result as :func:`asof_join_prices_by_item`, planned for scale: the
-    window is keyed by company alone and carries one value column per input
-    item, so every price row crosses the shuffle once instead of once per
-    item.  Rows are expanded to items only after the window, and each item
-    keeps the company's price days plus its own publication days.  The
-    output stays hash-partitioned by company, which also serves any later
-    grouping by (cmp_cd, item_cd).  ``items`` limits the input items carried
-    (all eight by default).
+    window is keyed by company alone, so every price row crosses the shuffle
+    once instead of once per item.  Rows are expanded to items only after the
+    window, and each item keeps the company's price days plus its own
+    publication days.  Each partition holds neighbouring companies, few enough
+    for one task whatever the size of the input, which also serves any later
+    grouping by company and storing by company.  ``items`` limits the input
+    items carried (all eight by default).
     """
     codes = list(items or specs.INPUT_ITEMS)
     facts = facts.filter(F.col("item_cd").isin(codes))
     none_d, none_i = F.lit(None).cast("double"), F.lit(None).cast("int")
-    price_rows = (prices.join(universe.select("cmp_cd"), "cmp_cd", "left_semi")
-                  .select("cmp_cd", F.col("trade_date").alias("date"), none_i.alias("yymm"),
-                          "market_cap", "close", F.lit(True).alias("is_price"),
-                          *[none_d.alias(f"v{k}") for k in range(len(codes))],
-                          *[F.lit(False).alias(f"a{k}") for k in range(len(codes))]))
+    price_rows = (prices.join(F.broadcast(universe.select("cmp_cd")), "cmp_cd", "left_semi")
+                  .select("cmp_cd", F.col("trade_date").alias("date"), none_i.alias("yymm"), "market_cap", "close",
+                          F.lit(True).alias("is_price"), none_i.alias("item_cd"), none_d.alias("val")))
     fact_rows = facts.select("cmp_cd", "date", "yymm", none_d.alias("market_cap"), none_d.alias("close"),
-                             F.lit(False).alias("is_price"),
-                             *[F.when(F.col("item_cd") == c, F.col("val")).alias(f"v{k}") for k, c in enumerate(codes)],
-                             *[(F.col("item_cd") == c).alias(f"a{k}") for k, c in enumerate(codes)])
+                             F.lit(False).alias("is_price"), "item_cd", "val")
+    timeline = price_rows.unionByName(fact_rows).repartitionByRange(partitions_by_size(prices), "cmp_cd")
     ordered = Window.partitionBy("cmp_cd").orderBy("date", F.col("yymm").asc_nulls_first())
     running = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     on_this_date = lambda flag: F.coalesce(
-        F.last(F.when(F.col(flag), F.col("date")), ignorenulls=True).over(running) == F.col("date"), F.lit(False))
-    filled = price_rows.unionByName(fact_rows).select(
+        F.last(F.when(flag, F.col("date")), ignorenulls=True).over(running) == F.col("date"), F.lit(False))
+    filled = timeline.select(
         "cmp_cd", "date",
         F.last("market_cap", ignorenulls=True).over(running).alias("market_cap"),
         F.last("close", ignorenulls=True).over(running).alias("close"),
-        *[F.last(f"v{k}", ignorenulls=True).over(running).alias(f"v{k}") for k in range(len(codes))],
-        on_this_date("is_price").alias("price_day"),
-        *[on_this_date(f"a{k}").alias(f"a{k}") for k in range(len(codes))],
+        *[F.last(F.when(F.col("item_cd") == c, F.col("val")), ignorenulls=True).over(running).alias(f"v{k}") for k, c in enumerate(codes)],
+        on_this_date(F.col("is_price")).alias("price_day"),
+        *[on_this_date(F.col("item_cd") == c).alias(f"a{k}") for k, c in enumerate(codes)],
         F.coalesce(F.last(F.when(F.col("is_price") & F.col("market_cap").isNotNull(), F.col("date")),
                           ignorenulls=True).over(running) == F.col("date"), F.lit(False)).alias("cap_reported"),
         (F.lead("date").over(ordered).isNull() | (F.lead("date").over(ordered) != F.col("date"))).alias("last_of_date"),

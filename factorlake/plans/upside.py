@@ -45,33 +45,32 @@ def _narrow_with_flag(flagged: DataFrame) -> DataFrame:
 
 
 def store_upside(spark: SparkSession, rows: DataFrame, store_dir: str, run_date: str) -> str:
-    """Snapshot the previous upside table, replace it, and store both read layouts."""
+    """Snapshot the previous upside table, replace it, and store both read layouts.
+
+    `rows` come as the band kernel leaves them: partitions of neighbouring companies, in order of item and date.
+    """
     root = store_dir.rstrip("/")
     target = f"{root}/upside"
     store.snapshot_table(spark, store.read_current(spark, target, UPSIDE),
                          f"{root}/upside_snapshots", run_date, UPSIDE)
     version = store.replace_table(rows.select(*UPSIDE_COLUMNS), target)
-    written = store.read_table_version(spark, target, version, UPSIDE_COLUMNS, UPSIDE)
-    store.write_layouts(written, f"{root}/upside_by_company", f"{root}/upside_by_date", version)
+    store.write_layouts(spark, target, version, UPSIDE, f"{root}/upside_by_company", f"{root}/upside_by_date")
     return version
 
 
 def compute_and_store(spark: SparkSession, facts: DataFrame, prices: DataFrame, store_dir: str,
                       run_date: str, approximate: bool = False,
                       with_multiples: bool = True) -> tuple[str | None, str]:
-    """Multiples and upside from one as-of pass, stored. Returns their versions.
+    """Multiples and upside, stored. Returns their versions.
 
-    The flagged multiples are checkpointed into the shared folder, which cuts
-    the lineage (a lost executor recomputes from there) and feeds both
-    stored tables without computing the as-of join twice.  Without
+    Each table comes from its own as-of pass over the prices, since the eight
+    multiples of every day take far more space than the prices.  Without
     ``with_multiples`` only the upside table is stored.
     """
     flagged = val.multiples_frame(facts, prices, keep_flags=True)
+    mult_version = None
     if with_multiples:
-        flagged = flagged.checkpoint()
-        mult_version = val.store_multiples(spark, narrow_types(flagged), store_dir, run_date)
-    else:
-        mult_version = None
+        mult_version = val.store_multiples(spark, val.in_series_order(narrow_types(flagged)), store_dir, run_date)
     rows = approx_upside_rows(flagged) if approximate else upside_rows(flagged)
     up_version = store_upside(spark, rows, store_dir, run_date)
     return mult_version, up_version
@@ -139,10 +138,12 @@ def layout_by_date(spark: SparkSession, tables_dir: str, store_dir: str | None =
 
 def latest_day(spark: SparkSession, store_dir: str) -> str | None:
     """The latest date of the upside table that lookups read."""
-    version = commits.committed_versions(spark, store_dir).get("upside")
-    stored = store.read_version(spark, f"{store_dir.rstrip('/')}/upside_by_date", version, store.with_year(UPSIDE))
-    latest = stored.agg(F.max("date")).first()[0] if stored is not None else None
-    return latest and latest.isoformat()
+    version, target = commits.committed_versions(spark, store_dir).get("upside"), f"{store_dir.rstrip('/')}/upside_by_date"
+    year = store.newest_year(spark, target, version)
+    if year is None:
+        return None
+    stored = store.read_version(spark, target, version, store.with_year(UPSIDE))
+    return stored.where(F.col("year") == year).agg(F.max("date")).first()[0].isoformat()
 
 
 def cross_section(spark: SparkSession, store_dir: str, date: str | None = None) -> DataFrame:

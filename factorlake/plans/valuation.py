@@ -61,17 +61,24 @@ def narrow_multiples(facts: DataFrame, prices: DataFrame, start: str = specs.PRI
 
 
 def store_multiples(spark: SparkSession, multiples: DataFrame, store_dir: str, run_date: str) -> str:
-    """Snapshot the previous multiples, replace them, and store both read layouts."""
+    """Snapshot the previous multiples, replace them, and store both read layouts.
+
+    `multiples` come in partitions of neighbouring companies, in series order.
+    """
     root = store_dir.rstrip("/")
     target = f"{root}/multiples"
     store.snapshot_table(spark, store.read_current(spark, target, MULTIPLES),
                          f"{root}/multiples_snapshots", run_date, MULTIPLES)
     version = store.replace_table(multiples.select(*MULTIPLE_COLUMNS), target)
-    written = store.read_table_version(spark, target, version, MULTIPLE_COLUMNS, MULTIPLES)
-    store.write_layouts(written, f"{root}/multiples_by_company", f"{root}/multiples_by_date", version)
+    store.write_layouts(spark, target, version, MULTIPLES, f"{root}/multiples_by_company", f"{root}/multiples_by_date")
     return version
 
 
+def in_series_order(multiples: DataFrame) -> DataFrame:
+    """Each partition's rows in order of company, item and date, as `store_multiples` wants them."""
+    return multiples.sortWithinPartitions("cmp_cd", "item_cd", "date")
+
+
 # ---------------------------------------------------------------- jobs
 
 def merge_price_deliveries(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -145,7 +152,7 @@ def build_multiples(spark: SparkSession, tables_dir: str, store_dir: str | None
                     run_date: str | None = None) -> DataFrame:
     """Build, snapshot and store the daily multiples table; returns it read back in series order."""
     store_dir = store_dir or fresh_dir(spark, "valuation")
-    version = store_multiples(spark, narrow_types(spark, tables_dir), store_dir, run_date or today())
+    version = store_multiples(spark, in_series_order(narrow_types(spark, tables_dir)), store_dir, run_date or today())
     stored = store.read_table_version(spark, f"{store_dir.rstrip('/')}/multiples", version, MULTIPLE_COLUMNS,
                                       MULTIPLES)
     return ops.order_series(stored)

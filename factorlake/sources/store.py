@@ -18,9 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from factorlake.session import partitions_by_size
+
 VERSION_COL = "version"
 SNAPSHOT_COL = "snapshot_date"
 
+# Stored bytes that one task copies into another layout; its rows take about twenty times that when sorted.
+COPIED_BYTES = 24 << 20
+
 
 def new_version_id() -> str:
     """Sortable version id: UTC time to the microsecond."""
@@ -77,7 +82,10 @@ def read_current(spark: SparkSession, target: str, schema: StructType | None = N
 
 
 def _versioned_write(df: DataFrame, target: str, version: str, partition_by: list[str] | None = None):
-    writer = df.write.mode("overwrite")
+    # Ratios hardly repeat, so a dictionary of them only takes space.  Tasks may move their own files into
+    # place, as no one reads a version before its marker is there.
+    writer = df.write.mode("overwrite").options(**{
+        "compression": "zstd", "parquet.enable.dictionary#upside": "false", "mapreduce.fileoutputcommitter.algorithm.version": "2"})
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{target.rstrip('/')}/{VERSION_COL}={version}")
@@ -125,8 +133,7 @@ def layout_by_company(df: DataFrame, target: str, version: str | None = None,
     Range partitioning gives each file a narrow band of company codes, so
     Parquet min/max statistics let a one-company read skip almost every file.
     """
-    spark = df.sparkSession
-    n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_files or partitions_by_size(df)
     clustered = df.repartitionByRange(n, "cmp_cd").sortWithinPartitions("cmp_cd", "item_cd", "date")
     return replace_table(clustered, target, version)
 
@@ -138,26 +145,37 @@ def layout_by_date(df: DataFrame, target: str, version: str | None = None,
     A one-day read prunes to one year folder, and date statistics within it
     skip the row groups of other days.
     """
-    spark = df.sparkSession
-    n = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_files or partitions_by_size(df)
     clustered = (df.withColumn("year", F.year("date").cast("string"))
                  .repartitionByRange(n, "date", "cmp_cd").sortWithinPartitions("year", "date", "cmp_cd"))
     return replace_table(clustered, target, version, partition_by=["year"])
 
 
-def write_layouts(df: DataFrame, by_company: str, by_date: str, version: str) -> None:
-    """Store both read layouts of one committed table as two concurrent jobs.
+def write_layouts(spark: SparkSession, target: str, version: str, schema: StructType, by_company: str, by_date: str) -> None:
+    """Store both read layouts of one version of a table as two concurrent jobs, without a shuffle.
 
-    Each job alternates between sorting and writing, so running them side by
-    side keeps the executors busier than running them one after the other.
+    The table's files hold neighbouring companies each, in order of company, item
+    and date.  The copy by company keeps that order.  For the copy by date each task
+    sorts a few files' rows by date and puts them into the folders of their years.
     """
+    session = spark.newSession()  # its settings only hold for these two jobs
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(COPIED_BYTES))
+    rows = _read_folder(session, f"{target.rstrip('/')}/{VERSION_COL}={version}", schema)
+    dated = rows.withColumn("year", F.year("date")).sortWithinPartitions("year", "date", "cmp_cd")
     with ThreadPoolExecutor(max_workers=2) as pool:
-        jobs = [pool.submit(layout_by_company, df, by_company, version),
-                pool.submit(layout_by_date, df, by_date, version)]
+        jobs = [pool.submit(replace_table, rows, by_company, version),
+                pool.submit(replace_table, dated, by_date, version, ["year"])]
         for job in jobs:
             job.result()
 
 
+def newest_year(spark: SparkSession, target: str, version: str | None) -> str | None:
+    """The latest year folder of a by-date layout."""
+    path = f"{target.rstrip('/')}/{VERSION_COL}={version}" if version else current_version_path(spark, target)
+    years = [name[len("year="):] for name in list_children(spark, path) if name.startswith("year=")] if path else []
+    return max((y for y in years if y.isdigit()), default=None)
+
+
 def read_version(spark: SparkSession, target: str, version: str | None, schema: StructType | None = None) -> DataFrame | None:
     """One version of a stored table, by default the newest committed one."""
     if version is None:

@@ -128,3 +128,12 @@ def test_native_windows_agree_with_kernel(spark, data_dir):
     native = bands.native_bands(mult, **params).select(*kernel.columns)
     assert kernel.count() == native.count() > 0
     assert kernel.exceptAll(native).count() == 0
+
+
+def test_all_windows_at_once_match_sorted_windows():
+    values = np.random.default_rng(3).integers(1, 40, 500).astype("float64")
+    first, size = bands.window_starts(len(values), 60)
+    found = bands.window_values(values, first, np.stack([size // 4, size - 1]))
+    for i in range(len(values)):
+        window = np.sort(values[first[i]: i + 1])
+        assert list(found[:, i]) == [window[size[i] // 4], window[-1]]

@@ -4,9 +4,10 @@ import re
 from pyspark.sql import functions as F
 
 from factorlake.plans import statements
-from factorlake.schemas import FIN_FACTS
-from factorlake.session import fresh_dir
+from factorlake.schemas import FIN_FACTS, MULTIPLES
+from factorlake.session import fresh_dir, partitions_by_size
 from factorlake.sources import statement_csv, store
+from factorlake.sources.tables import merge_price_deliveries
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
@@ -95,6 +96,37 @@ def test_layouts_round_trip_and_prune(spark):
     assert re.search(r"PartitionFilters: \[[^\]]*year", _plan(day))
 
 
+def test_tasks_get_no_larger_with_the_input(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("concat(id % 50, 'Q') AS cmp_cd", "date_add(date'2000-01-01', int(id / 50)) AS trade_date",
+                                           "rand(1) AS close", "rand(2) AS market_cap", "id AS volume", "1L AS batch_id")
+    rows.repartition(4).write.parquet(f"{tmp_path}/some")
+    rows.repartition(4).union(rows.repartition(4)).write.parquet(f"{tmp_path}/more")
+    some, more = (partitions_by_size(spark.read.parquet(f"{tmp_path}/{name}"), 100_000) for name in ("some", "more"))
+    assert some > 20 and abs(more - 2 * some) <= 1
+    merged = merge_price_deliveries(spark.read.parquet(f"{tmp_path}/some"))
+    assert f", {partitions_by_size(spark.read.parquet(f'{tmp_path}/some'))})" in _plan(merged)
+
+
+def test_layouts_of_a_stored_table_keep_companies_together(spark):
+    rows = [(dt.date(2019 + i % 3, 1 + i % 12, 1), f"{i % 7:05d}Q", 900001 + i % 8, i, float(i)) for i in range(400)]
+    df = spark.createDataFrame(rows, MULTIPLES.fieldNames()).select(*(F.col(f.name).cast(f.dataType) for f in MULTIPLES.fields))
+    root = fresh_dir(spark, "test-layouts")
+    version = store.replace_table(df.repartitionByRange(3, "cmp_cd").sortWithinPartitions("cmp_cd", "item_cd", "date"), f"{root}/t")
+    store.write_layouts(spark, f"{root}/t", version, MULTIPLES, f"{root}/c", f"{root}/d")
+    for layout in "cd":
+        back = spark.read.parquet(f"{root}/{layout}/version={version}")
+        assert sorted(back.select(*df.columns).collect()) == sorted(df.collect())
+    assert store.newest_year(spark, f"{root}/d", version) == store.newest_year(spark, f"{root}/d", None) == "2021"
+
+
+def test_statement_csv_reads_the_pages_once(spark, tmp_path):
+    schema = ("cmp_cd string, statement string, fin_typ int, term_typ string, row_pos int, col_pos int, "
+              "label string, period_label string, raw string")
+    spark.createDataFrame([("000010", "income", 31, "q", 0, 1, "a", "2021.12", "1")], schema).write.parquet(f"{tmp_path}/cells")
+    lines = statement_csv.statement_csv_lines(spark.read.parquet(f"{tmp_path}/cells"))
+    assert _plan(lines).split("\n\n")[0].count("Scan parquet") == 1
+
+
 def test_statement_csv_round_trip(spark):
     cells = spark.createDataFrame([
         ("000010", "income", 31, "q", 0, 1, "매출액(수익)", "2021.12", "1,234"),
