@@ -119,6 +119,16 @@ def test_layouts_of_a_stored_table_keep_companies_together(spark):
     assert store.newest_year(spark, f"{root}/d", version) == store.newest_year(spark, f"{root}/d", None) == "2021"
 
 
+def test_flat_statement_csv_has_one_named_file_for_each_page(spark, tmp_path):
+    cells = spark.createDataFrame(
+        [(f"{i:06d}", "income", 31, "q", row, col, f"item, {row}", f"2021.{col:02d}", str(row * col)) for i in range(5) for row in range(12) for col in (1, 2)],
+        "cmp_cd string, statement string, fin_typ int, term_typ string, row_pos int, col_pos int, label string, period_label string, raw string")
+    statement_csv.write_statement_csv(cells, f"{tmp_path}/flat", flat=True)
+    assert sorted(p.name for p in (tmp_path / "flat").iterdir()) == [f"income_{i:06d}_31_q.csv" for i in range(5)]
+    back = statement_csv.read_statement_csv(spark, f"{tmp_path}/flat")
+    assert sorted(back.select(*cells.columns).collect()) == sorted(cells.collect())
+
+
 def test_statement_csv_reads_the_pages_once(spark, tmp_path):
     schema = ("cmp_cd string, statement string, fin_typ int, term_typ string, row_pos int, col_pos int, "
               "label string, period_label string, raw string")
