@@ -119,6 +119,19 @@ def test_layouts_of_a_stored_table_keep_companies_together(spark):
     assert store.newest_year(spark, f"{root}/d", version) == store.newest_year(spark, f"{root}/d", None) == "2021"
 
 
+def test_stored_days_and_snapshots_take_little_space(spark):
+    days = spark.range(20_000).select(F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")).alias("date"),
+                                      F.lit("00001Q").alias("cmp_cd"), F.lit(900001).alias("item_cd"), F.lit(1).alias("val"),
+                                      F.lit(1.5).cast("float").alias("multiple")).coalesce(1)
+    root = fresh_dir(spark, "test-space")
+    version = store.replace_table(days, f"{root}/t")
+    snapshot = store.snapshot_table(spark, store.read_current(spark, f"{root}/t", MULTIPLES), f"{root}/s", "2026-01-01", MULTIPLES)
+    assert sorted(snapshot.select(*days.columns).collect()) == sorted(days.collect())
+    for folder in (f"{root}/t/version={version}", f"{root}/s/snapshot_date=2026-01-01"):
+        sizes = [entry.getLen() for entry in store._fs_path(spark, folder)[0].listStatus(store._fs_path(spark, folder)[1])]
+        assert sum(sizes) < 10_000  # less than half a byte for each day
+
+
 def test_flat_statement_csv_has_one_named_file_for_each_page(spark, tmp_path):
     cells = spark.createDataFrame(
         [(f"{i:06d}", "income", 31, "q", row, col, f"item, {row}", f"2021.{col:02d}", str(row * col)) for i in range(5) for row in range(12) for col in (1, 2)],
