@@ -3,8 +3,8 @@ import re
 
 from pyspark.sql import functions as F
 
-from factorlake.plans import statements
-from factorlake.schemas import FIN_FACTS, MULTIPLES
+from factorlake.plans import statements, upside
+from factorlake.schemas import FIN_FACTS, MULTIPLES, UPSIDE, UPSIDE_DAYS
 from factorlake.session import fresh_dir, partitions_by_size
 from factorlake.sources import statement_csv, store
 from factorlake.sources.tables import merge_price_deliveries
@@ -119,6 +119,21 @@ def test_layouts_of_a_stored_table_keep_companies_together(spark):
     assert store.newest_year(spark, f"{root}/d", version) == store.newest_year(spark, f"{root}/d", None) == "2021"
 
 
+def test_upside_layouts_hold_a_day_in_one_row(spark):
+    # Days of two companies with made-up figures, six of them for each item: history and upside of three quartiles.
+    rows = [(dt.date(2019 + i, 5, 1), cmp_cd, item, *(float(item + i + k) for k in range(6)))
+            for cmp_cd in ("00001Q", "00002Q") for item in (1, 2) for i in range(3)]
+    days = spark.createDataFrame(rows, UPSIDE_DAYS).coalesce(1)
+    root = fresh_dir(spark, "test-upside")
+    version = upside.store_upside(spark, days, root, "2026-01-01")
+    table = store.read_current(spark, f"{root}/upside", UPSIDE)
+    expected = sorted((r[0], r[1], r[2], r[3 + 2 * k], r[4 + 2 * k], q) for r in rows for k, q in enumerate((0.25, 0.5, 0.75)))
+    assert sorted(tuple(r) for r in table.collect()) == expected
+    for layout in (upside.BY_COMPANY, upside.BY_DATE):
+        assert store.read_version(spark, f"{root}/{layout}", version).count() == len(rows)
+    assert upside.latest_day(spark, root) == "2021-05-01"
+
+
 def test_stored_days_and_snapshots_take_little_space(spark):
     days = spark.range(20_000).select(F.date_add(F.lit("1990-01-01").cast("date"), F.col("id").cast("int")).alias("date"),
                                       F.lit("00001Q").alias("cmp_cd"), F.lit(900001).alias("item_cd"), F.lit(1).alias("val"),
