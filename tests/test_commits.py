@@ -70,6 +70,7 @@ def test_resumed_refresh_runs_only_what_changed(spark, tables):
     assert all((n == 0) == (outcome == "not reached") for _, _, outcome, n in rows)
     assert same_rows(commits.read_committed(spark, root, "upside", UPSIDE), refresh.run_all(spark, tables))
     assert same_rows(commits.read_committed(spark, root, "fin_facts", FIN_FACTS), statements.build_statements(spark, tables))
+    assert len(store.list_versions(spark, f"{root}/current_prices")) == 2  # merged again only for new deliveries
 
 
 def test_spans_of_known_figures(spark):
