@@ -116,6 +116,23 @@ def document_pivots(documents: DataFrame, size: int, percent: int) -> DataFrame:
         pivots, "doc_id long, n_shingles long, digest long, digest2 long, outline binary, pivots array<long>")
 
 
+def first_regions(placed: DataFrame, percent: int) -> DataFrame:
+    """Regions (region, doc_id, n) of the documents that may link at a shared pivot (shingle, doc_id, n).
+
+    One document stands for each shared shingle.  Near copies share many shingles
+    but few such documents, so the documents it meets form one region, whatever
+    shingles they share with it.  Sets that link are of similar size, so a document
+    stays only where the next smaller or larger set at the shingle is close enough.
+    """
+    by_size = Window.partitionBy("shingle").orderBy("n")
+    all_sizes = by_size.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    chosen = F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id")).over(all_sizes)
+    similar = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
+    return (placed.select("doc_id", "n", chosen.getField("doc_id").alias("region"), F.min("doc_id").over(all_sizes).alias("lo"),
+                          F.max("doc_id").over(all_sizes).alias("hi"), similar.alias("similar"))
+            .where("lo < hi and similar").select("region", "doc_id", "n").distinct())
+
+
 def possible_groups(docs: np.ndarray, sizes: np.ndarray, outlines: list[np.ndarray], percent: int) -> np.ndarray:
     """For each document of a region the smallest one that a chain of possible links reaches.
 
@@ -359,14 +376,8 @@ def near_duplicates(documents: DataFrame, size: int = 5, percent: int = 80, smal
     same = known.where("n_shingles > 0").groupBy("digest", "digest2").agg(F.min("doc_id").alias("first"))
     classes = saved(known.where("n_shingles > 0").join(same, ["digest", "digest2"]).select("doc_id", "first").distinct(), "classes")
 
-    # One document stands for each shared shingle.  Near copies share many shingles but few such
-    # documents, so the documents it meets form one region, whatever shingles they share with it.
     placed = known.select(F.explode("pivots").alias("shingle"), "doc_id", F.col("n_shingles").alias("n"))
-    same_shingle = Window.partitionBy("shingle")
-    chosen = F.min(F.struct(F.xxhash64("doc_id").alias("order"), "doc_id")).over(same_shingle)
-    met = (placed.select("doc_id", "n", chosen.getField("doc_id").alias("region"), F.min("doc_id").over(same_shingle).alias("lo"),
-                         F.max("doc_id").over(same_shingle).alias("hi"))
-           .where("lo < hi").select("region", "doc_id", "n").distinct())
+    met = first_regions(placed, percent)
     outlines = known.where("outline is not null").select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "outline")
     regions = met.join(classes, "doc_id").select("region", F.col("first").alias("doc"), "n").distinct()
     regions = saved(split_by_outlines(regions, outlines, percent), "regions")

@@ -58,6 +58,14 @@ def test_near_duplicates_match_brute_force(documents):
     assert jaccard_join.near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_only_sets_of_similar_size_meet_at_a_shared_shingle(spark):
+    placed = [(7, 1, 100), (7, 2, 300), (7, 3, 90), (8, 1, 100), (8, 4, 89), (9, 2, 300), (9, 5, 301), (9, 6, 1000)]
+    met = jaccard_join.first_regions(spark.createDataFrame(placed, "shingle long, doc_id long, n long"), 90).collect()
+    assert sorted((r["doc_id"], r["n"]) for r in met) == [(1, 100), (2, 300), (3, 90), (5, 301)]
+    region = {r["doc_id"]: r["region"] for r in met}
+    assert region[1] == region[3] and region[2] == region[5]
+
+
 def test_copy_without_id_hides_no_near_duplicate(spark):
     base = prose(1, 60)
     rows = spark.createDataFrame([(None, base), (1, base), (2, base + " kabis")], "doc_id long, text string").coalesce(1)
